@@ -35,6 +35,8 @@ def _norm(v):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
+        if ts == ts.normalize():
+            return ts.date().isoformat()
         return ts.isoformat()
     if isinstance(v, datetime.date):
         return v.isoformat()
