@@ -10,7 +10,7 @@ Rows are maps from column name to string; SQL NULL is a null map value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,11 +40,9 @@ COLUMN_NAMES = {
 CHANGE_TYPES = ("INSERT", "UPDATE", "DELETE")
 
 
-def decode_envelope(value: Column) -> Column:
-    """Struct of the envelope's typed columns (see ``COLUMN_NAMES``) plus ``is_corrupt``."""
-    parsed = parse_object(value, ENVELOPE_SCHEMA)
-    return F.struct(*[parsed[m].alias(c) for m, c in COLUMN_NAMES.items()],
-                    parsed["is_corrupt"].alias("is_corrupt"))
+def decode_envelope(df: DataFrame, value: Column) -> DataFrame:
+    """Add the envelope's typed columns (see ``COLUMN_NAMES``) plus ``is_corrupt``."""
+    return parse_object(df, value, ENVELOPE_SCHEMA, names=list(COLUMN_NAMES.values()))
 
 
 def route(type_: Column) -> Column:

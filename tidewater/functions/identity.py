@@ -7,7 +7,7 @@ Encoding writes the capitalised names in that order and omits null members.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.json import parse_object, string_fields
@@ -21,11 +21,12 @@ IDENTITY_SCHEMA = string_fields(*[n for pair in SPELLINGS.values() for n in pair
 _PARSED_NAMES = [f"{out}_{i}" for out in SPELLINGS for i in (0, 1)]
 
 
-def decode_identity(value: Column) -> Column:
-    """Struct ``phone, device_id, id_card, is_corrupt`` from identity JSON text."""
-    parsed = parse_object(value, IDENTITY_SCHEMA, names=_PARSED_NAMES)
-    fields = [F.coalesce(parsed[f"{out}_0"], parsed[f"{out}_1"]).alias(out) for out in SPELLINGS]
-    return F.struct(*fields, parsed["is_corrupt"].alias("is_corrupt"))
+def decode_identity(df: DataFrame, value: Column) -> DataFrame:
+    """Add ``phone, device_id, id_card, is_corrupt`` decoded from identity JSON text."""
+    parsed = parse_object(df, value, IDENTITY_SCHEMA, names=_PARSED_NAMES)
+    for out in SPELLINGS:
+        parsed = parsed.withColumn(out, F.coalesce(F.col(f"{out}_0"), F.col(f"{out}_1")))
+    return parsed.drop(*_PARSED_NAMES)
 
 
 def encode_identity(phone: Column, device_id: Column, id_card: Column) -> Column:

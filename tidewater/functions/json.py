@@ -10,11 +10,12 @@ are case-sensitive.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
+_PARSED = "_json_parsed"
 STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -22,15 +23,19 @@ STRICT_OPTIONS = {
 }
 
 
-def parse_object(value: Column, schema: T.StructType, names: list[str] | None = None,
-                 fail_fast: bool = False) -> Column:
-    """Parse JSON text into a struct of ``schema``'s fields plus ``is_corrupt``.
+def parse_object(df: DataFrame, value: Column, schema: T.StructType,
+                 names: list[str] | None = None, fail_fast: bool = False) -> DataFrame:
+    """Add one column per ``schema`` field, parsed from JSON text, plus ``is_corrupt``.
 
-    The result has one field per schema field, named by ``names`` (default:
-    the member names; give distinct names when members differ only in case,
-    since field references are resolved case-insensitively), all null when
-    the value is corrupt, and a boolean ``is_corrupt``. With ``fail_fast`` a
-    malformed value raises an error that fails the job.
+    Columns are named by ``names`` (default: the member names; give distinct
+    names when members differ only in case, since column references are
+    resolved case-insensitively). They are all null when the value is
+    corrupt. With ``fail_fast`` a malformed value fails the job instead.
+
+    The parse runs once per row: its struct is produced by a one-row
+    generator and the fields are read from that column. (Deriving fields
+    from the ``from_json`` expression directly lets the optimizer inline one
+    parse per field reference, in projections and in pushed-down filters.)
     """
     names = list(names or [f.name for f in schema.fields])
     opts = {**STRICT_OPTIONS, "mode": "FAILFAST" if fail_fast else "PERMISSIVE"}
@@ -39,10 +44,19 @@ def parse_object(value: Column, schema: T.StructType, names: list[str] | None =
     # the fields by position.
     renamed = T.StructType([T.StructField(n, f.dataType) for n, f in zip(names, schema.fields)]
                            + [T.StructField(CORRUPT, T.StringType())])
-    parsed = F.from_json(value, wire, opts).cast(renamed)
-    is_corrupt = parsed.isNull() | parsed[CORRUPT].isNotNull()
-    fields = [F.when(~is_corrupt, parsed[n]).alias(n) for n in names]
-    return F.struct(*fields, is_corrupt.alias("is_corrupt"))
+    # The one-row generator keeps filters on the parsed fields from being
+    # pushed below it, where each would re-evaluate the parse.
+    parsed = df.select("*", F.inline(F.array(F.struct(
+        F.from_json(value, wire, opts).cast(renamed).alias(_PARSED)))))
+    is_corrupt = F.col(_PARSED).isNull() | F.col(f"{_PARSED}.{CORRUPT}").isNotNull()
+    if fail_fast:
+        is_corrupt = F.when(is_corrupt, F.raise_error(
+            F.concat(F.lit("malformed JSON payload: "), F.coalesce(value, F.lit("null"))))
+        ).otherwise(F.lit(False))
+    return (parsed.withColumn("is_corrupt", is_corrupt)
+            .select("*", *[F.when(~F.col("is_corrupt"), F.col(f"{_PARSED}.{n}")).alias(n)
+                           for n in names])
+            .drop(_PARSED))
 
 
 def string_fields(*names: str) -> T.StructType:

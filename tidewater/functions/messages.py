@@ -8,24 +8,17 @@ never used as event time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.json import parse_object, string_fields
 
 
-def decode_message(value: Column, time_member: str = "send_time",
-                   fail_fast: bool = False) -> Column:
-    """Struct ``id, msg, send_time, is_corrupt``, taking the time from ``time_member``."""
-    parsed = parse_object(value, string_fields("id", "msg", time_member), fail_fast=fail_fast)
-    if fail_fast:
-        parsed = F.struct(*[parsed[n].alias(n) for n in ("id", "msg", time_member)],
-                          F.when(parsed["is_corrupt"], F.raise_error(
-                              F.concat(F.lit("malformed message payload: "), value)))
-                          .otherwise(F.lit(False)).alias("is_corrupt"))
-    return F.struct(parsed["id"].alias("id"), parsed["msg"].alias("msg"),
-                    parsed[time_member].alias("send_time"),
-                    parsed["is_corrupt"].alias("is_corrupt"))
+def decode_message(df: DataFrame, value: Column, time_member: str = "send_time",
+                   fail_fast: bool = False) -> DataFrame:
+    """Add ``id, msg, send_time, is_corrupt``, taking the time from member ``time_member``."""
+    return parse_object(df, value, string_fields("id", "msg", time_member),
+                        names=["id", "msg", "send_time"], fail_fast=fail_fast)
 
 
 def encode_message(id_: Column, msg: Column, send_time: Column) -> Column:

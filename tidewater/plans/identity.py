@@ -35,11 +35,9 @@ REKEY_PARTITIONS = 16
 
 def decode(records: DataFrame) -> DataFrame:
     """Records with ``phone, device_id, id_card, is_corrupt`` decoded from the value."""
-    ident = decode_identity(F.col("value"))
-    return records.select("topic", "partition", "offset", "timestamp", "key",
-                          F.col("value").isNull().alias("value_is_null"),
-                          *[ident[f].alias(f) for f in FIELDS],
-                          ident["is_corrupt"].alias("is_corrupt"))
+    base = records.select("topic", "partition", "offset", "timestamp", "key", "value",
+                          F.col("value").isNull().alias("value_is_null"))
+    return decode_identity(base, F.col("value")).drop("value")
 
 
 def decode_both(registrations: DataFrame, activity: DataFrame) -> DataFrame:

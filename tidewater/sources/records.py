@@ -81,12 +81,25 @@ def read_commits(spark: SparkSession, source_dir: str) -> DataFrame:
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
-    Copies of a position carry identical content, so any one row is exact.
-    Spark plans this as a partial hash aggregate per input split (collapsing
-    copies that sit together) followed by one shuffle on the position; the
-    position is near-unique, so no key is hot.
+    Rows that share a position are full copies, so a ``distinct`` over the
+    projected columns is exact as long as the position columns are among
+    them. Spark plans it as a keys-only hash aggregate: partial
+    de-duplication inside each task, one shuffle, a final hash aggregate,
+    and no sort. (``dropDuplicates`` on the position would aggregate
+    ``first(value)`` over strings and fall back to a sort-based aggregate.)
+    Project before calling this so the shuffle carries only needed columns.
+
+    On a stream, each position is remembered in the state store (RocksDB
+    when configured) so a copy arriving in any later micro-batch, or after a
+    restart, is dropped.
     """
-    return records.dropDuplicates(POSITION)
+    missing = [c for c in POSITION if c not in records.columns]
+    if missing:
+        raise ValueError(f"distinct_records needs the position columns; missing {missing}")
+    if records.isStreaming:
+        # Streaming de-duplication keeps only the position in its state store.
+        return records.dropDuplicates(POSITION)
+    return records.distinct()
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
