@@ -30,7 +30,9 @@ def _norm(v):
     if isinstance(v, np.generic):
         v = v.item()
     if isinstance(v, float):
-        return None if math.isnan(v) else float(f"{v:.9g}")
+        if math.isnan(v):
+            return None
+        return int(v) if v.is_integer() else float(f"{v:.9g}")
     if isinstance(v, (pd.Timestamp, datetime.datetime)):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:

@@ -348,13 +348,11 @@ def table_latest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 TABLE_LATEST_SQL = """
-SELECT key, arg_max(value, ("timestamp", "partition", "offset")) AS value,
-       arg_max("partition", ("timestamp", "partition", "offset")) AS "partition",
-       arg_max("offset", ("timestamp", "partition", "offset")) AS "offset",
-       max("timestamp") AS "timestamp"
-FROM reading_records WHERE key IS NOT NULL
-GROUP BY key
-HAVING arg_max(value, ("timestamp", "partition", "offset")) IS NOT NULL
+SELECT key, l.v AS value, l.p AS "partition", l.o AS "offset", l.t AS "timestamp" FROM (
+  SELECT key, arg_max({'v': value, 'p': "partition", 'o': "offset", 't': "timestamp"},
+                      ("timestamp", "partition", "offset")) AS l
+  FROM reading_records WHERE key IS NOT NULL GROUP BY key)
+WHERE l.v IS NOT NULL
 """
 
 
