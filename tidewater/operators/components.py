@@ -8,9 +8,11 @@ node is linked directly to the smallest node of its component, which is the
 component's label.
 
 Node ids can be any orderable type (strings order by code point). Each
-round's edge list is checkpointed to the session's checkpoint folder, which
-cuts the lineage and lets the job survive lost executors. Convergence is
-tested with an edge count and an order-independent hash sum.
+round's edge list is written to a folder under the session's checkpoint
+root and read back, which cuts the lineage (a lost executor costs at most
+one round) and computes each round once; the previous round's folder is then
+removed. Rounds stop as soon as the graph is a forest of stars, each
+centred on its smallest node.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.session import job_dir, materialize, remove_own_folder
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     """Undirected edges as directed pairs in both directions, no self-loops, no repeats."""
@@ -46,10 +50,20 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _both_ways(spokes.unionByName(centres))
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count(F.lit(1)).alias("n"),
-                    F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("h")).first()
-    return (row["n"], row["h"])
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every node with a smaller neighbour has exactly one, and that neighbour has none.
+
+    Then each component is a star around its smallest node and the labels
+    can be read off directly. One aggregate over the edges and a join with
+    the set of non-centre nodes, in a single job.
+    """
+    down = edges.where(F.col("dst") < F.col("src"))
+    leaves = down.select(F.col("src").alias("leaf")).distinct()
+    stats = down.join(leaves, down["dst"] == leaves["leaf"], "left").agg(
+        F.count(F.lit(1)).alias("down"),
+        F.count_distinct("src").alias("leaves"),
+        F.count("leaf").alias("chained")).first()
+    return stats["down"] == stats["leaves"] and stats["chained"] == 0
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -59,15 +73,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     as undirected). Returns ``node, component``. Nodes without edges are
     their own component.
     """
-    current = _both_ways(edges.select("src", "dst")).checkpoint(eager=True)
-    seen = _fingerprint(current)
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        fp = _fingerprint(nxt)
-        current = nxt
-        if fp == seen:
+    spark = edges.sparkSession
+    work = job_dir(spark, "connected_components")
+    current = materialize(_both_ways(edges.select("src", "dst")), f"{work}/round-0")
+    for i in range(1, max_rounds + 1):
+        if _is_star_forest(current):
             break
-        seen = fp
+        current = materialize(_small_star(_large_star(current)), f"{work}/round-{i}")
+        remove_own_folder(spark, f"{work}/round-{i - 1}")
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     label = current.groupBy("src").agg(F.min("dst").alias("m"))

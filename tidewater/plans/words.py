@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.binary import long_be_bytes, upper_hex
 from tidewater.functions.calendar import MICROS_PER_HOUR, floor_to, utc_day
 from tidewater.functions.text import tokens
-from tidewater.session import job_dir
+from tidewater.session import job_dir, materialize
 from tidewater.sources.records import distinct_records, read_dump
 from tidewater.sources.sinks import read_table, write_table
 
@@ -117,10 +117,12 @@ def heavy_hitters(records: DataFrame, share: float = 0.001) -> DataFrame:
     """Words making up at least ``share`` of all tokens, with their counts.
 
     The counts are exact (a distributed hash aggregate), which meets any
-    approximate-count guarantee. They are checkpointed to the shared
-    checkpoint folder so the total and the filter read them once.
+    approximate-count guarantee. They are written once under the shared
+    checkpoint folder, so the total and the filter read them without
+    recounting.
     """
-    counts = count_words(records).checkpoint(eager=True)
+    spark = records.sparkSession
+    counts = materialize(count_words(records), job_dir(spark, "heavy_hitters") + "/counts")
     total = counts.agg(F.sum("cnt")).first()[0] or 0
     return (counts.where(F.col("cnt") >= F.lit(share * total))
             .select("word", F.col("cnt").alias("est_cnt")))

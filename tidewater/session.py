@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed around: adaptive execution (runtime
 # broadcast of small materialized sides, skew-join splitting, partition
@@ -70,3 +70,20 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     checkpoint and output there).
     """
     return f"{checkpoint_root(spark)}/tidewater/{job}/{run_id or uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return it read back.
+
+    Cuts the lineage with one computation of ``df``. (``Dataset.checkpoint``
+    computes an uncached plan twice: once to count, once to save.)
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created earlier in the same run (e.g. a spent round)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
