@@ -75,12 +75,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     spark = edges.sparkSession
     work = job_dir(spark, "connected_components")
+    # The input is written once: every round reads its edges several times.
     current = materialize(_both_ways(edges.select("src", "dst")), f"{work}/round-0")
     for i in range(1, max_rounds + 1):
-        if _is_star_forest(current):
-            break
         current = materialize(_small_star(_large_star(current)), f"{work}/round-{i}")
         remove_own_folder(spark, f"{work}/round-{i - 1}")
+        if _is_star_forest(current):
+            break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     label = current.groupBy("src").agg(F.min("dst").alias("m"))
