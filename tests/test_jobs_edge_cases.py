@@ -136,3 +136,11 @@ def test_strict_decode_fails_and_writes_nothing(spark, tmp_path):
     good = records(spark, "app-messages", [(0, 0, 0, None, '{"id":"1","send_time":"t"}'), (0, 1, 1, None, None)])
     assert messages.write_strict(good, str(tmp_path / "ok")) is True
     assert [(r.id, r.send_time) for r in spark.read.parquet(str(tmp_path / "ok")).collect()] == [("1", "t")]
+
+
+def test_changelog_sub_buckets_match_plain_window(spark):
+    rows = [(p, o, (o * 137) % 5000 + 5000 * (o % 3), "s", str((o * 31) % 40)) for p in range(2) for o in range(60)]
+    recs = records(spark, "iot-temperature", rows)
+    plain = sorted(map(tuple, temperature.max_changelog(recs).collect()))
+    split = sorted(map(tuple, temperature.max_changelog(recs, sub_bucket_ms=250).collect()))
+    assert plain == split and len(plain) > 0

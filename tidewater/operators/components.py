@@ -13,6 +13,10 @@ root and read back, which cuts the lineage (a lost executor costs at most
 one round) and computes each round once; the previous round's folder is then
 removed. Rounds stop as soon as the graph is a forest of stars, each
 centred on its smallest node.
+
+Writing every round matters beyond fault tolerance: a round refers to the
+previous round's edges several times, so without a cut the logical plan
+grows geometrically with the number of rounds (persisting does not cut it).
 """
 
 from __future__ import annotations

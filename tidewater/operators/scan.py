@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import job_dir, materialize
+
 _B = "_scan_bucket"
 _V = "_scan_value"
 _IN = "_scan_inclusive"
@@ -35,7 +37,7 @@ _CARRY = "_scan_carry"
 
 def carry_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                value: Column, bucket: Column, out: str, how: str = "last",
-               exclusive: bool = False, descending: bool = False) -> DataFrame:
+               exclusive: bool = False, descending: bool = False, stage: bool = True) -> DataFrame:
     """Add column ``out``: the running value of ``value`` per ``keys`` along ``order``.
 
     ``how="last"`` gives the last non-null value, ``how="max"`` the maximum.
@@ -44,6 +46,10 @@ def carry_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     so ``how="last", exclusive=True, descending=True`` is the next non-null
     value after each row. Order columns must make the ordering total within
     a key for the result to be deterministic.
+
+    With ``stage`` (the default) the in-bucket pass is written to the
+    session's checkpoint folder when this is called, so the returned
+    DataFrame reads it instead of recomputing the input.
     """
     if how not in ("last", "max"):
         raise ValueError(f"unknown scan {how!r}")
@@ -60,6 +66,12 @@ def carry_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     before_row = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
     scanned = base.withColumn(_IN, running(_V, upto_row))
     scanned = scanned.withColumn(_OUT, running(_V, before_row) if exclusive else F.col(_IN))
+    if stage:
+        # Both the bucket summary and the final join read the in-bucket
+        # result; written once, the input and the window are computed once.
+        # (Left lazy, column pruning gives the two branches different plans
+        # and the whole input would be computed twice.)
+        scanned = materialize(scanned, job_dir(df.sparkSession, "carry_scan"))
 
     # Value at the end of each bucket; the grouping matches the window's
     # partitioning, so this aggregate needs no new shuffle.
@@ -68,9 +80,17 @@ def carry_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     summary = scanned.groupBy(*keys, _B).agg(pick(F.col(_IN), ord_struct).alias(_LAST))
     across = Window.partitionBy(*keys).orderBy(bucket_ord).rowsBetween(
         Window.unboundedPreceding, -1)
-    carry = summary.select(*keys, _B, running(_LAST, across).alias(_CARRY))
+    carry = summary.select(*[F.col(k).alias(f"_scan_key_{i}") for i, k in enumerate(keys)],
+                           F.col(_B).alias("_scan_key_b"), running(_LAST, across).alias(_CARRY))
 
-    joined = scanned.join(carry, on=[*keys, _B], how="inner")
+    # Null-safe equality keeps null keys (they form a group like any other)
+    # and adds no inferred not-null filters, so both branches share one plan
+    # up to their common shuffle, which Spark then reuses.
+    cond = F.col(_B).eqNullSafe(F.col("_scan_key_b"))
+    for i, k in enumerate(keys):
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_scan_key_{i}"))
+    joined = scanned.join(carry, on=cond, how="inner").drop(
+        *[f"_scan_key_{i}" for i in range(len(keys))], "_scan_key_b")
     combined = (F.coalesce(F.col(_OUT), F.col(_CARRY)) if how == "last"
                 else F.greatest(F.col(_OUT), F.col(_CARRY)))
     return joined.withColumn(out, combined).drop(_B, _V, _IN, _OUT, _CARRY)

@@ -19,7 +19,7 @@ Design notes for large inputs:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.calendar import MICROS_PER_HOUR, floor_to, utc_day, window_start_ms
@@ -128,20 +128,28 @@ HAVING max(TRY_CAST(value AS INTEGER)) > 20
 
 
 def max_changelog(records: DataFrame, window_ms: int = ALERT_WINDOW_MS,
-                  threshold: int = ALERT_THRESHOLD, sub_bucket_ms: int = 250) -> DataFrame:
+                  threshold: int = ALERT_THRESHOLD, sub_bucket_ms: int | None = None) -> DataFrame:
     """Uncached changelog of window maxima: one row per valid reading whose
     window's running maximum (by timestamp, partition, offset) exceeds the threshold.
 
-    The running maximum is a ``carry_scan`` keyed by window, cut into
-    ``sub_bucket_ms`` time slices so that a crowded window is spread over tasks.
+    The running maximum is a window per alert window. Alert windows are
+    5-second slices of event time, so each holds a bounded share of the
+    data; for inputs where single windows get crowded, ``sub_bucket_ms``
+    switches to a ``carry_scan`` that also splits each window into time
+    slices scanned in separate tasks.
     """
     valid = (valid_readings(distinct_records(
         records.select("topic", "partition", "offset", "timestamp", "value")))
         .withColumn("window_start_ms", window_start_ms(F.col("timestamp"), window_ms)))
-    scanned = carry_scan(valid, keys=["window_start_ms"], order=["timestamp", "partition", "offset"],
-                         value=F.col("reading"),
-                         bucket=F.floor(F.unix_micros("timestamp") / (sub_bucket_ms * 1000)),
-                         out="max_temp", how="max")
+    order = ["timestamp", "partition", "offset"]
+    if sub_bucket_ms:
+        scanned = carry_scan(valid, keys=["window_start_ms"], order=order, value=F.col("reading"),
+                             bucket=F.floor(F.unix_micros("timestamp") / (sub_bucket_ms * 1000)),
+                             out="max_temp", how="max")
+    else:
+        running = (Window.partitionBy("window_start_ms").orderBy(*order)
+                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        scanned = valid.withColumn("max_temp", F.max("reading").over(running))
     return (scanned.where(F.col("max_temp") > threshold)
             .select("partition", "offset", "window_start_ms", "max_temp"))
 
