@@ -321,12 +321,16 @@ def rekey(registrations: DataFrame) -> DataFrame:
 def write_keyed(rekeyed: DataFrame, path: str, partitions: int = REKEY_PARTITIONS) -> None:
     """Persist records partitioned by key, like a keyed topic.
 
-    Each record goes to partition ``pmod(xxhash64(key), partitions)``, a
-    sub-folder of ``path``; a reader of one key reads one partition. The
-    number of folders is fixed, however many keys there are.
+    Each record goes to key partition ``pmod(xxhash64(key), partitions)``,
+    a sub-folder of ``path``, so a reader of one key reads one folder. The
+    number of folders is fixed however many keys there are. No shuffle is
+    added: the writing tasks keep the input's balanced partitioning (a hot
+    phone is not funnelled into one task), and a local sort clusters each
+    file by key.
     """
     keyed = rekeyed.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
-    write_table(keyed.repartition(partitions, "partition"), path, partition_by=["partition"])
+    clustered = keyed.sortWithinPartitions("partition", "key")
+    write_table(clustered, path, partition_by=["partition"])
 
 
 def rekey_through_topic(spark: SparkSession, source_dir: str) -> DataFrame:
