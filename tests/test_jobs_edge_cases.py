@@ -144,3 +144,30 @@ def test_changelog_sub_buckets_match_plain_window(spark):
     plain = sorted(map(tuple, temperature.max_changelog(recs).collect()))
     split = sorted(map(tuple, temperature.max_changelog(recs, sub_bucket_ms=250).collect()))
     assert plain == split and len(plain) > 0
+
+
+def test_identity_graph_increments_and_restart(spark, tmp_path):
+    from tidewater.plans import identity_graph
+    day = 86_400_000
+    # Made-up identities over three days; day 3 links the components of days 1 and 2.
+    regs = [(0, 1, 0, None, '{"Phone":"p1","DeviceId":"d1"}'),
+            (0, 2, day, None, '{"Phone":"p2","IdCard":"c2"}'),
+            (0, 3, 2 * day, None, '{"Phone":"p3","DeviceId":"d1","IdCard":"c2"}'),
+            (0, 4, 2 * day, None, '{"Phone":"","DeviceId":"d9"}'),
+            (0, 4, 2 * day, None, '{"Phone":"","DeviceId":"d9"}')]
+    acts = [(1, 1, day + 5, None, '{"phone":"p2","deviceId":"d2"}'), (1, 2, 5, None, '{"Phone":"p1"')]
+    r, a = records(spark, "id-registrations", regs), records(spark, "id-activity", acts)
+    want = {(x.node_type, x.node_value): x.component for x in identity_graph.components(r, a).collect()}
+    assert want[("device", "d9")] == "device:d9"
+    assert len({v for k, v in want.items() if k[1] in {"p1", "p2", "p3", "d1", "d2", "c2"}}) == 1
+
+    work = str(tmp_path / "graph")
+    first_two = r.where("timestamp < '2024-01-03'")
+    part = {(x.node_type, x.node_value): x.component
+            for x in identity_graph.run_incremental(spark, first_two, a, work).collect()}
+    assert part[("phone", "p1")] != part[("phone", "p2")]
+    full = {(x.node_type, x.node_value): x.component
+            for x in identity_graph.run_incremental(spark, r, a, work).collect()}
+    assert full == want
+    assert sorted(p.name for p in (tmp_path / "graph" / "state").iterdir()) == [
+        "day=2024-01-01", "day=2024-01-02", "day=2024-01-03"]

@@ -87,3 +87,26 @@ def test_archive_and_enrichment_streams(spark, data_dir, tmp_path):
     enriched = identity_stream.run_enrichment_stream(spark, source, str(tmp_path / "enrich"))
     expected = identity.identity_enrichment(spark, source).toPandas()
     assert_same(enriched.select(*expected.columns), expected)
+
+
+def test_alert_stream_late_data_cutoff(spark, tmp_path):
+    from tests.frames import BASE
+    import datetime
+    # Made-up readings, one per micro-batch: (ms after BASE, value).
+    arrivals = [(0, "18"), (1000, "25"), (2000, "abc"), (4999, "22"), (5000, "20"), (10000, "21"),
+                (3000, "30"), (172800000, "5"), (172801000, "6"), (4000, "99")]
+    folder = tmp_path / "dump" / "reading_records.parquet"
+    folder.mkdir(parents=True)
+    for i, (ms, value) in enumerate(arrivals):
+        ts = BASE + datetime.timedelta(milliseconds=ms)
+        table = pa.table({"topic": ["iot-temperature"], "partition": pa.array([0], pa.int32()),
+                          "offset": pa.array([i], pa.int64()),
+                          "timestamp": pa.array([ts], pa.timestamp("us", tz="UTC")),
+                          "key": pa.array([None], pa.string()), "value": [value]})
+        path = folder / f"part-{i:03d}.parquet"
+        pq.write_table(table, path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    got = temperature_stream.run_alert_stream(spark, str(tmp_path / "dump"), str(tmp_path / "work"),
+                                              max_files_per_trigger=1)
+    base_ms = int(BASE.timestamp() * 1000)
+    assert {(r.window_start_ms - base_ms, r.max_temp) for r in got.collect()} == {(0, 30), (10000, 21)}

@@ -11,6 +11,8 @@ components as linking every pair, with at most two edges per record.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,25 +85,33 @@ def _list_days(spark: SparkSession, path: str) -> list[str]:
 def merge_day(state: DataFrame | None, day_nodes: DataFrame) -> DataFrame:
     """Merge one increment's records into the stored ``node, component`` table.
 
-    Only components touched by the increment are recomputed: the new star
-    edges plus one edge from each touched stored node to its component label
-    form a small graph whose components give the merged labels. Untouched
-    components are carried over unchanged.
+    Only components touched by the increment are recomputed. Each record's
+    nodes are replaced by their current labels (a new node is its own
+    label) and the labels are linked; the components of that small label
+    graph give the merged labels. Stored nodes are relabelled through it,
+    new nodes take their label from it, untouched components carry over.
     """
     nodes, edges = graph(day_nodes)
     if state is None:
         return connected_components(nodes, edges)
-    touched = nodes.join(state, "node").select("node", "component")
-    link = touched.select(F.col("node").alias("src"), F.col("component").alias("dst"))
-    sub_nodes = nodes.unionByName(touched.select(F.col("component").alias("node"))).distinct()
-    merged = connected_components(sub_nodes, edges.unionByName(link))
-    # Old labels of touched components map to their merged label.
-    relabel = (merged.join(state.select("component").distinct(),
-                           merged["node"] == state.select("component").distinct()["component"])
-               .select(merged["node"].alias("old"), merged["component"].alias("new")))
-    carried = (state.join(relabel, state["component"] == relabel["old"], "left")
-               .select("node", F.coalesce(F.col("new"), F.col("component")).alias("component")))
-    fresh = merged.join(state, "node", "left_anti")
+    labels = state.select(F.col("node").alias("_n"), F.col("component").alias("_l"))
+
+    def label_of(col: str) -> DataFrame:
+        return F.coalesce(F.col("_l"), F.col(col))
+
+    src_l = edges.join(labels, edges["src"] == labels["_n"], "left").select(
+        label_of("src").alias("src"), "dst")
+    label_edges = src_l.join(labels, src_l["dst"] == labels["_n"], "left").select(
+        "src", label_of("dst").alias("dst")).where(F.col("src") != F.col("dst"))
+    day_labels = (nodes.join(labels, nodes["node"] == labels["_n"], "left")
+                  .select(label_of("node").alias("node")).distinct())
+    merged = connected_components(day_labels, label_edges)   # old label or new node -> new label
+    relabel = merged.select(F.col("node").alias("_old"), F.col("component").alias("_new"))
+    carried = (state.join(relabel, state["component"] == relabel["_old"], "left")
+               .select("node", F.coalesce(F.col("_new"), F.col("component")).alias("component")))
+    fresh = (nodes.join(state, "node", "left_anti")
+             .join(relabel, nodes["node"] == relabel["_old"])
+             .select("node", F.col("_new").alias("component")))
     return carried.unionByName(fresh)
 
 
@@ -109,25 +119,26 @@ def run_incremental(spark: SparkSession, registrations: DataFrame, activity: Dat
                     work_dir: str) -> DataFrame:
     """Process the records one UTC day at a time, storing the component table after each day.
 
-    Each day's snapshot goes to ``work_dir/state/day=<day>``; a restart
-    resumes after the last committed snapshot without re-reading earlier
-    days. Records are first staged by day so each increment reads only its
-    own partition.
+    Each day's snapshot goes to ``work_dir/state/day=<day>`` and is committed
+    atomically. A run resumes after the last committed snapshot: only days
+    after it are staged (partitioned by day, so each increment reads only
+    its own partition) and merged; earlier days are never re-read. Records
+    that arrive later for an already committed day are not merged.
     """
-    staged = f"{work_dir}/staged"
-    if not _list_days(spark, staged):
-        write_table(record_nodes(registrations, activity).withColumn("day", F.col("day").cast("string")),
-                    staged, partition_by=["day"], mode="overwrite")
-    days = [r["day"] for r in spark.read.parquet(staged).select(F.col("day").cast("string").alias("day"))
-            .distinct().orderBy("day").collect()]
     done = _list_days(spark, f"{work_dir}/state")
+    pending = record_nodes(registrations, activity).withColumn("day", F.col("day").cast("string"))
+    if done:
+        pending = pending.where(F.col("day") > F.lit(done[-1]))
+    staged = f"{work_dir}/staged-{uuid.uuid4().hex}"
+    write_table(pending, staged, partition_by=["day"])
+    # One row per day: a bounded list however large the input.
+    days = [r["day"] for r in spark.read.parquet(staged)
+            .select(F.col("day").cast("string").alias("day")).distinct().orderBy("day").collect()]
     state = spark.read.parquet(f"{work_dir}/state/day={done[-1]}") if done else None
     for day in days:
-        if done and day <= done[-1]:
-            continue
         day_nodes = spark.read.parquet(staged).where(F.col("day").cast("string") == day)
         state_path = f"{work_dir}/state/day={day}"
-        write_table(merge_day(state, day_nodes), state_path, mode="overwrite")
+        write_table(merge_day(state, day_nodes), state_path)
         state = spark.read.parquet(state_path)
     if state is None:
         return spark.createDataFrame([], "node_type STRING, node_value STRING, component STRING")
