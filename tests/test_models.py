@@ -161,3 +161,19 @@ def test_graph_components_and_devices(spark, data_dir, dataset):
     assert set(approx) == set(devices_per_day)
     for day, n in approx.items():
         assert abs(n - len(devices_per_day[day])) <= 0.05 * len(devices_per_day[day])
+
+
+def test_published_identities_match_enrichment(spark, data_dir):
+    import json
+    source = os.path.join(data_dir, "sf0.01")
+    enriched = {(r.partition, r.offset): r for r in identity.identity_enrichment(spark, source).collect()}
+    published = identity.identity_enrichment_publish(spark, source).collect()
+    assert len(published) == len(enriched)
+    for r in published:
+        e = enriched[(r.source_partition, r.source_offset)]
+        want = {k: v for k, v in [("Phone", e.phone), ("DeviceId", e.device_id), ("IdCard", e.id_card)]
+                if v is not None}
+        assert r.key == e.phone
+        assert json.loads(r.value) == want
+        assert list(json.loads(r.value)) == list(want)
+        assert " " not in r.value.replace(e.phone or "", "").replace(e.device_id or "", "").replace(e.id_card or "", "")

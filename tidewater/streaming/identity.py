@@ -69,29 +69,32 @@ def _enrich_group(key: tuple, chunks: Iterator[pd.DataFrame],
     (a running maximum of row indices), falling back to the entry kept in
     state from earlier micro-batches. The entry current at the end is stored.
     """
-    ev = pd.concat(list(chunks), ignore_index=True).sort_values(
-        ["timestamp", "side", "partition", "offset"], kind="stable").reset_index(drop=True)
+    parts = list(chunks)
+    ev = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    order = np.lexsort((ev["offset"].to_numpy(), ev["partition"].to_numpy(),
+                        ev["side"].to_numpy(), ev["timestamp"].to_numpy()))
+    side = ev["side"].to_numpy()[order]
+    removed = ev["removed"].to_numpy(dtype=bool)[order]
+    dev_in = ev["device_id"].to_numpy(dtype=object)[order]
+    card_in = ev["id_card"].to_numpy(dtype=object)[order]
     prev_present, prev_device, prev_card = state.get if state.exists else (False, None, None)
-    is_reg = (ev["side"] == 0).to_numpy()
-    last = np.maximum.accumulate(np.where(is_reg, np.arange(len(ev)), -1))
+    is_reg = side == 0
+    last = np.maximum.accumulate(np.where(is_reg, np.arange(len(side)), -1))
     has = last >= 0
     idx = np.where(has, last, 0)
-    removed = ev["removed"].to_numpy(dtype=bool)
     present = np.where(has, ~removed[idx], prev_present)
-    device = np.where(has, ev["device_id"].to_numpy(dtype=object)[idx], prev_device)
-    card = np.where(has, ev["id_card"].to_numpy(dtype=object)[idx], prev_card)
-    device = np.where(present, device, None)
-    card = np.where(present, card, None)
-    acts = ~is_reg
-    out = pd.DataFrame({
-        "partition": ev["partition"][acts], "offset": ev["offset"][acts],
-        "timestamp": ev["timestamp"][acts], "phone": ev["phone"][acts],
-        "device_id": np.where(pd.isna(device), ev["device_id"].to_numpy(dtype=object), device)[acts],
-        "id_card": np.where(pd.isna(card), ev["id_card"].to_numpy(dtype=object), card)[acts],
-        "registered": present[acts].astype(bool)})
-    if len(ev):
+    device = np.where(present, np.where(has, dev_in[idx], prev_device), None)
+    card = np.where(present, np.where(has, card_in[idx], prev_card), None)
+    acts = order[~is_reg]
+    keep = ~is_reg
+    yield pd.DataFrame({
+        "partition": ev["partition"].to_numpy()[acts], "offset": ev["offset"].to_numpy()[acts],
+        "timestamp": ev["timestamp"].to_numpy()[acts], "phone": ev["phone"].to_numpy(dtype=object)[acts],
+        "device_id": np.where(pd.isna(device), dev_in, device)[keep],
+        "id_card": np.where(pd.isna(card), card_in, card)[keep],
+        "registered": present[keep].astype(bool)})
+    if len(side):
         state.update((bool(present[-1]), device[-1], card[-1]))
-    yield out
 
 
 def enrichment_events(registrations: DataFrame, activity: DataFrame) -> DataFrame:
