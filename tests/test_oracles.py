@@ -13,6 +13,7 @@ QUERIES = [
     (temperature, "parsed_readings"), (temperature, "invalid_reading_quarantine"),
     (temperature, "sensor_reading_stats"), (temperature, "sensor_reading_anomalies"),
     (temperature, "sensor_window_max"), (temperature, "table_latest"), (temperature, "late_readings"),
+    (temperature, "sensor_reading_gaps"), (topics, "consumer_group_lag"),
     (identity, "identity_table_current"), (identity, "identity_enrichment"),
     (identity, "unregistered_activity"), (identity, "identity_coverage_daily"),
     (identity, "identity_snapshot_enrichment"), (identity, "registration_history"),

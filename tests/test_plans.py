@@ -10,7 +10,7 @@ BATCH = [
     (temperature, n) for n in ["temperature_alerts", "sensor_alerts", "temperature_max_changelog",
                                "parsed_readings", "sensor_reading_stats", "sensor_reading_anomalies",
                                "sensor_reading_quantiles_approx", "sensor_window_max", "table_latest",
-                               "late_readings"]
+                               "late_readings", "sensor_reading_gaps"]
 ] + [
     (words, n) for n in ["word_count", "tokenize_lines", "word_top_k", "word_count_hourly",
                          "word_count_changelog", "distinct_words_approx"]
@@ -27,7 +27,7 @@ BATCH = [
 ] + [
     (topics, n) for n in ["topic_scan", "topic_scan_from", "consumer_lag", "offset_resets",
                           "partition_offset_summary", "duplicate_deliveries", "hourly_topic_volume",
-                          "record_audit"]
+                          "record_audit", "consumer_group_lag"]
 ]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]

@@ -404,3 +404,48 @@ SELECT "partition", "offset", "timestamp", reading,
 FROM s
 WHERE ((epoch_us("timestamp") // 5000000) * 5000 + 5000 + 86400000) * 1000 <= epoch_us(stream_time)
 """
+
+
+# ---------------------------------------------------------------- silent sensors
+
+GAP_MINUTES = 10
+
+
+def reading_gaps(records: DataFrame, min_gap_minutes: int = GAP_MINUTES,
+                 bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
+    """Silences longer than ``min_gap_minutes`` between a sensor's consecutive valid readings.
+
+    The previous reading of each reading is found with ``carry_scan`` over
+    hourly buckets of the sensor's timeline, so the busiest sensor is
+    scanned by many tasks. Columns: sensor, gap_start, gap_end, gap_seconds.
+    """
+    valid = valid_readings(_keyed_readings(records)).select(
+        F.col("key").alias("sensor"), "timestamp", "partition", "offset")
+    scanned = carry_scan(valid, keys=["sensor"], order=["timestamp", "partition", "offset"],
+                         value=F.col("timestamp"),
+                         bucket=F.floor(F.unix_micros("timestamp") / F.lit(bucket_micros)),
+                         out="gap_start", how="last", exclusive=True)
+    gap_us = F.unix_micros("timestamp") - F.unix_micros("gap_start")
+    return (scanned.where(gap_us > min_gap_minutes * 60 * 1_000_000)
+            .select("sensor", "gap_start", F.col("timestamp").alias("gap_end"),
+                    (gap_us / 1_000_000).alias("gap_seconds")))
+
+
+def sensor_reading_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silent periods of every sensor in the reading topic dump."""
+    return reading_gaps(read_dump(spark, source_dir, READINGS))
+
+
+SENSOR_READING_GAPS_SQL = """
+WITH v AS (
+  SELECT DISTINCT "partition", "offset", "timestamp", key
+  FROM reading_records
+  WHERE key IS NOT NULL AND regexp_full_match(value, '[+-]?[0-9]+') AND TRY_CAST(value AS INTEGER) IS NOT NULL
+), p AS (
+  SELECT key AS sensor, "timestamp" AS gap_end,
+         lag("timestamp") OVER (PARTITION BY key ORDER BY "timestamp", "partition", "offset") AS gap_start
+  FROM v
+)
+SELECT sensor, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1000000 AS gap_seconds
+FROM p WHERE epoch_us(gap_end) - epoch_us(gap_start) > 600000000
+"""

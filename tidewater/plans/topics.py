@@ -247,3 +247,26 @@ def record_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 RECORD_AUDIT_SQL = _ALL_RECORDS_SQL + """
 SELECT topic, "partition", "offset", "timestamp", key, value, count(*) AS copies FROM recs GROUP BY ALL
 """
+
+
+def group_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per consumer group and topic: committed partitions, total and largest lag."""
+    per_partition = lag(records, commits)
+    return (per_partition.groupBy("group_id", "topic")
+            .agg(F.count(F.lit(1)).alias("partitions"),
+                 F.sum("lag").alias("total_lag"), F.max("lag").alias("max_lag"),
+                 F.max("commit_time").alias("last_commit_time")))
+
+
+def consumer_group_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    return group_lag(read_dumps(spark, source_dir).select("topic", "partition", "offset"),
+                     read_commits(spark, source_dir))
+
+
+CONSUMER_GROUP_LAG_SQL = CONSUMER_LAG_SQL.replace(
+    "SELECT c.group_id, c.topic, c.\"partition\", c.committed_offset, c.commit_time, e.end_offset,\n"
+    "       e.end_offset - c.committed_offset AS lag\nFROM c LEFT JOIN e USING (topic, \"partition\")",
+    ", l AS (SELECT c.group_id, c.topic, c.commit_time, e.end_offset - c.committed_offset AS lag\n"
+    "        FROM c LEFT JOIN e USING (topic, \"partition\"))\n"
+    "SELECT group_id, topic, count(*) AS partitions, sum(lag) AS total_lag, max(lag) AS max_lag,\n"
+    "       max(commit_time) AS last_commit_time\nFROM l GROUP BY group_id, topic")

@@ -52,3 +52,20 @@ def write_kafka(records: DataFrame, bootstrap_servers: str, topic: str,
 def utf8(col: str) -> F.Column:
     """Text of a BINARY column decoded as UTF-8."""
     return F.decode(F.col(col), "UTF-8")
+
+
+def write_stream_kafka(records: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str,
+                       output_mode: str = "append", options: dict[str, str] | None = None):
+    """Start a streaming query publishing ``key``/``value`` records to Kafka.
+
+    The Kafka sink is at-least-once: a micro-batch retried after a failure
+    may be published twice. Returns the running query.
+    """
+    writer = (records.select("key", "value").writeStream.format("kafka")
+              .outputMode(output_mode)
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("topic", topic)
+              .option("checkpointLocation", checkpoint))
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    return writer.start()
