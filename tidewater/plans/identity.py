@@ -34,7 +34,11 @@ REKEY_PARTITIONS = 16
 
 
 def decode(records: DataFrame) -> DataFrame:
-    """Records with ``phone, device_id, id_card, is_corrupt`` decoded from the value."""
+    """Records with ``phone, device_id, id_card, is_corrupt`` decoded from the value.
+
+    The raw value is dropped, so de-duplicating afterwards (copies decode
+    alike) shuffles the three short fields instead of the whole payload.
+    """
     base = records.select("topic", "partition", "offset", "timestamp", "key", "value",
                           F.col("value").isNull().alias("value_is_null"))
     return decode_identity(base, F.col("value")).drop("value")
@@ -42,8 +46,8 @@ def decode(records: DataFrame) -> DataFrame:
 
 def decode_both(registrations: DataFrame, activity: DataFrame) -> DataFrame:
     """Distinct records of both topics decoded, tagged with ``source``."""
-    regs = decode(distinct_records(registrations)).withColumn("source", F.lit("registration"))
-    acts = decode(distinct_records(activity)).withColumn("source", F.lit("activity"))
+    regs = distinct_records(decode(registrations)).withColumn("source", F.lit("registration"))
+    acts = distinct_records(decode(activity)).withColumn("source", F.lit("activity"))
     return regs.unionByName(acts)
 
 
@@ -58,21 +62,21 @@ def registration_events(registrations: DataFrame) -> DataFrame:
 
     A removal is a record with a null value and a non-null key; it removes
     the phone equal to the key. Columns: phone, device_id, id_card,
-    timestamp, partition, offset, removed.
+    timestamp, topic, partition, offset, removed.
     """
     dec = decode(registrations)
     entries = (dec.where(~F.col("is_corrupt") & F.col("phone").isNotNull())
-               .select(*FIELDS, "timestamp", "partition", "offset", F.lit(False).alias("removed")))
+               .select(*FIELDS, "timestamp", "topic", "partition", "offset", F.lit(False).alias("removed")))
     removals = (dec.where(F.col("value_is_null") & F.col("key").isNotNull())
                 .select(F.col("key").alias("phone"), F.lit(None).cast("string").alias("device_id"),
                         F.lit(None).cast("string").alias("id_card"),
-                        "timestamp", "partition", "offset", F.lit(True).alias("removed")))
+                        "timestamp", "topic", "partition", "offset", F.lit(True).alias("removed")))
     return entries.unionByName(removals)
 
 
 def activity_with_phone(activity: DataFrame) -> DataFrame:
     """Distinct, non-corrupt activity records with a phone."""
-    return (decode(distinct_records(activity))
+    return (distinct_records(decode(activity))
             .where(~F.col("is_corrupt") & F.col("phone").isNotNull())
             .select("partition", "offset", "timestamp", *FIELDS))
 
@@ -292,7 +296,7 @@ def history(registrations: DataFrame, bucket_micros: int = BUCKET_MICROS) -> Dat
 
 
 def distinct_records_of_events(registrations: DataFrame) -> DataFrame:
-    return registration_events(distinct_records(registrations))
+    return distinct_records(registration_events(registrations))
 
 
 def registration_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -311,7 +315,7 @@ WHERE NOT removed
 
 def rekey(registrations: DataFrame) -> DataFrame:
     """Valid registrations keyed by phone: key, phone, device_id, id_card, timestamp, source position."""
-    dec = decode(distinct_records(registrations))
+    dec = distinct_records(decode(registrations))
     return (dec.where(~F.col("is_corrupt") & F.col("phone").isNotNull())
             .select(F.col("phone").alias("key"), *FIELDS, "timestamp",
                     F.col("partition").alias("source_partition"),

@@ -29,7 +29,7 @@ NODE_TYPES = {"phone": "phone", "device_id": "device", "id_card": "idcard"}
 def record_nodes(registrations: DataFrame, activity: DataFrame) -> DataFrame:
     """Per distinct non-corrupt record: ``day`` and ``nodes``, its node names (possibly empty)."""
     def prepared(records: DataFrame) -> DataFrame:
-        return decode(distinct_records(records.select(
+        return distinct_records(decode(records.select(
             "topic", "partition", "offset", "timestamp", "key", "value")))
     dec = prepared(registrations).unionByName(prepared(activity)).where(~F.col("is_corrupt"))
     names = [F.when(F.col(c).isNotNull() & (F.col(c) != ""), F.concat(F.lit(f"{t}:"), F.col(c)))

@@ -28,16 +28,23 @@ MESSAGE_COLUMNS = ["partition", "offset", "id", "msg", "send_time"]
 HELD_ID = "3"
 
 
-def _distinct(records: DataFrame) -> DataFrame:
-    return distinct_records(records.select("topic", "partition", "offset", "timestamp", "key", "value"))
+def _decoded(records: DataFrame, time_member: str, fail_fast: bool = False) -> DataFrame:
+    """Distinct records decoded: partition, offset, timestamp, id, msg, send_time, is_corrupt.
+
+    Decoding comes first and the raw value is dropped, so the de-duplication
+    shuffle carries the decoded fields, not the raw payload.
+    """
+    base = records.select("topic", "partition", "offset", "timestamp", "value")
+    dec = decode_message(base, F.col("value"), time_member, fail_fast=fail_fast).drop("value")
+    return distinct_records(dec)
 
 
 # ---------------------------------------------------------------- strict decoding
 
 def decode_strict(records: DataFrame) -> DataFrame:
     """Distinct non-null messages decoded with snake_case names; any malformed payload fails the job."""
-    present = _distinct(records).where(F.col("value").isNotNull())
-    return decode_message(present, F.col("value"), "send_time", fail_fast=True).select(*MESSAGE_COLUMNS)
+    return _decoded(records.where(F.col("value").isNotNull()), "send_time",
+                    fail_fast=True).select(*MESSAGE_COLUMNS)
 
 
 def write_strict(records: DataFrame, path: str) -> bool:
@@ -64,7 +71,7 @@ def message_decode(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def decode_lenient(records: DataFrame) -> DataFrame:
     """Every distinct record with camelCase decoding: partition, offset, id, msg, send_time, is_corrupt."""
-    return decode_message(_distinct(records), F.col("value"), "sendTime").select(
+    return _decoded(records, "sendTime").select(
         "partition", "offset", "timestamp", "id", "msg", "send_time", "is_corrupt")
 
 
@@ -142,7 +149,7 @@ SELECT id, f.p AS "partition", f.o AS "offset", f.m AS msg, f.s AS send_time, de
 
 def render(records: DataFrame) -> DataFrame:
     """One log line per well-formed message: ``offset N, body Message{id='..', msg='..', sendTime='..'}``."""
-    dec = decode_message(_distinct(records), F.col("value"), "send_time")
+    dec = _decoded(records, "send_time")
     return (dec.where(~F.col("is_corrupt"))
             .select("partition", "offset",
                     render_message(F.col("offset"), F.col("id"), F.col("msg"), F.col("send_time"))
@@ -166,7 +173,7 @@ FROM d WHERE json_valid(value) AND json_type(value) = 'OBJECT'
 
 def stamp(records: DataFrame) -> DataFrame:
     """Source messages (well-formed, with an id) stamped with their record time as send_time."""
-    dec = decode_message(_distinct(records), F.col("value"), "send_time")
+    dec = _decoded(records, "send_time")
     return (dec.where(~F.col("is_corrupt") & F.col("id").isNotNull())
             .select(F.col("partition").alias("source_partition"),
                     F.col("offset").alias("source_offset"), "id", "msg",

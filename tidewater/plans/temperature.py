@@ -47,6 +47,23 @@ def valid_readings(records: DataFrame) -> DataFrame:
             .where(F.col("reading").isNotNull()))
 
 
+def distinct_typed(records: DataFrame, keyed: bool = False, valid_only: bool = False) -> DataFrame:
+    """Distinct records as ``topic, partition, offset, timestamp, [key,] reading``.
+
+    The reading is derived before de-duplicating: copies agree on it, and the
+    shuffle then carries an integer instead of the raw text (which can be a
+    long diagnostic dump).
+    """
+    if keyed:
+        records = records.where(F.col("key").isNotNull())
+    typed = records.select("topic", "partition", "offset", "timestamp",
+                           *(["key"] if keyed else []),
+                           reading_value(F.col("value")).alias("reading"))
+    if valid_only:
+        typed = typed.where(F.col("reading").isNotNull())
+    return distinct_records(typed)
+
+
 # ---------------------------------------------------------------- alerts
 
 def alerts(records: DataFrame, window_ms: int = ALERT_WINDOW_MS,
@@ -138,9 +155,8 @@ def max_changelog(records: DataFrame, window_ms: int = ALERT_WINDOW_MS,
     switches to a ``carry_scan`` that also splits each window into time
     slices scanned in separate tasks.
     """
-    valid = (valid_readings(distinct_records(
-        records.select("topic", "partition", "offset", "timestamp", "value")))
-        .withColumn("window_start_ms", window_start_ms(F.col("timestamp"), window_ms)))
+    valid = (distinct_typed(records, valid_only=True)
+             .withColumn("window_start_ms", window_start_ms(F.col("timestamp"), window_ms)))
     order = ["timestamp", "partition", "offset"]
     if sub_bucket_ms:
         scanned = carry_scan(valid, keys=["window_start_ms"], order=order, value=F.col("reading"),
@@ -178,10 +194,11 @@ SELECT * FROM r WHERE max_temp > 20
 
 def parse_readings(records: DataFrame) -> DataFrame:
     """Distinct records as typed readings: partition, offset, timestamp, sensor, reading, valid."""
-    typed = distinct_records(records).select(
-        "partition", "offset", "timestamp", F.col("key").alias("sensor"),
-        reading_value(F.col("value")).alias("reading"))
-    return typed.withColumn("valid", F.col("reading").isNotNull())
+    typed = distinct_records(records.select(
+        "topic", "partition", "offset", "timestamp", F.col("key").alias("sensor"),
+        reading_value(F.col("value")).alias("reading")))
+    return typed.select("partition", "offset", "timestamp", "sensor", "reading",
+                        F.col("reading").isNotNull().alias("valid"))
 
 
 def parsed_readings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -225,13 +242,16 @@ WHERE value IS NULL OR NOT regexp_full_match(value, '[+-]?[0-9]+') OR TRY_CAST(v
 # ---------------------------------------------------------------- per-sensor statistics
 
 def _keyed_readings(records: DataFrame) -> DataFrame:
-    """Distinct records with a sensor key, projected to what statistics need."""
-    return distinct_records(records.where(F.col("key").isNotNull())
-                            .select("topic", "partition", "offset", "timestamp", "key", "value"))
+    """Distinct records with a sensor key: topic, partition, offset, timestamp, key, reading."""
+    return distinct_typed(records, keyed=True)
+
+
+def _valid_keyed_readings(records: DataFrame) -> DataFrame:
+    return distinct_typed(records, keyed=True, valid_only=True)
 
 
 def reading_stats(records: DataFrame) -> DataFrame:
-    typed = _keyed_readings(records).withColumn("reading", reading_value(F.col("value")))
+    typed = _keyed_readings(records)
     return (typed.groupBy(F.col("key").alias("sensor"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count("reading").alias("valid"),
@@ -271,7 +291,7 @@ def reading_anomalies(records: DataFrame, sigmas: float = 3.0) -> DataFrame:
     broadcasts it once it is materialized and measured; if it is too large,
     the sort-merge join's skew handling splits the hot sensor's rows.
     """
-    valid = valid_readings(_keyed_readings(records)).select(
+    valid = _valid_keyed_readings(records).select(
         "partition", "offset", F.col("key").alias("sensor"), "reading")
     stats = (valid.groupBy("sensor")
              .agg(F.avg("reading").alias("mean"), F.stddev_pop("reading").alias("stddev"))
@@ -306,7 +326,7 @@ def reading_quantiles(records: DataFrame, accuracy: int = 10000) -> DataFrame:
     ``percentile_approx`` keeps a mergeable quantile summary per group, built
     map-side; rank error is at most count / ``accuracy``.
     """
-    valid = valid_readings(_keyed_readings(records))
+    valid = _valid_keyed_readings(records)
     return (valid.groupBy(F.col("key").alias("sensor"), utc_day(F.col("timestamp")).alias("day"))
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.percentile_approx("reading", [0.5, 0.9], accuracy).alias("q"))
@@ -319,7 +339,7 @@ def sensor_reading_quantiles_approx(spark: SparkSession, source_dir: str) -> Dat
 
 def window_max_by_sensor(records: DataFrame, window_us: int = MICROS_PER_HOUR) -> DataFrame:
     """Per sensor and tumbling window: the maximum and number of valid readings."""
-    valid = valid_readings(_keyed_readings(records))
+    valid = _valid_keyed_readings(records)
     return (valid.groupBy(F.col("key").alias("sensor"),
                           floor_to(F.col("timestamp"), window_us).alias("window_start"))
             .agg(F.max("reading").alias("max_reading"), F.count(F.lit(1)).alias("readings")))
@@ -373,8 +393,7 @@ def late(records: DataFrame, window_ms: int = ALERT_WINDOW_MS,
     ``carry_scan`` over offset ranges, so a large partition is spread over
     many tasks.
     """
-    valid = valid_readings(distinct_records(
-        records.select("topic", "partition", "offset", "timestamp", "value")))
+    valid = distinct_typed(records, valid_only=True)
     scanned = carry_scan(valid, keys=["topic", "partition"], order=["offset"],
                          value=F.col("timestamp"), bucket=F.floor(F.col("offset") / OFFSET_BUCKET),
                          out="stream_time", how="max", exclusive=True)
@@ -419,7 +438,7 @@ def reading_gaps(records: DataFrame, min_gap_minutes: int = GAP_MINUTES,
     hourly buckets of the sensor's timeline, so the busiest sensor is
     scanned by many tasks. Columns: sensor, gap_start, gap_end, gap_seconds.
     """
-    valid = valid_readings(_keyed_readings(records)).select(
+    valid = _valid_keyed_readings(records).select(
         F.col("key").alias("sensor"), "timestamp", "partition", "offset")
     scanned = carry_scan(valid, keys=["sensor"], order=["timestamp", "partition", "offset"],
                          value=F.col("timestamp"),

@@ -209,12 +209,17 @@ GROUP BY topic, "partition", "timestamp", key, value HAVING count(*) >= 2
 
 def hourly_volume(records: DataFrame) -> DataFrame:
     """Per topic and UTC hour: records, null keys, null values and value bytes."""
-    recs = distinct_records(records.select(*RECORD_COLUMNS))
-    return (recs.groupBy("topic", utc_hour(F.col("timestamp")).alias("hour_start"))
+    # Copies agree on every derived field, so only the small per-record
+    # facts are de-duplicated and shuffled, never the payloads.
+    facts = distinct_records(records.select(
+        "topic", "partition", "offset", utc_hour(F.col("timestamp")).alias("hour_start"),
+        F.col("key").isNull().alias("key_null"), F.col("value").isNull().alias("value_null"),
+        F.octet_length("value").alias("bytes")))
+    return (facts.groupBy("topic", "hour_start")
             .agg(F.count(F.lit(1)).alias("records"),
-                 F.count(F.when(F.col("key").isNull(), True)).alias("null_keys"),
-                 F.count(F.when(F.col("value").isNull(), True)).alias("null_values"),
-                 F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("value_bytes")))
+                 F.count(F.when(F.col("key_null"), True)).alias("null_keys"),
+                 F.count(F.when(F.col("value_null"), True)).alias("null_values"),
+                 F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("value_bytes")))
 
 
 def hourly_topic_volume(spark: SparkSession, source_dir: str) -> DataFrame:
