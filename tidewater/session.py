@@ -8,6 +8,7 @@ lineage cuts) put it under the folder the cluster names in
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,14 +49,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Falls back to a directory set with ``SparkContext.setCheckpointDir``.
-    Raises when neither is set: a machine-local default would break on a
-    cluster, so the caller has to choose.
+    When neither is set and the session runs in local mode (one machine), a
+    fresh temporary folder is created and set as the checkpoint directory;
+    on a cluster that would not be shared, so it raises instead.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at storage shared by "
