@@ -4,6 +4,7 @@ The dump is split into several files that arrive between runs; a copy of
 some records arrives again in a later file, as a re-ingested dump would.
 """
 
+import datetime
 import os
 
 import pyarrow as pa
@@ -110,3 +111,41 @@ def test_alert_stream_late_data_cutoff(spark, tmp_path):
                                               max_files_per_trigger=1)
     base_ms = int(BASE.timestamp() * 1000)
     assert {(r.window_start_ms - base_ms, r.max_temp) for r in got.collect()} == {(0, 30), (10000, 21)}
+
+
+def test_archive_restarts_keep_each_record_once(spark, data_dir, tmp_path):
+    from tidewater.plans import topics
+    from tidewater.sources.records import RECORD_TABLES
+    source = os.path.join(data_dir, "sf0.01")
+    dump, work = str(tmp_path / "dump"), str(tmp_path / "work")
+    for i in range(2):
+        for t in RECORD_TABLES:
+            _arrive(source, t, dump, 2, i)
+        archive = topics_stream.run_archive(spark, dump, work, max_files_per_trigger=1)
+    expected = topics.topic_scan(spark, source).toPandas()
+    got = archive.select(*expected.columns)
+    assert_same(got, expected)
+    days = archive.selectExpr("count(*) AS n", "count_if(day <> to_date(timestamp)) AS wrong").first()
+    assert days.wrong == 0
+
+
+def test_enrichment_stream_in_time_order_equals_batch(spark, data_dir, tmp_path):
+    # Both topics arrive in three time-ordered slices, so every phone's events
+    # reach the job in order, as a broker would deliver them.
+    source = os.path.join(data_dir, "sf0.01")
+    dump, work = str(tmp_path / "dump"), str(tmp_path / "work")
+    for i in range(3):
+        for t in ["registration_records", "activity_records"]:
+            table = pq.read_table(os.path.join(source, f"{t}.parquet"))
+            cuts = [pa.scalar(datetime.datetime(*x, tzinfo=datetime.timezone.utc), pa.timestamp("us", tz="UTC"))
+                    for x in [(2000, 1, 1), (2026, 3, 10), (2026, 3, 20), (2100, 1, 1)]]
+            import pyarrow.compute as pc
+            mask = pc.and_(pc.greater_equal(table["timestamp"], cuts[i]), pc.less(table["timestamp"], cuts[i + 1]))
+            folder = os.path.join(dump, f"{t}.parquet")
+            os.makedirs(folder, exist_ok=True)
+            path = os.path.join(folder, f"part-{i:03d}.parquet")
+            pq.write_table(table.filter(mask), path)
+            os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+        got = identity_stream.run_enrichment_stream(spark, dump, work, max_files_per_trigger=1)
+    expected = identity.identity_enrichment(spark, source).toPandas()
+    assert_same(got.select(*expected.columns), expected)
