@@ -1,4 +1,4 @@
-"""Plain-Python models of the decoders, used as brute-force references."""
+"""Plain-Python models of the decoders, used for brute-force checks."""
 
 import json
 import os

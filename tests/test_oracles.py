@@ -1,4 +1,4 @@
-"""Every query that has a reference SQL statement equals DuckDB running it."""
+"""Every query that has its own SQL statement equals DuckDB running that statement."""
 
 import os
 
