@@ -88,13 +88,18 @@ def merge_day(state: DataFrame | None, day_nodes: DataFrame) -> DataFrame:
     Only components touched by the increment are recomputed. Each record's
     nodes are replaced by their current labels (a new node is its own
     label) and the labels are linked; the components of that small label
-    graph give the merged labels. Stored nodes are relabelled through it,
-    new nodes take their label from it, untouched components carry over.
+    graph give the merged labels. Stored nodes are relabelled through it
+    (a join whose small side is the relabelling), new nodes take their label
+    from it, untouched components carry over.
     """
     nodes, edges = graph(day_nodes)
     if state is None:
         return connected_components(nodes, edges)
-    labels = state.select(F.col("node").alias("_n"), F.col("component").alias("_l"))
+    # Stored nodes seen today: a semi-join whose build side is the day's node
+    # list, so the stored table is scanned but not shuffled, and the label
+    # lookups below join small tables.
+    touched = state.join(nodes, "node", "left_semi")
+    labels = touched.select(F.col("node").alias("_n"), F.col("component").alias("_l"))
 
     def label_of(col: str) -> DataFrame:
         return F.coalesce(F.col("_l"), F.col(col))
@@ -109,7 +114,7 @@ def merge_day(state: DataFrame | None, day_nodes: DataFrame) -> DataFrame:
     relabel = merged.select(F.col("node").alias("_old"), F.col("component").alias("_new"))
     carried = (state.join(relabel, state["component"] == relabel["_old"], "left")
                .select("node", F.coalesce(F.col("_new"), F.col("component")).alias("component")))
-    fresh = (nodes.join(state, "node", "left_anti")
+    fresh = (nodes.join(labels, nodes["node"] == labels["_n"], "left_anti")
              .join(relabel, nodes["node"] == relabel["_old"])
              .select("node", F.col("_new").alias("component")))
     return carried.unionByName(fresh)
