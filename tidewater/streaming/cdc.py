@@ -11,18 +11,23 @@ from tidewater.sources.records import read_stream_dump
 from tidewater.streaming.runner import batch_writer, latest_version, read_batches, run_available
 
 
-def run_routing_stream(spark: SparkSession, source_dir: str, work_dir: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Route available change events into ``routes/route=<route>``; returns the routed events.
+def run_routing(changes: DataFrame, work_dir: str) -> DataFrame:
+    """Route a streaming record frame of change events into ``routes/route=<route>``;
+    returns the routed events.
 
     Positions are de-duplicated in the state store and the file sink commits
     each micro-batch exactly once, so restarts neither lose nor repeat events.
     """
-    changes = read_stream_dump(spark, source_dir, CHANGES, max_files_per_trigger)
     writer = (routed(decode(changes)).writeStream.outputMode("append").format("parquet")
               .partitionBy("route").option("path", f"{work_dir}/routes"))
     run_available(writer, f"{work_dir}/checkpoint")
-    return spark.read.parquet(f"{work_dir}/routes").select(*ROUTE_COLUMNS)
+    return changes.sparkSession.read.parquet(f"{work_dir}/routes").select(*ROUTE_COLUMNS)
+
+
+def run_routing_stream(spark: SparkSession, source_dir: str, work_dir: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """``run_routing`` over the change topic dump in ``source_dir``."""
+    return run_routing(read_stream_dump(spark, source_dir, CHANGES, max_files_per_trigger), work_dir)
 
 
 def cdc_routing_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -40,10 +45,9 @@ def mirror_updates(changes: DataFrame) -> DataFrame:
     return last.select(*MIRROR_KEY, "c.row", "c.deleted", *[f"c.{c}" for c in MIRROR_ORDER])
 
 
-def run_apply_stream(spark: SparkSession, source_dir: str, work_dir: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merge available change events into the mirror; returns the mirror table."""
-    changes = read_stream_dump(spark, source_dir, CHANGES, max_files_per_trigger)
+def run_apply(changes: DataFrame, work_dir: str) -> DataFrame:
+    """Merge a streaming record frame of change events into the mirror; returns the mirror table."""
+    spark = changes.sparkSession
     writer = (mirror_updates(changes).writeStream.outputMode("update")
               .foreachBatch(batch_writer(f"{work_dir}/updates")))
     run_available(writer, f"{work_dir}/checkpoint")
@@ -52,5 +56,11 @@ def run_apply_stream(spark: SparkSession, source_dir: str, work_dir: str,
     return mirror.where(~F.col("deleted")).select(*MIRROR_KEY, "row", F.col("es").alias("last_es"))
 
 
+def run_apply_stream(spark: SparkSession, source_dir: str, work_dir: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """``run_apply`` over the change topic dump in ``source_dir``."""
+    return run_apply(read_stream_dump(spark, source_dir, CHANGES, max_files_per_trigger), work_dir)
+
+
 def cdc_apply_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_apply_stream(spark, source_dir, job_dir(spark, "cdc_apply_stream"))

@@ -35,10 +35,9 @@ def table_updates(registrations: DataFrame) -> DataFrame:
                        F.col("e.timestamp").alias("updated_at"), "e.removed")
 
 
-def run_table_stream(spark: SparkSession, source_dir: str, work_dir: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Upsert and delete phones from available registrations; returns the stored table."""
-    regs = read_stream_dump(spark, source_dir, REGISTRATIONS, max_files_per_trigger)
+def run_table(regs: DataFrame, work_dir: str) -> DataFrame:
+    """Upsert and delete phones from a streaming record frame of registrations; returns the stored table."""
+    spark = regs.sparkSession
     writer = (table_updates(regs).writeStream.outputMode("update")
               .foreachBatch(batch_writer(f"{work_dir}/updates")))
     run_available(writer, f"{work_dir}/checkpoint")
@@ -47,6 +46,12 @@ def run_table_stream(spark: SparkSession, source_dir: str, work_dir: str,
     return table.where(~F.col("removed")).drop("removed")
 
 
+def run_table_stream(spark: SparkSession, source_dir: str, work_dir: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """``run_table`` over the registration topic dump in ``source_dir``."""
+    return run_table(read_stream_dump(spark, source_dir, REGISTRATIONS, max_files_per_trigger), work_dir)
+
+
 def identity_table_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_table_stream(spark, source_dir, job_dir(spark, "identity_table_stream"))
 
@@ -119,16 +124,26 @@ def enrich_stream(registrations: DataFrame, activity: DataFrame) -> DataFrame:
                                     GroupStateTimeout.NoTimeout))
 
 
-def run_enrichment_stream(spark: SparkSession, source_dir: str, work_dir: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    regs = read_stream_dump(spark, source_dir, REGISTRATIONS, max_files_per_trigger)
-    acts = read_stream_dump(spark, source_dir, ACTIVITY, max_files_per_trigger)
+def run_enrichment(regs: DataFrame, acts: DataFrame, work_dir: str) -> DataFrame:
+    """Enrich a streaming activity frame from a streaming registration frame; returns the enriched rows.
+
+    Output rows are appended to ``work_dir/enriched`` by the exactly-once
+    file sink; the per-phone entries live in the query's state store.
+    """
     writer = enrich_stream(regs, acts).writeStream.outputMode("append").format("parquet").option(
         "path", f"{work_dir}/enriched")
     run_available(writer, f"{work_dir}/checkpoint")
-    return spark.read.parquet(f"{work_dir}/enriched").select(
+    return regs.sparkSession.read.parquet(f"{work_dir}/enriched").select(
         "partition", "offset", "phone", *FIELDS[1:], "registered")
 
 
+def run_enrichment_stream(spark: SparkSession, source_dir: str, work_dir: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """``run_enrichment`` over both identity topic dumps in ``source_dir``."""
+    regs = read_stream_dump(spark, source_dir, REGISTRATIONS, max_files_per_trigger)
+    acts = read_stream_dump(spark, source_dir, ACTIVITY, max_files_per_trigger)
+    return run_enrichment(regs, acts, work_dir)
+
+
 def identity_enrichment_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_enrichment_stream(spark, source_dir, job_dir(spark, "identity_enrichment_stream"))

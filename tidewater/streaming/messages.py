@@ -25,15 +25,15 @@ def _store_batch(work_dir: str):
     return store
 
 
-def run_ingest(spark: SparkSession, source_dir: str, work_dir: str,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest available messages: decoded rows to ``messages``, malformed ones to ``quarantine``.
+def run_ingest_records(records: DataFrame, work_dir: str) -> DataFrame:
+    """Ingest a streaming record frame of messages: decoded rows to ``messages``,
+    malformed ones to ``quarantine``.
 
     Both outputs of a micro-batch are written before the trigger commits, and
     a retried micro-batch overwrites its own folders; positions are
     de-duplicated in the state store. Returns the ingested table.
     """
-    records = read_stream_dump(spark, source_dir, MESSAGES, max_files_per_trigger)
+    spark = records.sparkSession
     present = distinct_records(records.where(F.col("value").isNotNull())
                                .select("topic", "partition", "offset", "value"))
     run_available(present.writeStream.foreachBatch(_store_batch(work_dir)),
@@ -43,6 +43,13 @@ def run_ingest(spark: SparkSession, source_dir: str, work_dir: str,
                         ).select(*MESSAGE_COLUMNS)
 
 
+def run_ingest(spark: SparkSession, source_dir: str, work_dir: str,
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """``run_ingest_records`` over the message topic dump in ``source_dir``."""
+    return run_ingest_records(read_stream_dump(spark, source_dir, MESSAGES, max_files_per_trigger),
+                              work_dir)
+
+
 def quarantined(spark: SparkSession, work_dir: str) -> DataFrame:
     return read_batches(spark, f"{work_dir}/quarantine", QUARANTINE_SCHEMA)
 

@@ -28,11 +28,9 @@ def window_maxima(readings: DataFrame, window: str = "5 seconds", lateness: str
             .select(F.unix_millis(F.col("window.start")).alias("window_start_ms"), "max_temp"))
 
 
-def run_alert_stream(spark: SparkSession, source_dir: str, work_dir: str,
-                     max_files_per_trigger: int | None = None,
-                     lateness: str = "1 day") -> DataFrame:
-    """Consume available readings; returns the alert table (latest maximum per window)."""
-    readings = read_stream_dump(spark, source_dir, READINGS, max_files_per_trigger)
+def run_alerts(readings: DataFrame, work_dir: str, lateness: str = "1 day") -> DataFrame:
+    """Consume a streaming record frame of readings; returns the alert table (latest maximum per window)."""
+    spark = readings.sparkSession
     writer = (window_maxima(readings, lateness=lateness).writeStream.outputMode("update")
               .foreachBatch(batch_writer(f"{work_dir}/updates")))
     run_available(writer, f"{work_dir}/checkpoint")
@@ -41,5 +39,13 @@ def run_alert_stream(spark: SparkSession, source_dir: str, work_dir: str,
             .select(F.lit(ALERT_KEY).alias("key"), "window_start_ms", "max_temp"))
 
 
+def run_alert_stream(spark: SparkSession, source_dir: str, work_dir: str,
+                     max_files_per_trigger: int | None = None,
+                     lateness: str = "1 day") -> DataFrame:
+    """``run_alerts`` over the reading topic dump in ``source_dir``."""
+    readings = read_stream_dump(spark, source_dir, READINGS, max_files_per_trigger)
+    return run_alerts(readings, work_dir, lateness)
+
+
 def temperature_alerts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_alert_stream(spark, source_dir, job_dir(spark, "temperature_alerts_stream"))

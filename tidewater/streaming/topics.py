@@ -11,17 +11,14 @@ from tidewater.sources.records import RECORD_TABLES, distinct_records, read_stre
 from tidewater.streaming.runner import run_available
 
 
-def run_archive(spark: SparkSession, source_dir: str, work_dir: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Archive all topic dumps into ``archive/topic=<t>/day=<d>``; returns the archive.
+def run_archive_records(records: DataFrame, work_dir: str) -> DataFrame:
+    """Archive a streaming record frame of any topics into ``archive/topic=<t>/day=<d>``;
+    returns the archive.
 
-    The six streams are unioned, positions de-duplicated in the state store,
-    and the file sink commits each micro-batch exactly once.
+    Positions are de-duplicated in the state store, and the file sink
+    commits each micro-batch exactly once.
     """
-    streams = [read_stream_dump(spark, source_dir, t, max_files_per_trigger) for t in RECORD_TABLES]
-    records = streams[0]
-    for s in streams[1:]:
-        records = records.unionByName(s)
+    spark = records.sparkSession
     archived = distinct_records(records).withColumn("day", utc_day(F.col("timestamp")))
     writer = (archived.writeStream.outputMode("append").format("parquet")
               .partitionBy("topic", "day").option("path", f"{work_dir}/archive"))
@@ -30,5 +27,15 @@ def run_archive(spark: SparkSession, source_dir: str, work_dir: str,
         "topic", "day", "partition", "offset", "timestamp", "key", "value")
 
 
+def run_archive(spark: SparkSession, source_dir: str, work_dir: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """``run_archive_records`` over all six topic dumps in ``source_dir``, unioned."""
+    streams = [read_stream_dump(spark, source_dir, t, max_files_per_trigger) for t in RECORD_TABLES]
+    records = streams[0]
+    for s in streams[1:]:
+        records = records.unionByName(s)
+    return run_archive_records(records, work_dir)
+
+
 def topic_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_archive(spark, source_dir, job_dir(spark, "topic_archive"))

@@ -21,18 +21,23 @@ def running_counts(lines: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("cnt")))
 
 
-def run_word_count_stream(spark: SparkSession, source_dir: str, work_dir: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Consume available lines, emitting each trigger's changed counts; returns the count table.
+def run_word_count(lines: DataFrame, work_dir: str) -> DataFrame:
+    """Consume a streaming record frame of lines (a dump folder or Kafka), emitting each
+    trigger's changed counts; returns the count table.
 
     ``work_dir`` holds the checkpoint and the per-trigger updates; running
     again with the same ``work_dir`` resumes after the last committed trigger.
     """
-    lines = read_stream_dump(spark, source_dir, LINES, max_files_per_trigger)
     writer = (running_counts(lines).writeStream.outputMode("update")
               .foreachBatch(batch_writer(f"{work_dir}/updates")))
     run_available(writer, f"{work_dir}/checkpoint")
-    return count_table(spark, work_dir)
+    return count_table(lines.sparkSession, work_dir)
+
+
+def run_word_count_stream(spark: SparkSession, source_dir: str, work_dir: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """``run_word_count`` over the line topic dump in ``source_dir``."""
+    return run_word_count(read_stream_dump(spark, source_dir, LINES, max_files_per_trigger), work_dir)
 
 
 def count_table(spark: SparkSession, work_dir: str) -> DataFrame:
