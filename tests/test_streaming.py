@@ -149,3 +149,14 @@ def test_enrichment_stream_in_time_order_equals_batch(spark, data_dir, tmp_path)
         got = identity_stream.run_enrichment_stream(spark, dump, work, max_files_per_trigger=1)
     expected = identity.identity_enrichment(spark, source).toPandas()
     assert_same(got.select(*expected.columns), expected)
+
+
+def test_bounded_dedupe_state_keeps_counts_exact_for_timely_copies(spark, data_dir, tmp_path):
+    source = os.path.join(data_dir, "sf0.01")
+    dump = str(tmp_path / "dump")
+    for i in range(2):
+        _arrive(source, "line_records", dump, 2, i, ["timestamp"])
+    lines = words_stream.read_stream_dump(spark, dump, "line_records", max_files_per_trigger=1)
+    got = words_stream.run_word_count(lines, str(tmp_path / "work"), dedupe_within="30 days")
+    expected = words.word_count(spark, source).toPandas()
+    assert_same(got.select(*expected.columns), expected)

@@ -25,7 +25,7 @@ def _store_batch(work_dir: str):
     return store
 
 
-def run_ingest_records(records: DataFrame, work_dir: str) -> DataFrame:
+def run_ingest_records(records: DataFrame, work_dir: str, dedupe_within: str | None = None) -> DataFrame:
     """Ingest a streaming record frame of messages: decoded rows to ``messages``,
     malformed ones to ``quarantine``.
 
@@ -35,7 +35,8 @@ def run_ingest_records(records: DataFrame, work_dir: str) -> DataFrame:
     """
     spark = records.sparkSession
     present = distinct_records(records.where(F.col("value").isNotNull())
-                               .select("topic", "partition", "offset", "value"))
+                               .select("topic", "partition", "offset", "timestamp", "value"),
+                               within=dedupe_within).drop("timestamp")
     run_available(present.writeStream.foreachBatch(_store_batch(work_dir)),
                   f"{work_dir}/checkpoint")
     return read_batches(spark, f"{work_dir}/messages",

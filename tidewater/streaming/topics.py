@@ -11,7 +11,7 @@ from tidewater.sources.records import RECORD_TABLES, distinct_records, read_stre
 from tidewater.streaming.runner import run_available
 
 
-def run_archive_records(records: DataFrame, work_dir: str) -> DataFrame:
+def run_archive_records(records: DataFrame, work_dir: str, dedupe_within: str | None = None) -> DataFrame:
     """Archive a streaming record frame of any topics into ``archive/topic=<t>/day=<d>``;
     returns the archive.
 
@@ -19,7 +19,7 @@ def run_archive_records(records: DataFrame, work_dir: str) -> DataFrame:
     commits each micro-batch exactly once.
     """
     spark = records.sparkSession
-    archived = distinct_records(records).withColumn("day", utc_day(F.col("timestamp")))
+    archived = distinct_records(records, within=dedupe_within).withColumn("day", utc_day(F.col("timestamp")))
     writer = (archived.writeStream.outputMode("append").format("parquet")
               .partitionBy("topic", "day").option("path", f"{work_dir}/archive"))
     run_available(writer, f"{work_dir}/checkpoint")

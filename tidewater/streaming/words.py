@@ -13,22 +13,26 @@ from tidewater.streaming.runner import batch_writer, latest_version, read_batche
 LINES = "line_records"
 
 
-def running_counts(lines: DataFrame) -> DataFrame:
-    """Streaming word counts: each position once (state-store de-duplication), then counted."""
+def running_counts(lines: DataFrame, dedupe_within: str | None = None) -> DataFrame:
+    """Streaming word counts: each position once (state-store de-duplication), then counted.
+
+    ``dedupe_within`` bounds the de-duplication state (see ``distinct_records``).
+    """
     present = distinct_records(lines.where(F.col("value").isNotNull())
-                               .select("topic", "partition", "offset", "value"))
+                               .select("topic", "partition", "offset", "timestamp", "value"),
+                               within=dedupe_within)
     return (present.select(F.explode(tokens(F.col("value"))).alias("word"))
             .groupBy("word").agg(F.count(F.lit(1)).alias("cnt")))
 
 
-def run_word_count(lines: DataFrame, work_dir: str) -> DataFrame:
+def run_word_count(lines: DataFrame, work_dir: str, dedupe_within: str | None = None) -> DataFrame:
     """Consume a streaming record frame of lines (a dump folder or Kafka), emitting each
     trigger's changed counts; returns the count table.
 
     ``work_dir`` holds the checkpoint and the per-trigger updates; running
     again with the same ``work_dir`` resumes after the last committed trigger.
     """
-    writer = (running_counts(lines).writeStream.outputMode("update")
+    writer = (running_counts(lines, dedupe_within).writeStream.outputMode("update")
               .foreachBatch(batch_writer(f"{work_dir}/updates")))
     run_available(writer, f"{work_dir}/checkpoint")
     return count_table(lines.sparkSession, work_dir)
