@@ -29,7 +29,6 @@ from tidewater.session import job_dir, materialize
 
 _B = "_scan_bucket"
 _V = "_scan_value"
-_IN = "_scan_inclusive"
 _OUT = "_scan_inner"
 _LAST = "_scan_bucket_last"
 _CARRY = "_scan_carry"
@@ -45,11 +44,15 @@ def carry_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     before it). ``descending`` scans from the end of the ordering backwards,
     so ``how="last", exclusive=True, descending=True`` is the next non-null
     value after each row. Order columns must make the ordering total within
-    a key for the result to be deterministic.
-
-    With ``stage`` (the default) the in-bucket pass is written to the
-    session's checkpoint folder when this is called, so the returned
-    DataFrame reads it instead of recomputing the input.
+    a key for the result to be deterministic, and keys must not be null.
+
+    The per-bucket summary is a grouped aggregate over the input (combined
+    map-side), the carry table has one row per occupied (key, bucket), and
+    it is joined on the window's own partitioning, so only the small carry
+    table is shuffled for the join. Because the summary reads the input a
+    second time, ``stage`` (the default) first writes the input once to the
+    session's checkpoint folder; pass ``stage=False`` for inputs that are
+    cheaper to recompute than to write.
     """
     if how not in ("last", "max"):
         raise ValueError(f"unknown scan {how!r}")
@@ -61,36 +64,30 @@ def carry_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         return F.last(col, ignorenulls=True).over(w) if how == "last" else F.max(col).over(w)
 
     base = df.withColumn(_B, bucket).withColumn(_V, value)
-    in_bucket = Window.partitionBy(*keys, _B).orderBy(*ord_cols)
-    upto_row = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before_row = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    scanned = base.withColumn(_IN, running(_V, upto_row))
-    scanned = scanned.withColumn(_OUT, running(_V, before_row) if exclusive else F.col(_IN))
     if stage:
-        # Both the bucket summary and the final join read the in-bucket
-        # result; written once, the input and the window are computed once.
-        # (Left lazy, column pruning gives the two branches different plans
-        # and the whole input would be computed twice.)
-        scanned = materialize(scanned, job_dir(df.sparkSession, "carry_scan"))
-
-    # Value at the end of each bucket; the grouping matches the window's
-    # partitioning, so this aggregate needs no new shuffle.
-    ord_struct = F.struct(*[F.col(c) for c in order])
-    pick = F.min_by if descending else F.max_by
-    summary = scanned.groupBy(*keys, _B).agg(pick(F.col(_IN), ord_struct).alias(_LAST))
+        base = materialize(base, job_dir(df.sparkSession, "carry_scan"))
+    in_bucket = Window.partitionBy(*keys, _B).orderBy(*ord_cols)
+    frame = in_bucket.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
+    scanned = base.withColumn(_OUT, running(_V, frame))
+
+    # Value at the end of each bucket: the last non-null value (or the
+    # maximum) of the bucket, combined map-side.
+    present = base.where(F.col(_V).isNotNull())
+    if how == "max":
+        summary = present.groupBy(*keys, _B).agg(F.max(_V).alias(_LAST))
+    else:
+        pick = F.min_by if descending else F.max_by
+        summary = present.groupBy(*keys, _B).agg(
+            pick(F.col(_V), F.struct(*[F.col(c) for c in order])).alias(_LAST))
     across = Window.partitionBy(*keys).orderBy(bucket_ord).rowsBetween(
         Window.unboundedPreceding, -1)
-    carry = summary.select(*[F.col(k).alias(f"_scan_key_{i}") for i, k in enumerate(keys)],
-                           F.col(_B).alias("_scan_key_b"), running(_LAST, across).alias(_CARRY))
-
-    # Null-safe equality keeps null keys (they form a group like any other)
-    # and adds no inferred not-null filters, so both branches share one plan
-    # up to their common shuffle, which Spark then reuses.
-    cond = F.col(_B).eqNullSafe(F.col("_scan_key_b"))
-    for i, k in enumerate(keys):
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_scan_key_{i}"))
-    joined = scanned.join(carry, on=cond, how="inner").drop(
-        *[f"_scan_key_{i}" for i in range(len(keys))], "_scan_key_b")
+    # The carry is needed for every bucket holding rows, including buckets
+    # without values, so it is computed over all occupied buckets.
+    occupied = base.select(*keys, _B).distinct()
+    carry = (occupied.join(summary, [*keys, _B], "left")
+             .select(*keys, _B, running(_LAST, across).alias(_CARRY)))
+
+    joined = scanned.join(carry, on=[*keys, _B], how="left")
     combined = (F.coalesce(F.col(_OUT), F.col(_CARRY)) if how == "last"
                 else F.greatest(F.col(_OUT), F.col(_CARRY)))
-    return joined.withColumn(out, combined).drop(_B, _V, _IN, _OUT, _CARRY)
+    return joined.withColumn(out, combined).drop(_B, _V, _OUT, _CARRY)
