@@ -28,12 +28,12 @@ def _brute_scan(rows, how, exclusive, descending):
 
 @settings(max_examples=12, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 2), st.one_of(st.none(), st.integers(-50, 50))), min_size=1, max_size=40),
-       st.sampled_from(["last", "max"]), st.booleans(), st.booleans(), st.integers(1, 9))
-def test_carry_scan_matches_brute_force(spark, cells, how, exclusive, descending, width):
+       st.sampled_from(["last", "max"]), st.booleans(), st.booleans(), st.integers(1, 9), st.booleans())
+def test_carry_scan_matches_brute_force(spark, cells, how, exclusive, descending, width, stage):
     rows = [(k, i, v) for i, (k, v) in enumerate(cells)]
     df = spark.createDataFrame(rows, "k int, o int, v int")
     got = carry_scan(df, keys=["k"], order=["o"], value=F.col("v"), bucket=F.floor(F.col("o") / width),
-                     out="r", how=how, exclusive=exclusive, descending=descending)
+                     out="r", how=how, exclusive=exclusive, descending=descending, stage=stage)
     assert {r.o: r.r for r in got.collect()} == _brute_scan(rows, how, exclusive, descending)
 
 
