@@ -171,3 +171,22 @@ def test_identity_graph_increments_and_restart(spark, tmp_path):
     assert full == want
     assert sorted(p.name for p in (tmp_path / "graph" / "state").iterdir()) == [
         "day=2024-01-01", "day=2024-01-02", "day=2024-01-03"]
+
+
+def test_offset_resets_and_lag(spark):
+    import datetime
+    from tidewater.plans import topics
+    from tidewater.sources.records import COMMIT_SCHEMA
+    t = [datetime.datetime(2026, 3, 1, h, tzinfo=datetime.timezone.utc) for h in range(6)]
+    # Made-up commit log: a backward move, an identical repeated commit and a tie in time.
+    commits = spark.createDataFrame([
+        ("g", "x", 0, 10, t[0], None), ("g", "x", 0, 20, t[1], ""), ("g", "x", 0, 15, t[2], "h1"),
+        ("g", "x", 0, 15, t[2], "h1"), ("g", "x", 0, 30, t[3], None),
+        ("g", "x", 1, 7, t[4], None), ("g", "x", 1, 5, t[4], None),
+        ("h", "x", 0, 3, t[5], None)], COMMIT_SCHEMA)
+    got = [(r.partition, r.committed_offset, r.previous_offset) for r in topics.resets(commits).collect()]
+    assert got == [(0, 15, 20)]
+    recs = records(spark, "x", [(0, 40, 0, None, "a"), (0, 41, 0, None, "b"), (1, 3, 0, None, None)])
+    lag = {(r.group_id, r.partition): (r.committed_offset, r.end_offset, r.lag)
+           for r in topics.lag(recs, commits).collect()}
+    assert lag == {("g", 0): (30, 42, 12), ("g", 1): (7, 4, -3), ("h", 0): (3, 42, 39)}
