@@ -1,6 +1,5 @@
 """Jobs on small hand-built inputs with the awkward cases spelled out."""
 
-from pyspark.sql import functions as F
 
 from tests.frames import records
 from tidewater.plans import cdc, identity, messages, temperature

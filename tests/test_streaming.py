@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from tidewater.functions.messages import decode_message
-from tidewater.plans import cdc, identity, messages, temperature, words
+from tidewater.plans import cdc, identity, temperature, words
 from tidewater.streaming import cdc as cdc_stream
 from tidewater.streaming import identity as identity_stream
 from tidewater.streaming import messages as messages_stream

@@ -14,11 +14,6 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
 
-def epoch_ms(ts: Column) -> Column:
-    """Epoch milliseconds (floor) of a timestamp."""
-    return F.unix_millis(ts)
-
-
 def utc_day(ts: Column) -> Column:
     """UTC calendar date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("int"))

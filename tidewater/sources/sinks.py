@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -49,11 +48,6 @@ def write_kafka(records: DataFrame, bootstrap_servers: str, topic: str,
     writer.save()
 
 
-def utf8(col: str) -> F.Column:
-    """Text of a BINARY column decoded as UTF-8."""
-    return F.decode(F.col(col), "UTF-8")
-
-
 def write_stream_kafka(records: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str,
                        output_mode: str = "append", options: dict[str, str] | None = None):
     """Start a streaming query publishing ``key``/``value`` records to Kafka.
