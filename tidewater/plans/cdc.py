@@ -257,8 +257,8 @@ def cdc_change_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 CDC_CHANGE_COUNTS_SQL = _DECODED_SQL + """
-SELECT database, table_name, "type", make_timestamp((es - es % 3600000) * 1000) AS hour_start,
-       count(*) AS events, sum(coalesce(len(data), 0)) AS data_rows
+SELECT database, table_name, "type", to_timestamp(CAST((es - es % 3600000) // 1000 AS DOUBLE)) AS hour_start,
+       count(*) AS events, CAST(sum(coalesce(len(data), 0)) AS BIGINT) AS data_rows
 FROM ev GROUP BY ALL
 """
 

@@ -230,7 +230,7 @@ HOURLY_TOPIC_VOLUME_SQL = _ALL_RECORDS_SQL + """
 SELECT topic, "timestamp" - to_microseconds(epoch_us("timestamp") % 3600000000) AS hour_start,
        count(*) AS records, count(*) FILTER (WHERE key IS NULL) AS null_keys,
        count(*) FILTER (WHERE value IS NULL) AS null_values,
-       coalesce(sum(octet_length(encode(value))), 0) AS value_bytes
+       CAST(coalesce(sum(octet_length(encode(value))), 0) AS BIGINT) AS value_bytes
 FROM (SELECT DISTINCT * FROM recs) GROUP BY 1, 2
 """
 
@@ -273,5 +273,5 @@ CONSUMER_GROUP_LAG_SQL = CONSUMER_LAG_SQL.replace(
     "       e.end_offset - c.committed_offset AS lag\nFROM c LEFT JOIN e USING (topic, \"partition\")",
     ", l AS (SELECT c.group_id, c.topic, c.commit_time, e.end_offset - c.committed_offset AS lag\n"
     "        FROM c LEFT JOIN e USING (topic, \"partition\"))\n"
-    "SELECT group_id, topic, count(*) AS partitions, sum(lag) AS total_lag, max(lag) AS max_lag,\n"
+    "SELECT group_id, topic, count(*) AS partitions, CAST(sum(lag) AS BIGINT) AS total_lag, max(lag) AS max_lag,\n"
     "       max(commit_time) AS last_commit_time\nFROM l GROUP BY group_id, topic")
