@@ -189,3 +189,22 @@ def test_offset_resets_and_lag(spark):
     lag = {(r.group_id, r.partition): (r.committed_offset, r.end_offset, r.lag)
            for r in topics.lag(recs, commits).collect()}
     assert lag == {("g", 0): (30, 42, 12), ("g", 1): (7, 4, -3), ("h", 0): (3, 42, 39)}
+
+
+def test_topic_scan_parameters(spark, data_dir):
+    import os
+    from tests.oracle import assert_same, duck
+    from tidewater.plans import topics
+    source = os.path.join(data_dir, "sf0.01")
+    subset = topics.topic_scan(spark, source, ["db-binlog", "app-messages", "no-such-topic"])
+    want = duck(source, "SELECT DISTINCT * FROM (SELECT * FROM change_records UNION ALL SELECT * FROM message_records)")
+    assert_same(subset, want)
+    assert topics.topic_scan(spark, source, ["no-such-topic"]).count() == 0
+
+    latest = topics.topic_scan_from(spark, source, group="message-listener", topic="app-messages", reset="latest")
+    want = duck(source, """
+        WITH c AS (SELECT "partition", arg_max(committed_offset, (commit_time, committed_offset)) AS start
+                   FROM consumer_commits WHERE group_id = 'message-listener' AND topic = 'app-messages'
+                   GROUP BY "partition")
+        SELECT DISTINCT r.* FROM message_records r JOIN c USING ("partition") WHERE r."offset" >= c.start""")
+    assert_same(latest, want)
