@@ -33,11 +33,13 @@ def utc_hour(ts: Column) -> Column:
 def window_start_ms(ts: Column, size_ms: int) -> Column:
     """Start, in epoch ms, of the tumbling epoch-aligned window of ``size_ms`` holding ``ts``.
 
-    Computed from microseconds so that a time just before a boundary never
-    rounds up into the next window.
+    Computed in integer microseconds (subtract the remainder, then divide a
+    multiple of 1000 exactly), so a time just before a boundary never rounds
+    up into the next window.
     """
     us = F.unix_micros(ts)
-    return F.floor(us / F.lit(size_ms * MICROS_PER_MS)).cast("long") * F.lit(size_ms)
+    start_us = us - F.pmod(us, F.lit(size_ms * MICROS_PER_MS))
+    return (start_us / F.lit(MICROS_PER_MS)).cast("long")
 
 
 def hour_from_epoch_ms(ms: Column) -> Column:
