@@ -81,10 +81,11 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return it read back.
 
     Cuts the lineage with one computation of ``df``. (``Dataset.checkpoint``
-    computes an uncached plan twice: once to count, once to save.)
+    computes an uncached plan twice: once to count, once to save.) The schema is
+    given when reading, since an empty result may leave no file that holds it.
     """
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
