@@ -79,7 +79,7 @@ def write_token_files(documents: DataFrame, path: str, content: str, end_id: int
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, segment = word_encoder(shared.value), 0
         for batch in batches:
-            for part in slices(batch, "text", 1 << 19):
+            for part in slices(batch, "text", 2 << 20):
                 words = split_words(part.column("text"), lower=False)
                 ids, count = encoder.encode(words)
                 upto = np.concatenate([[0], np.cumsum(count)])[words.first]

@@ -23,7 +23,7 @@ from tidewater.session import job_dir, materialize
 TOKEN_LIMIT = 2048
 #: Words that are sent to all tasks with their counts, at most; the others are joined.
 FREQUENT_WORDS = 1_000_000
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 2_500_000
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -38,13 +38,22 @@ def _strings(words: Words, which: np.ndarray) -> list[str]:
 
 
 class WordEncoder:
-    """Ids of words; remembers up to a million distinct words."""
+    """Ids of words; remembers up to _CACHED_WORDS distinct words (about 50 bytes each)."""
 
     def __init__(self, content: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(content)
+        # Lower-cased, a word of ASCII letters is ready for the model as it stands.
+        self.model = Tokenizer(self.tokenizer.model)
         self._forget()
 
+    def _ids(self, words: list[str]) -> list[list[int]]:
+        plain = [w.isascii() and w.isalpha() for w in words]
+        found = [iter(t.encode_batch_fast(part, add_special_tokens=False)) for t, part in (
+            (self.tokenizer, [w for w, p in zip(words, plain) if not p]),
+            (self.model, [w.lower() for w, p in zip(words, plain) if p]))]
+        return [next(found[p]).ids for p in plain]
+
     def _forget(self) -> None:
         self.known = np.zeros(0, np.uint64)
         self.place = np.zeros(0, np.int64)
@@ -52,7 +61,7 @@ class WordEncoder:
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, words: Words, hashes: np.ndarray, which: np.ndarray) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(_strings(words, which), add_special_tokens=False)]
+        found = self._ids(_strings(words, which))
         count = np.fromiter(map(len, found), np.int64, len(found))
         place = len(self.ids) + np.cumsum(count) - count
         self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, count.sum())])
