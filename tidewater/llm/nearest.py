@@ -118,7 +118,7 @@ def _matrix(table: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
     table = table.combine_chunks()
     values = [c.flatten().to_numpy(zero_copy_only=False) for c in table.column("v").chunks]
     rows = np.concatenate(values) if values else np.zeros(0)
-    return table.column("vec_id").to_numpy().astype(np.int64), rows.astype(np.float64).reshape(-1, size)
+    return table.column("vec_id").to_numpy().astype(np.int64), rows.astype(np.float64).reshape(table.num_rows, size)
 
 
 def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
