@@ -1,8 +1,9 @@
 """Jobs on small hand-built inputs with the awkward cases spelled out."""
 
+import pytest
 
 from tests.frames import records
-from tidewater.plans import cdc, identity, messages, temperature
+from tidewater.plans import cdc, identity, identity_graph, messages, temperature
 
 
 def test_alert_threshold_is_strict_and_after_the_maximum(spark):
@@ -105,7 +106,7 @@ def test_cdc_rows_fields_and_mirror(spark):
     assert len(rows) == 4
     fields = [(r.column_name, r.old_value, r.new_value) for r in cdc.field_changes(recs).collect()]
     assert fields == [("n", "1", "5")]
-    mirror = [(r.pk, r.row, r.last_es) for r in cdc.merge_mirror(None, cdc.mirror_changes(recs)).collect()]
+    mirror = [(r.pk, r.row, r.last_es) for r in cdc.current_rows(cdc.merge_mirror(None, cdc.mirror_changes(recs))).collect()]
     assert mirror == [("1", {"id": "1", "n": "5"}, 2)]
     routes = {r.offset: r.route for r in cdc.routed(cdc.decode(recs)).collect()}
     assert routes == {1: "insert", 2: "update", 3: "other", 5: "other"}
@@ -121,6 +122,23 @@ def test_mirror_merge_is_idempotent(spark):
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
 
 
+def test_deleted_row_stays_deleted_when_its_insert_is_repeated(spark):
+    insert, delete = (f'{{"database":"d","table":"t","es":{es},"type":"{kind}","pkNames":["id"],"data":[{{"id":"1"}}]}}'
+                      for es, kind in ((1, "INSERT"), (2, "DELETE")))
+    first, second = (cdc.mirror_changes(records(spark, "db-binlog", [(0, o, 0, None, v)])) for o, v in ((1, insert), (2, delete)))
+    mirror = cdc.merge_mirror(cdc.merge_mirror(cdc.merge_mirror(None, first), second), first)
+    assert cdc.current_rows(mirror).count() == 0
+
+
+@pytest.mark.parametrize("job", [cdc.cdc_routing, cdc.cdc_mirror_at_time, messages.message_hold_back,
+                                 identity.rekey_through_topic, identity_graph.identity_graph_incremental,
+                                 identity_graph.identity_graph_components])
+def test_jobs_on_empty_topics(spark, data_dir, tmp_path, job):
+    for name in ("change_records", "message_records", "registration_records", "activity_records"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert job(spark, str(tmp_path)).count() == 0
+
+
 def test_hold_back_statuses(spark):
     values = ['{"id":"0","msg":"hi"}', '{"id":"3"}', '{}', '{x', None]
     recs = records(spark, "app-messages", [(0, i, i, None, v) for i, v in enumerate(values)])
@@ -128,13 +146,13 @@ def test_hold_back_statuses(spark):
     assert got == {0: "accepted", 1: "held", 2: "invalid", 3: "invalid", 4: "invalid"}
 
 
-def test_strict_decode_fails_and_writes_nothing(spark, tmp_path):
-    recs = records(spark, "app-messages", [(0, 0, 0, None, '{"id":"1"}'), (0, 1, 1, None, '{"id":')])
-    assert messages.write_strict(recs, str(tmp_path / "out")) is False
-    assert not (tmp_path / "out" / "_SUCCESS").exists()
-    good = records(spark, "app-messages", [(0, 0, 0, None, '{"id":"1","send_time":"t"}'), (0, 1, 1, None, None)])
-    assert messages.write_strict(good, str(tmp_path / "ok")) is True
-    assert [(r.id, r.send_time) for r in spark.read.parquet(str(tmp_path / "ok")).collect()] == [("1", "t")]
+def test_strict_decode_acknowledges_what_decodes(spark):
+    # Made-up payloads, some deliberately malformed.
+    values = ['{"id":"1","send_time":"t"}', '{"id":', '{}', '{"id":"1"} x', '{"id":"1"}{"id":"2"}', '{"id":"1"}}', None]
+    recs = records(spark, "app-messages", [(0, i, i, None, v) for i, v in enumerate(values)])
+    rows = {r.offset: (r.id, r.send_time, r.acknowledged) for r in messages.decode_strict(recs).collect()}
+    refused = (None, None, False)
+    assert rows == {0: ("1", "t", True), 1: refused, 2: (None, None, True), 3: refused, 4: refused, 5: refused}
 
 
 def test_changelog_sub_buckets_match_plain_window(spark):
@@ -168,8 +186,13 @@ def test_identity_graph_increments_and_restart(spark, tmp_path):
     full = {(x.node_type, x.node_value): x.component
             for x in identity_graph.run_incremental(spark, r, a, work).collect()}
     assert full == want
-    assert sorted(p.name for p in (tmp_path / "graph" / "state").iterdir()) == [
-        "day=2024-01-01", "day=2024-01-02", "day=2024-01-03"]
+    assert sorted(p.name[9:] for p in (tmp_path / "graph" / "state").iterdir()) == [
+        "2024-01-01", "2024-01-02", "2024-01-03"]
+    # Nothing new, then a record that arrives late for the first day.
+    assert identity_graph.run_incremental(spark, r, a, work).count() == len(want)
+    late = records(spark, "id-registrations", [*regs, (0, 5, 1, None, '{"Phone":"p1","DeviceId":"d9"}')])
+    want = {tuple(x) for x in identity_graph.components(late, a).collect()}
+    assert {tuple(x) for x in identity_graph.run_incremental(spark, late, a, work).collect()} == want
 
 
 def test_offset_resets_and_lag(spark):

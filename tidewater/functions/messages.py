@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from tidewater.functions.json import parse_object, string_fields
 
 
-def decode_message(df: DataFrame, value: Column, time_member: str = "send_time",
-                   fail_fast: bool = False) -> DataFrame:
+def decode_message(df: DataFrame, value: Column, time_member: str = "send_time") -> DataFrame:
     """Add ``id, msg, send_time, is_corrupt``, taking the time from member ``time_member``."""
     return parse_object(df, value, string_fields("id", "msg", time_member),
-                        names=["id", "msg", "send_time"], fail_fast=fail_fast)
+                        names=["id", "msg", "send_time"])
 
 
 def encode_message(id_: Column, msg: Column, send_time: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from inspect import isfunction, signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,38 +18,12 @@ from tidewater.streaming import words as words_stream
 Job = Callable[[SparkSession, str], DataFrame]
 
 
+_MODULES = [temperature, words, identity, identity_graph, cdc, messages, topics, temperature_stream,
+            words_stream, identity_stream, cdc_stream, messages_stream, topics_stream]
+
+
 def catalogue() -> dict[str, Job]:
-    """Every job, keyed by the name of the function that runs it."""
-    modules = [temperature, words, identity, identity_graph, cdc, messages, topics,
-               temperature_stream, words_stream, identity_stream, cdc_stream, messages_stream,
-               topics_stream]
-    names = {
-        temperature: ["temperature_alerts", "sensor_alerts", "temperature_alerts_publish",
-                      "temperature_max_changelog", "parsed_readings", "invalid_reading_quarantine",
-                      "sensor_reading_stats", "sensor_reading_anomalies",
-                      "sensor_reading_quantiles_approx", "sensor_window_max", "table_latest",
-                      "late_readings", "sensor_reading_gaps"],
-        words: ["word_count", "tokenize_lines", "word_top_k", "word_count_hourly",
-                "word_count_changelog", "distinct_words_approx", "heavy_hitter_words_approx",
-                "word_count_publish"],
-        identity: ["identity_decode", "identity_table_current", "identity_enrichment",
-                   "identity_snapshot_enrichment", "identity_enrichment_publish",
-                   "unregistered_activity", "identity_coverage_daily", "registration_history",
-                   "rekey_through_topic", "device_sharing", "distinct_devices_approx"],
-        identity_graph: ["identity_graph_components", "identity_graph_incremental"],
-        cdc: ["cdc_decode", "cdc_routing", "cdc_ddl_log", "cdc_row_changes", "cdc_field_changes",
-              "cdc_apply_snapshot", "cdc_table_schemas", "cdc_change_counts",
-              "cdc_latency_quantiles_approx"],
-        messages: ["message_decode", "message_decode_lenient", "message_hold_back", "message_dedup",
-                   "message_render", "message_roundtrip"],
-        topics: ["topic_scan", "topic_scan_from", "consumer_lag", "offset_resets",
-                 "partition_offset_summary", "duplicate_deliveries", "hourly_topic_volume",
-                 "record_audit", "consumer_group_lag"],
-        temperature_stream: ["temperature_alerts_stream"],
-        words_stream: ["word_count_stream"],
-        identity_stream: ["identity_table_stream", "identity_enrichment_stream"],
-        cdc_stream: ["cdc_routing_stream", "cdc_apply_stream"],
-        messages_stream: ["message_ingest_resumable"],
-        topics_stream: ["topic_archive"],
-    }
-    return {n: getattr(m, n) for m in modules for n in names[m]}
+    """Every job by name: the public functions of the job modules that need a session and a source folder."""
+    return {name: f for module in _MODULES for name, f in vars(module).items()
+            if isfunction(f) and f.__module__ == module.__name__ and not name.startswith("_")
+            and [p.name for p in signature(f).parameters.values() if p.default is p.empty] == ["spark", "source_dir"]}

@@ -21,6 +21,8 @@ grows geometrically with the number of rounds (persisting does not cut it).
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,7 +72,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return stats["down"] == stats["leaves"] and stats["chained"] == 0
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst`` (taken
@@ -81,13 +83,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     work = job_dir(spark, "connected_components")
     # The input is written once: every round reads its edges several times.
     current = materialize(_both_ways(edges.select("src", "dst")), f"{work}/round-0")
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         current = materialize(_small_star(_large_star(current)), f"{work}/round-{i}")
         remove_own_folder(spark, f"{work}/round-{i - 1}")
         if _is_star_forest(current):
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     label = current.groupBy("src").agg(F.min("dst").alias("m"))
     return (nodes.select("node").distinct()
             .join(label, nodes["node"] == label["src"], "left")

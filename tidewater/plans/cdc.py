@@ -22,7 +22,7 @@ from tidewater.functions.cdc import (CHANGE_TYPES, COLUMN_NAMES, decode_envelope
 from tidewater.operators.latest import latest_by_key
 from tidewater.session import job_dir
 from tidewater.sources.records import distinct_records, read_dump
-from tidewater.sources.sinks import read_table, write_table
+from tidewater.sources.sinks import write_table
 
 CHANGES = "change_records"
 ENVELOPE_COLUMNS = list(COLUMN_NAMES.values())
@@ -71,17 +71,19 @@ def unroutable(records: DataFrame) -> DataFrame:
             .select("topic", "partition", "offset", "timestamp", "key", "value"))
 
 
-def write_routes(records: DataFrame, path: str) -> None:
-    """Write routed events under ``path/routes/route=<route>`` and unroutable records under ``path/unrouted``."""
-    write_table(routed(decode(records)), f"{path}/routes", partition_by=["route"])
+def write_routes(records: DataFrame, path: str) -> DataFrame:
+    """Write routed events under ``path/routes/route=<route>`` and unroutable records under ``path/unrouted``.
+
+    Returns the stored routes.
+    """
+    routes = write_table(routed(decode(records)), f"{path}/routes", partition_by=["route"])
     write_table(unroutable(records), f"{path}/unrouted")
+    return routes.select(*ROUTE_COLUMNS)
 
 
 def cdc_routing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Route change events into one folder per route and read the routes back."""
-    path = job_dir(spark, "cdc_routing")
-    write_routes(read_dump(spark, source_dir, CHANGES), path)
-    return read_table(spark, f"{path}/routes").select(*ROUTE_COLUMNS)
+    return write_routes(read_dump(spark, source_dir, CHANGES), job_dir(spark, "cdc_routing"))
 
 
 _DECODED_SQL = """
@@ -202,25 +204,43 @@ def merge_mirror(mirror: DataFrame | None, changes: DataFrame) -> DataFrame:
 
     Stored rows keep their order columns, so merging is a grouped ``max_by``
     over stored rows and new changes together: the last change per key by
-    (es, partition, offset, row_index) wins and a delete removes the key.
-    Re-applying a change that is already in the mirror changes nothing.
+    (es, partition, offset, row_index) wins. A deleted key stays as a row marked
+    ``deleted``, so that an older change delivered again can't bring it back;
+    ``current_rows`` hides it. Re-applying a change changes nothing.
     """
     incoming = changes.select(*MIRROR_KEY, "row", "deleted", *MIRROR_ORDER)
     if mirror is not None:
-        incoming = mirror.select(*MIRROR_KEY, "row", F.lit(False).alias("deleted"),
+        incoming = mirror.select(*MIRROR_KEY, "row", "deleted",
                                  F.col("last_es").alias("es"), "partition", "offset",
                                  "row_index").unionByName(incoming)
     latest = latest_by_key(incoming, keys=MIRROR_KEY, order=MIRROR_ORDER,
-                           payload=["row", *MIRROR_ORDER], deleted="deleted", required=["pk"])
+                           payload=["row", "deleted", *MIRROR_ORDER], required=["pk"])
     return latest.select(*MIRROR_KEY, "row", F.col("es").alias("last_es"),
-                         "partition", "offset", "row_index")
+                         "partition", "offset", "row_index", "deleted")
+
+
+def current_rows(mirror: DataFrame) -> DataFrame:
+    """The rows that a mirrored table holds."""
+    return mirror.where(~F.col("deleted")).select(*MIRROR_KEY, "row", "last_es")
+
+
+#: 2026-03-15 00:00 UTC in epoch milliseconds.
+DEFAULT_AS_OF = 1773532800000
+
+
+def cdc_mirror_at_time(spark: SparkSession, source_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Every table's rows as they stood at a commit time, for audits.
+
+    Events count by their commit time, whenever they were emitted or received.
+    """
+    changes = mirror_changes(read_dump(spark, source_dir, CHANGES))
+    return current_rows(merge_mirror(None, changes.where(F.col("es") <= as_of)))
 
 
 def cdc_apply_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge every change into a stored mirror table and return the stored mirror."""
     path = job_dir(spark, "cdc_apply_snapshot") + "/mirror"
-    write_table(merge_mirror(None, mirror_changes(read_dump(spark, source_dir, CHANGES))), path)
-    return read_table(spark, path).select(*MIRROR_KEY, "row", "last_es")
+    return current_rows(write_table(merge_mirror(None, mirror_changes(read_dump(spark, source_dir, CHANGES))), path))
 
 
 # ---------------------------------------------------------------- schemas, volumes, latency

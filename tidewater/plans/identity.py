@@ -21,7 +21,7 @@ from tidewater.functions.identity import decode_identity, encode_identity
 from tidewater.operators.asof import SIDE, asof_join
 from tidewater.operators.latest import latest_by_key
 from tidewater.operators.scan import carry_scan
-from tidewater.session import job_dir
+from tidewater.session import job_dir, materialize
 from tidewater.sources.records import distinct_records, read_dump
 from tidewater.sources.sinks import read_table, write_table
 
@@ -227,13 +227,13 @@ FROM enriched GROUP BY 1
 def snapshot_enrich(registrations: DataFrame, activity: DataFrame) -> DataFrame:
     """Each activity with a phone completed from the final identity table.
 
-    An equi-join on phone. The table has one row per phone; adaptive
-    execution broadcasts it when its measured size allows, else the shuffle
-    join splits the hot phones' activity across tasks.
+    An equi-join on phone. The table has one row per phone and is written first:
+    adaptive execution broadcasts it if its size allows, and else can split the hot
+    phones' activity, which it can't while an aggregate sits on the join's shuffle.
     """
-    table = current_table(registrations).select(
+    table = materialize(current_table(registrations).select(
         "phone", F.col("device_id").alias("_t_device"), F.col("id_card").alias("_t_card"),
-        F.lit(True).alias("_t_present"))
+        F.lit(True).alias("_t_present")), job_dir(registrations.sparkSession, "identity_snapshot"))
     joined = activity_with_phone(activity).join(table, "phone", "left")
     return joined.select(
         "partition", "offset", "phone",
@@ -322,8 +322,8 @@ def rekey(registrations: DataFrame) -> DataFrame:
                     F.col("offset").alias("source_offset")))
 
 
-def write_keyed(rekeyed: DataFrame, path: str, partitions: int = REKEY_PARTITIONS) -> None:
-    """Persist records partitioned by key, like a keyed topic.
+def write_keyed(rekeyed: DataFrame, path: str, partitions: int = REKEY_PARTITIONS) -> DataFrame:
+    """Persist records partitioned by key, like a keyed topic, and return them as stored.
 
     Each record goes to key partition ``pmod(xxhash64(key), partitions)``,
     a sub-folder of ``path``, so a reader of one key reads one folder. The
@@ -334,15 +334,14 @@ def write_keyed(rekeyed: DataFrame, path: str, partitions: int = REKEY_PARTITION
     """
     keyed = rekeyed.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
     clustered = keyed.sortWithinPartitions("partition", "key")
-    write_table(clustered, path, partition_by=["partition"])
+    return write_table(clustered, path, partition_by=["partition"])
 
 
 def rekey_through_topic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Re-key registrations by phone into an intermediate topic folder and read it back."""
     path = job_dir(spark, "rekey_through_topic") + "/topic"
-    write_keyed(rekey(read_dump(spark, source_dir, REGISTRATIONS)), path)
-    return read_table(spark, path).select("key", *FIELDS, "timestamp",
-                                          "source_partition", "source_offset")
+    stored = write_keyed(rekey(read_dump(spark, source_dir, REGISTRATIONS)), path)
+    return stored.select("key", *FIELDS, "timestamp", "source_partition", "source_offset")
 
 
 REKEY_THROUGH_TOPIC_SQL = _EVENTS_SQL + """

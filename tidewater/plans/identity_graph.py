@@ -23,18 +23,19 @@ from tidewater.session import job_dir
 from tidewater.sources.records import distinct_records, read_dump
 from tidewater.sources.sinks import write_table
 
+POSITION = ["topic", "partition", "offset"]
 NODE_TYPES = {"phone": "phone", "device_id": "device", "id_card": "idcard"}
 
 
 def record_nodes(registrations: DataFrame, activity: DataFrame) -> DataFrame:
-    """Per distinct non-corrupt record: ``day`` and ``nodes``, its node names (possibly empty)."""
+    """Per distinct non-corrupt record: its position, ``day`` and ``nodes``, its node names (possibly empty)."""
     def prepared(records: DataFrame) -> DataFrame:
         return distinct_records(decode(records.select(
             "topic", "partition", "offset", "timestamp", "key", "value")))
     dec = prepared(registrations).unionByName(prepared(activity)).where(~F.col("is_corrupt"))
     names = [F.when(F.col(c).isNotNull() & (F.col(c) != ""), F.concat(F.lit(f"{t}:"), F.col(c)))
              for c, t in NODE_TYPES.items()]
-    return dec.select(utc_day(F.col("timestamp")).alias("day"),
+    return dec.select(*POSITION, utc_day(F.col("timestamp")).alias("day"),
                       F.filter(F.array(*names), lambda x: x.isNotNull()).alias("nodes"))
 
 
@@ -66,20 +67,18 @@ def identity_graph_components(spark: SparkSession, source_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- daily increments
 
-def _list_days(spark: SparkSession, path: str) -> list[str]:
-    """Days with a committed snapshot under ``path`` (folders ``day=YYYY-MM-DD`` holding ``_SUCCESS``)."""
+_STATE = "node STRING, component STRING"
+_PROGRESS = "topic STRING, partition INT, next LONG"
+
+
+def _committed(spark: SparkSession, path: str) -> list[str]:
+    """Folders under ``path`` that were written in full, in order of name."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    days = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("day=") and \
-                fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            days.append(name[4:])
-    return sorted(days)
+    found = fs.listStatus(p) if fs.exists(p) else []
+    return sorted(f"{path}/{st.getPath().getName()}" for st in found
+                  if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
 
 
 def merge_day(state: DataFrame | None, day_nodes: DataFrame) -> DataFrame:
@@ -122,32 +121,37 @@ def merge_day(state: DataFrame | None, day_nodes: DataFrame) -> DataFrame:
 
 def run_incremental(spark: SparkSession, registrations: DataFrame, activity: DataFrame,
                     work_dir: str) -> DataFrame:
-    """Process the records one UTC day at a time, storing the component table after each day.
+    """Merge new records one UTC day at a time, storing the component table after each day.
 
-    Each day's snapshot goes to ``work_dir/state/day=<day>`` and is committed
-    atomically. A run resumes after the last committed snapshot: only days
-    after it are staged (partitioned by day, so each increment reads only
-    its own partition) and merged; earlier days are never re-read. Records
-    that arrive later for an already committed day are not merged.
+    ``work_dir/progress`` holds the position after the last merged record of each
+    partition. Offsets rise with arrival, so records from there on are the new ones,
+    whatever their day: a late record is merged by the next run, and earlier records
+    aren't read again. Progress is stored after the last day; a run that stopped before
+    is repeated from the stored table, where merging a record twice changes nothing.
     """
-    done = _list_days(spark, f"{work_dir}/state")
-    pending = record_nodes(registrations, activity).withColumn("day", F.col("day").cast("string"))
-    if done:
-        pending = pending.where(F.col("day") > F.lit(done[-1]))
-    staged = f"{work_dir}/staged-{uuid.uuid4().hex}"
-    write_table(pending, staged, partition_by=["day"])
+    progress, states = _committed(spark, f"{work_dir}/progress"), _committed(spark, f"{work_dir}/state")
+
+    def new(records: DataFrame) -> DataFrame:
+        if not progress:
+            return records
+        done = spark.read.schema(_PROGRESS).parquet(progress[-1])
+        return (records.join(done, ["topic", "partition"], "left")
+                .where(F.col("offset") >= F.coalesce("next", F.lit(0))).drop("next"))
+
+    staged = write_table(record_nodes(new(registrations), new(activity)).withColumn("day", F.col("day").cast("string")),
+                         f"{work_dir}/staged-{uuid.uuid4().hex}", partition_by=["day"])
     # One row per day: a bounded list however large the input.
-    days = [r["day"] for r in spark.read.parquet(staged)
-            .select(F.col("day").cast("string").alias("day")).distinct().orderBy("day").collect()]
-    state = spark.read.parquet(f"{work_dir}/state/day={done[-1]}") if done else None
-    for day in days:
-        day_nodes = spark.read.parquet(staged).where(F.col("day").cast("string") == day)
-        state_path = f"{work_dir}/state/day={day}"
-        write_table(merge_day(state, day_nodes), state_path)
-        state = spark.read.parquet(state_path)
-    if state is None:
-        return spark.createDataFrame([], "node_type STRING, node_value STRING, component STRING")
-    return split_node(state)
+    days = [r["day"] for r in staged.select("day").distinct().orderBy("day").collect()]
+    state = spark.read.schema(_STATE).parquet(states[-1]) if states else None
+    for step, day in enumerate(days, len(states)):
+        state = write_table(merge_day(state, staged.where(F.col("day") == day)), f"{work_dir}/state/{step:08d}-{day}")
+    if days:
+        reached = staged.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next"))
+        if progress:
+            reached = (reached.unionByName(spark.read.schema(_PROGRESS).parquet(progress[-1]))
+                       .groupBy("topic", "partition").agg(F.max("next").alias("next")))
+        write_table(reached, f"{work_dir}/progress/{len(progress):08d}")
+    return split_node(spark.createDataFrame([], _STATE) if state is None else state)
 
 
 def identity_graph_incremental(spark: SparkSession, source_dir: str) -> DataFrame:

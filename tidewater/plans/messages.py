@@ -1,19 +1,15 @@
 """Application messages (``app-messages``): decoding, classification, publishing.
 
 Messages are JSON objects ``{"id", "msg", "send_time"}`` keyed by id. The
-strict listener decodes snake_case names and treats a malformed payload as
-a fatal error; the lenient consumer reads ``sendTime``, keeps malformed
+strict listener decodes snake_case names and leaves a malformed payload
+unacknowledged; the lenient consumer reads ``sendTime``, keeps malformed
 payloads flagged as corrupt, and holds id ``3`` back for retry.
 """
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from py4j.protocol import Py4JJavaError
 
 from tidewater.functions.calendar import format_12h_utc
 from tidewater.functions.messages import decode_message, encode_message, render_message
@@ -21,50 +17,37 @@ from tidewater.session import job_dir
 from tidewater.sources.records import distinct_records, read_dump
 from tidewater.sources.sinks import read_table, write_table
 
-log = logging.getLogger(__name__)
-
 MESSAGES = "message_records"
 MESSAGE_COLUMNS = ["partition", "offset", "id", "msg", "send_time"]
 HELD_ID = "3"
 
 
-def _decoded(records: DataFrame, time_member: str, fail_fast: bool = False) -> DataFrame:
+def _decoded(records: DataFrame, time_member: str) -> DataFrame:
     """Distinct records decoded: partition, offset, timestamp, id, msg, send_time, is_corrupt.
 
     Decoding comes first and the raw value is dropped, so the de-duplication
     shuffle carries the decoded fields, not the raw payload.
     """
     base = records.select("topic", "partition", "offset", "timestamp", "value")
-    dec = decode_message(base, F.col("value"), time_member, fail_fast=fail_fast).drop("value")
+    dec = decode_message(base, F.col("value"), time_member).drop("value")
     return distinct_records(dec)
 
 
 # ---------------------------------------------------------------- strict decoding
 
 def decode_strict(records: DataFrame) -> DataFrame:
-    """Distinct non-null messages decoded with snake_case names; any malformed payload fails the job."""
-    return _decoded(records.where(F.col("value").isNotNull()), "send_time",
-                    fail_fast=True).select(*MESSAGE_COLUMNS)
+    """Distinct non-null messages decoded with snake_case names.
 
-
-def write_strict(records: DataFrame, path: str) -> bool:
-    """Decode strictly into a table at ``path``; returns False (writing nothing) on a malformed payload."""
-    try:
-        write_table(decode_strict(records), path)
-        return True
-    except (Py4JJavaError, PySparkException) as err:
-        log.error("strict message decode failed, nothing written: %s", str(err).splitlines()[0])
-        return False
+    ``acknowledged`` is false for a malformed payload: an error of that record alone,
+    reported with its position, whose fields are null.
+    """
+    return (_decoded(records.where(F.col("value").isNotNull()), "send_time")
+            .select(*MESSAGE_COLUMNS, (~F.col("is_corrupt")).alias("acknowledged")))
 
 
 def message_decode(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Strict decode into a table. On a malformed payload the job fails, nothing is
-    stored, and the (empty) result has the table's columns."""
-    path = job_dir(spark, "message_decode") + "/messages"
-    if write_strict(read_dump(spark, source_dir, MESSAGES), path):
-        return read_table(spark, path)
-    return spark.createDataFrame(
-        [], "partition INT, offset BIGINT, id STRING, msg STRING, send_time STRING")
+    """Decode the message topic, acknowledging each message whose payload decodes."""
+    return decode_strict(read_dump(spark, source_dir, MESSAGES))
 
 
 # ---------------------------------------------------------------- lenient decoding
@@ -109,8 +92,8 @@ def hold_back(records: DataFrame, held_id: str = HELD_ID) -> DataFrame:
 def message_hold_back(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write messages into one folder per status (held ones kept durably for retry) and read them back."""
     path = job_dir(spark, "message_hold_back") + "/messages"
-    write_table(hold_back(read_dump(spark, source_dir, MESSAGES)), path, partition_by=["status"])
-    return read_table(spark, path).select(*MESSAGE_COLUMNS, "status")
+    stored = write_table(hold_back(read_dump(spark, source_dir, MESSAGES)), path, partition_by=["status"])
+    return stored.select(*MESSAGE_COLUMNS, "status")
 
 
 MESSAGE_HOLD_BACK_SQL = _LENIENT_SQL + """

@@ -26,7 +26,7 @@ from tidewater.functions.calendar import MICROS_PER_HOUR, floor_to, utc_day, win
 from tidewater.functions.readings import reading_value, rejection_reason
 from tidewater.operators.latest import latest_by_key
 from tidewater.operators.scan import carry_scan
-from tidewater.session import job_dir
+from tidewater.session import job_dir, materialize
 from tidewater.sources.records import distinct_records, read_dump
 from tidewater.sources.sinks import read_table, write_table
 from tidewater.functions.binary import upper_hex, windowed_key_bytes
@@ -287,15 +287,14 @@ def reading_anomalies(records: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Valid readings more than ``sigmas`` population standard deviations from their sensor's mean.
 
     Mean and deviation come from a grouped aggregate joined back on the
-    sensor. The per-sensor side is one row per sensor, so adaptive execution
-    broadcasts it once it is materialized and measured; if it is too large,
-    the sort-merge join's skew handling splits the hot sensor's rows.
+    sensor. The per-sensor table is written first, so that adaptive execution can
+    broadcast it if it is small and else split the hot sensor's rows.
     """
     valid = _valid_keyed_readings(records).select(
         "partition", "offset", F.col("key").alias("sensor"), "reading")
-    stats = (valid.groupBy("sensor")
-             .agg(F.avg("reading").alias("mean"), F.stddev_pop("reading").alias("stddev"))
-             .where(F.col("stddev") > 0))
+    stats = materialize(valid.groupBy("sensor")
+                        .agg(F.avg("reading").alias("mean"), F.stddev_pop("reading").alias("stddev"))
+                        .where(F.col("stddev") > 0), job_dir(records.sparkSession, "sensor_stats"))
     joined = valid.join(stats, "sensor")
     return (joined.where(F.abs(F.col("reading") - F.col("mean")) > sigmas * F.col("stddev"))
             .select("partition", "offset", "sensor", "reading", "mean", "stddev",

@@ -15,12 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                mode: str = "errorifexists") -> None:
-    """Write ``df`` as Parquet at ``path``, optionally partitioned into sub-folders."""
+                mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as Parquet at ``path``, optionally partitioned into sub-folders.
+
+    Returns the stored table. It is read with the schema that was written, so a
+    table without rows, which may have no files, is readable too.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
