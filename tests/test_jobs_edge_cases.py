@@ -155,12 +155,16 @@ def test_strict_decode_acknowledges_what_decodes(spark):
     assert rows == {0: ("1", "t", True), 1: refused, 2: (None, None, True), 3: refused, 4: refused, 5: refused}
 
 
-def test_changelog_sub_buckets_match_plain_window(spark):
-    rows = [(p, o, (o * 137) % 5000 + 5000 * (o % 3), "s", str((o * 31) % 40)) for p in range(2) for o in range(60)]
-    recs = records(spark, "iot-temperature", rows)
-    plain = sorted(map(tuple, temperature.max_changelog(recs).collect()))
-    split = sorted(map(tuple, temperature.max_changelog(recs, sub_bucket_ms=250).collect()))
-    assert plain == split and len(plain) > 0
+def test_changelog_of_a_crowded_timestamp(spark):
+    # Half of all readings share one timestamp and lie far apart in their partitions.
+    rows = [(p, o * 1000, 0 if o % 2 else (o * 137) % 5000, "s", str((o * 31) % 40)) for p in range(2) for o in range(60)]
+    highest, expected = -1, []
+    for p, o, _, _, value in sorted(rows, key=lambda r: (r[2], r[0], r[1])):
+        highest = max(highest, int(value))
+        if highest > 20:
+            expected.append((p, o, highest))
+    got = temperature.max_changelog(records(spark, "iot-temperature", rows)).collect()
+    assert sorted((r.partition, r.offset, r.max_temp) for r in got) == sorted(expected)
 
 
 def test_identity_graph_increments_and_restart(spark, tmp_path):

@@ -21,7 +21,10 @@ from tidewater.streaming import identity as identity_stream
 from tidewater.streaming import messages as messages_stream
 from tidewater.streaming import temperature as temperature_stream
 from tidewater.streaming import topics as topics_stream
+from tidewater.sources.records import read_stream_dump
 from tidewater.streaming import words as words_stream
+from tidewater.streaming.positions import remember, unseen
+from tidewater.streaming.runner import UpdateTable, read_batches, topic_folder
 
 
 def _arrive(source, table, dump_dir, parts, part_index, sort_by=None):
@@ -151,12 +154,41 @@ def test_enrichment_stream_in_time_order_equals_batch(spark, data_dir, tmp_path)
     assert_same(got.select(*expected.columns), expected)
 
 
-def test_bounded_dedupe_state_keeps_counts_exact_for_timely_copies(spark, data_dir, tmp_path):
-    source = os.path.join(data_dir, "sf0.01")
-    dump = str(tmp_path / "dump")
-    for i in range(2):
-        _arrive(source, "line_records", dump, 2, i, ["timestamp"])
-    lines = words_stream.read_stream_dump(spark, dump, "line_records", max_files_per_trigger=1)
-    got = words_stream.run_word_count(lines, str(tmp_path / "work"), dedupe_within="30 days")
-    expected = words.word_count(spark, source).toPandas()
-    assert_same(got.select(*expected.columns), expected)
+def test_published_counts_and_alerts_equal_the_batch_jobs(spark, data_dir, tmp_path):
+    source, dump = os.path.join(data_dir, "sf0.01"), str(tmp_path / "dump")
+    jobs = [("line_records", words_stream.run_word_count, words.count_records, words.word_count),
+            ("reading_records", temperature_stream.run_alerts, temperature.alert_records, temperature.temperature_alerts)]
+    for table, run, encode, batch in jobs:
+        work = str(tmp_path / table)
+        for i in range(2):
+            _arrive(source, table, dump, 2, i, ["timestamp"])
+            run(read_stream_dump(spark, dump, table, max_files_per_trigger=1), work, publish=topic_folder(f"{work}/topic"))
+        latest = read_batches(spark, f"{work}/topic", "key BINARY, value BINARY").groupBy("key").agg(
+            F.max_by("value", "batch_id").alias("value"))
+        expected = encode(batch(spark, source))
+        assert latest.count() == expected.count() and latest.exceptAll(expected).isEmpty()
+
+
+def test_update_table_reads_alike_after_summing_up_and_retries(spark, tmp_path):
+    plain, summed = (UpdateTable(str(tmp_path / str(n)), "k STRING, v INT", ["k"], every=n) for n in (100, 2))
+    for batch_id in (0, 1, 2, 3, 3, 4):  # batch 3 is run twice
+        changed = spark.createDataFrame([("hot", batch_id), (f"k{batch_id % 3}", batch_id)], "k STRING, v INT")
+        for table in (plain, summed):
+            table.write(changed, batch_id)
+    expected = {("hot", 4), ("k0", 3), ("k1", 4), ("k2", 2)}
+    assert {tuple(r) for r in plain.read(spark).collect()} == {tuple(r) for r in summed.read(spark).collect()} == expected
+
+
+def test_records_delivered_again_are_taken_once(spark, tmp_path):
+    log = str(tmp_path / "log")
+    # Far offsets, neighbours within a set of 64 and its last bit.
+    arrivals = [[0, 1, 63, 64], [63, 64, 65, 1 << 40], [1 << 40, 0, 2, 2]]
+    taken = []
+    for batch_id, offsets in enumerate(arrivals):
+        batch = spark.createDataFrame([("t", 0, o) for o in offsets], "topic STRING, partition INT, offset BIGINT")
+        for _ in range(2):  # each micro-batch is retried once
+            fresh = unseen(batch, batch_id, log)
+            rows = sorted(r.offset for r in fresh.collect())
+            remember(fresh, batch_id, log)
+        taken.append(rows)
+    assert taken == [[0, 1, 63, 64], [65, 1 << 40], [2]]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 MICROS_PER_MS = 1000
 MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_DAY = 86_400_000_000
 
 

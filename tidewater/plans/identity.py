@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.calendar import MICROS_PER_HOUR, utc_day
+from tidewater.functions.calendar import MICROS_PER_MINUTE, utc_day
 from tidewater.functions.identity import decode_identity, encode_identity
 from tidewater.operators.asof import SIDE, asof_join
 from tidewater.operators.latest import latest_by_key
@@ -29,7 +29,7 @@ REGISTRATIONS = "registration_records"
 ACTIVITY = "activity_records"
 FIELDS = ["phone", "device_id", "id_card"]
 # Time range of one scan bucket in the as-of join (bounded work per phone and bucket).
-BUCKET_MICROS = MICROS_PER_HOUR
+BUCKET_MICROS = MICROS_PER_MINUTE
 REKEY_PARTITIONS = 16
 
 

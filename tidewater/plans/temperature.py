@@ -19,10 +19,10 @@ Design notes for large inputs:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.calendar import MICROS_PER_HOUR, floor_to, utc_day, window_start_ms
+from tidewater.functions.calendar import MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_to, utc_day, window_start_ms
 from tidewater.functions.readings import reading_value, rejection_reason
 from tidewater.operators.latest import latest_by_key
 from tidewater.operators.scan import carry_scan
@@ -38,6 +38,7 @@ ALERT_KEY = "temp"
 RETENTION_MS = 86_400_000
 # Offset range per scan bucket for per-partition running values.
 OFFSET_BUCKET = 1 << 20
+_CHANGELOG_OFFSETS = 1 << 12
 
 
 def valid_readings(records: DataFrame) -> DataFrame:
@@ -118,11 +119,15 @@ HAVING max(TRY_CAST(value AS INTEGER)) > 20
 """
 
 
-def publish_alerts(alert_rows: DataFrame, path: str) -> None:
-    """Write alert windows as records: windowed key bytes and the maximum as text."""
-    write_table(alert_rows.select(
+def alert_records(alert_rows: DataFrame) -> DataFrame:
+    """Alert windows as records: windowed key bytes and the maximum as text."""
+    return alert_rows.select(
         windowed_key_bytes(F.col("key"), F.col("window_start_ms")).alias("key"),
-        F.encode(F.col("max_temp").cast("string"), "UTF-8").alias("value")), path)
+        F.encode(F.col("max_temp").cast("string"), "UTF-8").alias("value"))
+
+
+def publish_alerts(alert_rows: DataFrame, path: str) -> None:
+    write_table(alert_records(alert_rows), path)
 
 
 def temperature_alerts_publish(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -145,27 +150,21 @@ HAVING max(TRY_CAST(value AS INTEGER)) > 20
 
 
 def max_changelog(records: DataFrame, window_ms: int = ALERT_WINDOW_MS,
-                  threshold: int = ALERT_THRESHOLD, sub_bucket_ms: int | None = None) -> DataFrame:
+                  threshold: int = ALERT_THRESHOLD) -> DataFrame:
     """Uncached changelog of window maxima: one row per valid reading whose
     window's running maximum (by timestamp, partition, offset) exceeds the threshold.
 
-    The running maximum is a window per alert window. Alert windows are
-    5-second slices of event time, so each holds a bounded share of the
-    data; for inputs where single windows get crowded, ``sub_bucket_ms``
-    switches to a ``carry_scan`` that also splits each window into time
-    slices scanned in separate tasks.
+    Late readings can crowd one window, even one timestamp. A ``carry_scan``
+    therefore cuts each window by timestamp, partition and range of offsets,
+    and these parts are scanned in separate tasks.
     """
     valid = (distinct_typed(records, valid_only=True)
              .withColumn("window_start_ms", window_start_ms(F.col("timestamp"), window_ms)))
     order = ["timestamp", "partition", "offset"]
-    if sub_bucket_ms:
-        scanned = carry_scan(valid, keys=["window_start_ms"], order=order, value=F.col("reading"),
-                             bucket=F.floor(F.unix_micros("timestamp") / (sub_bucket_ms * 1000)),
-                             out="max_temp", how="max")
-    else:
-        running = (Window.partitionBy("window_start_ms").orderBy(*order)
-                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        scanned = valid.withColumn("max_temp", F.max("reading").over(running))
+    # Ordered like the readings: a bucket never begins before the one ahead of it ends.
+    part = F.struct(F.col("timestamp"), F.col("partition"), F.floor(F.col("offset") / _CHANGELOG_OFFSETS).alias("range"))
+    scanned = carry_scan(valid, keys=["window_start_ms"], order=order, value=F.col("reading"), bucket=part,
+                         out="max_temp", how="max")
     return (scanned.where(F.col("max_temp") > threshold)
             .select("partition", "offset", "window_start_ms", "max_temp"))
 
@@ -430,11 +429,11 @@ GAP_MINUTES = 10
 
 
 def reading_gaps(records: DataFrame, min_gap_minutes: int = GAP_MINUTES,
-                 bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
+                 bucket_micros: int = MICROS_PER_MINUTE) -> DataFrame:
     """Silences longer than ``min_gap_minutes`` between a sensor's consecutive valid readings.
 
     The previous reading of each reading is found with ``carry_scan`` over
-    hourly buckets of the sensor's timeline, so the busiest sensor is
+    one-minute buckets of the sensor's timeline, so the busiest sensor is
     scanned by many tasks. Columns: sensor, gap_start, gap_end, gap_seconds.
     """
     valid = _valid_keyed_readings(records).select(

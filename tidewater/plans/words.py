@@ -132,10 +132,13 @@ def heavy_hitter_words_approx(spark: SparkSession, source_dir: str) -> DataFrame
     return heavy_hitters(read_dump(spark, source_dir, LINES))
 
 
+def count_records(counts: DataFrame) -> DataFrame:
+    """Word counts as records: key the word's UTF-8 bytes, value 8 bytes big-endian."""
+    return counts.select(F.encode(F.col("word"), "UTF-8").alias("key"), long_be_bytes(F.col("cnt")).alias("value"))
+
+
 def publish_counts(counts: DataFrame, path: str) -> None:
-    """Write word counts as records: key the word's UTF-8 bytes, value 8 bytes big-endian."""
-    write_table(counts.select(F.encode(F.col("word"), "UTF-8").alias("key"),
-                              long_be_bytes(F.col("cnt")).alias("value")), path)
+    write_table(count_records(counts), path)
 
 
 def word_count_publish(spark: SparkSession, source_dir: str) -> DataFrame:

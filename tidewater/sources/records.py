@@ -78,7 +78,7 @@ def read_commits(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(COMMIT_SCHEMA).parquet(table_path(source_dir, "consumer_commits"))
 
 
-def distinct_records(records: DataFrame, within: str | None = None) -> DataFrame:
+def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
     Rows that share a position are full copies, so a ``distinct`` over the
@@ -91,19 +91,14 @@ def distinct_records(records: DataFrame, within: str | None = None) -> DataFrame
 
     On a stream, each position is remembered in the state store (RocksDB
     when configured) so a copy arriving in any later micro-batch, or after a
-    restart, is dropped. That state grows with the input. With ``within``
-    (a delay such as ``"3 days"``) positions are forgotten once the
-    watermark on ``timestamp`` passes them, which bounds the state; records
-    older than the watermark are then dropped, so choose a delay above the
-    latest redelivery the source can produce.
+    restart, is dropped. That state grows with the input; jobs that write in
+    micro-batches keep a log instead (``streaming.positions``).
     """
     missing = [c for c in POSITION if c not in records.columns]
     if missing:
         raise ValueError(f"distinct_records needs the position columns; missing {missing}")
     if records.isStreaming:
         # Streaming de-duplication keeps only the position in its state store.
-        if within:
-            return records.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(POSITION)
         return records.dropDuplicates(POSITION)
     return records.distinct()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.plans.cdc import CHANGES, MIRROR_KEY, MIRROR_ORDER, ROUTE_COLUMNS, decode, mirror_changes, routed
 from tidewater.session import job_dir
 from tidewater.sources.records import read_stream_dump
-from tidewater.streaming.runner import batch_writer, latest_version, read_batches, run_available
+from tidewater.streaming.runner import UpdateTable, run_available
 
 
 def run_routing(changes: DataFrame, work_dir: str) -> DataFrame:
@@ -47,13 +47,10 @@ def mirror_updates(changes: DataFrame) -> DataFrame:
 
 def run_apply(changes: DataFrame, work_dir: str) -> DataFrame:
     """Merge a streaming record frame of change events into the mirror; returns the mirror table."""
-    spark = changes.sparkSession
-    writer = (mirror_updates(changes).writeStream.outputMode("update")
-              .foreachBatch(batch_writer(f"{work_dir}/updates")))
+    table = UpdateTable(f"{work_dir}/mirror", MIRROR_SCHEMA, MIRROR_KEY)
+    writer = mirror_updates(changes).writeStream.outputMode("update").foreachBatch(table.write)
     run_available(writer, f"{work_dir}/checkpoint")
-    updates = read_batches(spark, f"{work_dir}/updates", MIRROR_SCHEMA)
-    mirror = latest_version(updates, MIRROR_KEY, ["row", "deleted", "es"])
-    return mirror.where(~F.col("deleted")).select(*MIRROR_KEY, "row", F.col("es").alias("last_es"))
+    return table.read(changes.sparkSession).where(~F.col("deleted")).select(*MIRROR_KEY, "row", F.col("es").alias("last_es"))
 
 
 def run_apply_stream(spark: SparkSession, source_dir: str, work_dir: str,

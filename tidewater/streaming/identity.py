@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tidewater.plans.identity import ACTIVITY, FIELDS, REGISTRATIONS, decode, registration_events
 from tidewater.session import job_dir
 from tidewater.sources.records import distinct_records, read_stream_dump
-from tidewater.streaming.runner import batch_writer, latest_version, read_batches, run_available
+from tidewater.streaming.runner import UpdateTable, run_available
 
 TABLE_SCHEMA = "phone STRING, device_id STRING, id_card STRING, updated_at TIMESTAMP, removed BOOLEAN"
 
@@ -37,13 +37,10 @@ def table_updates(registrations: DataFrame) -> DataFrame:
 
 def run_table(regs: DataFrame, work_dir: str) -> DataFrame:
     """Upsert and delete phones from a streaming record frame of registrations; returns the stored table."""
-    spark = regs.sparkSession
-    writer = (table_updates(regs).writeStream.outputMode("update")
-              .foreachBatch(batch_writer(f"{work_dir}/updates")))
+    table = UpdateTable(f"{work_dir}/table", TABLE_SCHEMA, ["phone"])
+    writer = table_updates(regs).writeStream.outputMode("update").foreachBatch(table.write)
     run_available(writer, f"{work_dir}/checkpoint")
-    updates = read_batches(spark, f"{work_dir}/updates", TABLE_SCHEMA)
-    table = latest_version(updates, ["phone"], ["device_id", "id_card", "updated_at", "removed"])
-    return table.where(~F.col("removed")).drop("removed")
+    return table.read(regs.sparkSession).where(~F.col("removed")).drop("removed")
 
 
 def run_table_stream(spark: SparkSession, source_dir: str, work_dir: str,

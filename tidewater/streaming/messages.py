@@ -8,35 +8,37 @@ from pyspark.sql import functions as F
 from tidewater.functions.messages import decode_message
 from tidewater.plans.messages import MESSAGE_COLUMNS, MESSAGES, consume
 from tidewater.session import job_dir
-from tidewater.sources.records import distinct_records, read_stream_dump
+from tidewater.sources.records import read_stream_dump
+from tidewater.streaming.positions import remember, unseen
 from tidewater.streaming.runner import read_batches, run_available
 
 QUARANTINE_SCHEMA = "partition INT, offset BIGINT, value STRING"
 
 
 def _store_batch(work_dir: str):
+    log = f"{work_dir}/positions"
+
     def store(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_message(batch, F.col("value"), "send_time").persist()
+        decoded = decode_message(unseen(batch, batch_id, log), F.col("value"), "send_time").persist()
         (decoded.where(~F.col("is_corrupt")).select(*MESSAGE_COLUMNS)
          .write.mode("overwrite").parquet(f"{work_dir}/messages/batch_id={batch_id}"))
         (decoded.where(F.col("is_corrupt")).select("partition", "offset", "value")
          .write.mode("overwrite").parquet(f"{work_dir}/quarantine/batch_id={batch_id}"))
+        remember(decoded, batch_id, log)
         decoded.unpersist()
     return store
 
 
-def run_ingest_records(records: DataFrame, work_dir: str, dedupe_within: str | None = None) -> DataFrame:
+def run_ingest_records(records: DataFrame, work_dir: str) -> DataFrame:
     """Ingest a streaming record frame of messages: decoded rows to ``messages``,
     malformed ones to ``quarantine``.
 
     Both outputs of a micro-batch are written before the trigger commits, and
-    a retried micro-batch overwrites its own folders; positions are
-    de-duplicated in the state store. Returns the ingested table.
+    a retried micro-batch overwrites its own folders; a log of stored
+    positions keeps copies out. Returns the ingested table.
     """
     spark = records.sparkSession
-    present = distinct_records(records.where(F.col("value").isNotNull())
-                               .select("topic", "partition", "offset", "timestamp", "value"),
-                               within=dedupe_within).drop("timestamp")
+    present = records.where(F.col("value").isNotNull()).select("topic", "partition", "offset", "value")
     run_available(present.writeStream.foreachBatch(_store_batch(work_dir)),
                   f"{work_dir}/checkpoint")
     return read_batches(spark, f"{work_dir}/messages",

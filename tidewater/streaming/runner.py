@@ -6,14 +6,15 @@ caps allow), commits, and stops. Starting again with the same checkpoint
 resumes where the last run stopped, so a scheduler can run them
 periodically, and a failed run is simply started again.
 
-Update-mode results are written per micro-batch into ``<path>/batch_id=N``;
-a retried batch overwrites its own folder, so retries are idempotent. The
-table is the latest version per key across batches (``latest_version``).
+Output is written per micro-batch into ``<path>/batch_id=N``; a retried batch
+overwrites its own folder, so retries are idempotent. An ``UpdateTable`` keeps
+the latest row per key this way, and sums its batches up now and then.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tidewater.sources.records import _is_dir
 
+#: Takes the ``key``/``value`` records that a micro-batch publishes, and the batch's number.
+Publisher = Callable[[DataFrame, int], None]
+
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process all available input with ``writer``, then stop; raises if the query failed."""
@@ -32,16 +36,6 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
         raise RuntimeError(f"streaming query failed: {err}")
 
 
-def batch_writer(path: str, partition_by: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each micro-batch to ``path/batch_id=N`` (overwrite)."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        writer = batch.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{path}/batch_id={batch_id}")
-    return write
-
-
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All per-batch output under ``path`` with column ``batch_id``; empty if none was written."""
     full = f"{schema}, batch_id BIGINT"
@@ -50,7 +44,47 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(full).parquet(path)
 
 
-def latest_version(updates: DataFrame, keys: Sequence[str], payload: Sequence[str]) -> DataFrame:
-    """Per key, ``payload`` of the row from the latest batch (a grouped ``max_by``)."""
-    last = updates.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.col("batch_id")).alias("_v"))
-    return last.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in payload])
+def topic_folder(path: str) -> Publisher:
+    """Publish to a topic folder, one sub-folder per micro-batch. (For Kafka, pass a
+    function that calls ``write_kafka``; a retried batch is then sent twice.)"""
+    def publish(records: DataFrame, batch_id: int) -> None:
+        records.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    return publish
+
+
+@dataclass
+class UpdateTable:
+    """A stored table that every micro-batch updates by key.
+
+    Each batch stores its changed rows below ``changes``. Every ``every`` batches the
+    table as it then stands is written below ``whole``; reading takes the last such state
+    and the changes since, so its cost doesn't grow with the number of batches. A state
+    that a crash left half-written is written again when its batch is retried.
+    """
+
+    path: str
+    schema: str
+    keys: Sequence[str]
+    every: int = 20
+
+    def write(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        """Store a micro-batch's changed rows and return them as stored."""
+        spark, folder = changed.sparkSession, f"{self.path}/changes/batch_id={batch_id}"
+        changed.write.mode("overwrite").parquet(folder)
+        if (batch_id + 1) % self.every == 0:
+            (self.read(spark, upto=batch_id)
+             .write.mode("overwrite").parquet(f"{self.path}/whole/batch_id={batch_id}"))
+        return spark.read.schema(self.schema).parquet(folder)
+
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The latest row of every key, after all batches or after batch ``upto``."""
+        whole = read_batches(spark, f"{self.path}/whole", self.schema)
+        changes = read_batches(spark, f"{self.path}/changes", self.schema)
+        if upto is not None:
+            whole, changes = whole.where(F.col("batch_id") < upto), changes.where(F.col("batch_id") <= upto)
+        last = whole.agg(F.max("batch_id")).first()[0]
+        rows = changes if last is None else (whole.where(F.col("batch_id") == last)
+                                             .unionByName(changes.where(F.col("batch_id") > last)))
+        payload = [c for c in rows.columns if c not in (*self.keys, "batch_id")]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*payload), F.col("batch_id")).alias("_v"))
+        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in payload])

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.plans.temperature import ALERT_KEY, ALERT_THRESHOLD, READINGS, valid_readings
+from tidewater.plans.temperature import ALERT_KEY, ALERT_THRESHOLD, READINGS, alert_records, valid_readings
 from tidewater.session import job_dir
 from tidewater.sources.records import read_stream_dump
-from tidewater.streaming.runner import batch_writer, latest_version, read_batches, run_available
+from tidewater.streaming.runner import Publisher, UpdateTable, run_available
 
 
 def window_maxima(readings: DataFrame, window: str = "5 seconds", lateness: str = "1 day",
@@ -28,15 +28,20 @@ def window_maxima(readings: DataFrame, window: str = "5 seconds", lateness: str
             .select(F.unix_millis(F.col("window.start")).alias("window_start_ms"), "max_temp"))
 
 
-def run_alerts(readings: DataFrame, work_dir: str, lateness: str = "1 day") -> DataFrame:
-    """Consume a streaming record frame of readings; returns the alert table (latest maximum per window)."""
-    spark = readings.sparkSession
-    writer = (window_maxima(readings, lateness=lateness).writeStream.outputMode("update")
-              .foreachBatch(batch_writer(f"{work_dir}/updates")))
-    run_available(writer, f"{work_dir}/checkpoint")
-    updates = read_batches(spark, f"{work_dir}/updates", "window_start_ms BIGINT, max_temp INT")
-    return (latest_version(updates, ["window_start_ms"], ["max_temp"])
-            .select(F.lit(ALERT_KEY).alias("key"), "window_start_ms", "max_temp"))
+def run_alerts(readings: DataFrame, work_dir: str, lateness: str = "1 day",
+               publish: Publisher | None = None) -> DataFrame:
+    """Consume a streaming record frame of readings, storing and publishing each trigger's
+    changed alert windows; returns the alert table (latest maximum per window)."""
+    table = UpdateTable(f"{work_dir}/alerts", "window_start_ms BIGINT, max_temp INT", ["window_start_ms"])
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        stored = table.write(batch, batch_id)
+        if publish:
+            publish(alert_records(stored.withColumn("key", F.lit(ALERT_KEY))), batch_id)
+
+    run_available(window_maxima(readings, lateness=lateness).writeStream.outputMode("update").foreachBatch(store),
+                  f"{work_dir}/checkpoint")
+    return table.read(readings.sparkSession).select(F.lit(ALERT_KEY).alias("key"), "window_start_ms", "max_temp")
 
 
 def run_alert_stream(spark: SparkSession, source_dir: str, work_dir: str,

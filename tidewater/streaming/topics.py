@@ -7,23 +7,34 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.calendar import utc_day
 from tidewater.session import job_dir
-from tidewater.sources.records import RECORD_TABLES, distinct_records, read_stream_dump
-from tidewater.streaming.runner import run_available
+from tidewater.sources.records import RECORD_TABLES, read_stream_dump
+from tidewater.streaming.positions import remember, unseen
+from tidewater.streaming.runner import read_batches, run_available
 
+ARCHIVE_SCHEMA = "partition INT, offset BIGINT, timestamp TIMESTAMP, key STRING, value STRING, topic STRING, day DATE"
+#: Offsets of a partition that go to one file.
+FILE_OFFSETS = 1 << 20
 
-def run_archive_records(records: DataFrame, work_dir: str, dedupe_within: str | None = None) -> DataFrame:
-    """Archive a streaming record frame of any topics into ``archive/topic=<t>/day=<d>``;
-    returns the archive.
 
-    Positions are de-duplicated in the state store, and the file sink
-    commits each micro-batch exactly once.
+def run_archive_records(records: DataFrame, work_dir: str) -> DataFrame:
+    """Archive a streaming record frame of any topics; returns the archive.
+
+    A micro-batch goes to ``archive/batch_id=<n>/topic=<t>/day=<d>``. Its rows are grouped
+    by topic, day and range of offsets first, so that each task writes few files and a
+    busy topic is still written by many tasks.
     """
-    spark = records.sparkSession
-    archived = distinct_records(records, within=dedupe_within).withColumn("day", utc_day(F.col("timestamp")))
-    writer = (archived.writeStream.outputMode("append").format("parquet")
-              .partitionBy("topic", "day").option("path", f"{work_dir}/archive"))
-    run_available(writer, f"{work_dir}/checkpoint")
-    return spark.read.parquet(f"{work_dir}/archive").select(
+    log = f"{work_dir}/positions"
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        fresh = unseen(batch, batch_id, log).persist()
+        (fresh.withColumn("day", utc_day(F.col("timestamp")))
+         .repartition("topic", "day", F.floor(F.col("offset") / FILE_OFFSETS))
+         .write.mode("overwrite").partitionBy("topic", "day").parquet(f"{work_dir}/archive/batch_id={batch_id}"))
+        remember(fresh, batch_id, log)
+        fresh.unpersist()
+
+    run_available(records.writeStream.foreachBatch(store), f"{work_dir}/checkpoint")
+    return read_batches(records.sparkSession, f"{work_dir}/archive", ARCHIVE_SCHEMA).select(
         "topic", "day", "partition", "offset", "timestamp", "key", "value")
 
 

@@ -6,36 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import tokens
+from tidewater.plans.words import count_records
 from tidewater.session import job_dir
-from tidewater.sources.records import distinct_records, read_stream_dump
-from tidewater.streaming.runner import batch_writer, latest_version, read_batches, run_available
+from tidewater.sources.records import read_stream_dump
+from tidewater.streaming.positions import remember, unseen
+from tidewater.streaming.runner import Publisher, UpdateTable, run_available
 
 LINES = "line_records"
 
 
-def running_counts(lines: DataFrame, dedupe_within: str | None = None) -> DataFrame:
-    """Streaming word counts: each position once (state-store de-duplication), then counted.
-
-    ``dedupe_within`` bounds the de-duplication state (see ``distinct_records``).
-    """
-    present = distinct_records(lines.where(F.col("value").isNotNull())
-                               .select("topic", "partition", "offset", "timestamp", "value"),
-                               within=dedupe_within)
-    return (present.select(F.explode(tokens(F.col("value"))).alias("word"))
-            .groupBy("word").agg(F.count(F.lit(1)).alias("cnt")))
+def count_table(work_dir: str) -> UpdateTable:
+    return UpdateTable(f"{work_dir}/counts", "word STRING, cnt BIGINT", ["word"])
 
 
-def run_word_count(lines: DataFrame, work_dir: str, dedupe_within: str | None = None) -> DataFrame:
-    """Consume a streaming record frame of lines (a dump folder or Kafka), emitting each
-    trigger's changed counts; returns the count table.
+def run_word_count(lines: DataFrame, work_dir: str, publish: Publisher | None = None) -> DataFrame:
+    """Count the words of a streaming record frame of lines (a dump folder or Kafka).
 
-    ``work_dir`` holds the checkpoint and the per-trigger updates; running
-    again with the same ``work_dir`` resumes after the last committed trigger.
+    Each trigger adds its new lines to the stored counts and stores, and publishes, the
+    words whose count changed. Returns the count table. ``work_dir`` holds the checkpoint,
+    the counts and the positions counted; running again with it resumes.
     """
-    writer = (running_counts(lines, dedupe_within).writeStream.outputMode("update")
-              .foreachBatch(batch_writer(f"{work_dir}/updates")))
-    run_available(writer, f"{work_dir}/checkpoint")
-    return count_table(lines.sparkSession, work_dir)
+    table, log = count_table(work_dir), f"{work_dir}/positions"
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        fresh = unseen(batch, batch_id, log).persist()
+        before = table.read(batch.sparkSession, upto=batch_id - 1).withColumnRenamed("cnt", "before")
+        counts = fresh.select(F.explode(tokens(F.col("value"))).alias("word")).groupBy("word").agg(F.count("*").alias("cnt"))
+        changed = (counts.join(before, "word", "left")
+                   .select("word", (F.col("cnt") + F.coalesce("before", F.lit(0))).alias("cnt")))
+        stored = table.write(changed, batch_id)
+        if publish:
+            publish(count_records(stored), batch_id)
+        remember(fresh, batch_id, log)
+        fresh.unpersist()
+
+    present = lines.where(F.col("value").isNotNull()).select("topic", "partition", "offset", "value")
+    run_available(present.writeStream.foreachBatch(count), f"{work_dir}/checkpoint")
+    return table.read(lines.sparkSession)
 
 
 def run_word_count_stream(spark: SparkSession, source_dir: str, work_dir: str,
@@ -44,11 +51,5 @@ def run_word_count_stream(spark: SparkSession, source_dir: str, work_dir: str,
     return run_word_count(read_stream_dump(spark, source_dir, LINES, max_files_per_trigger), work_dir)
 
 
-def count_table(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The latest count of every word across the stored updates."""
-    updates = read_batches(spark, f"{work_dir}/updates", "word STRING, cnt BIGINT")
-    return latest_version(updates, ["word"], ["cnt"])
-
-
 def word_count_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_word_count_stream(spark, source_dir, job_dir(spark, "word_count_stream"))
