@@ -102,6 +102,26 @@ def test_repeated_passage_is_found_anywhere(spark, empty):
     assert repeated_paragraphs.repeated_paragraphs(empty).count() == 0
 
 
+def test_repeated_passages_are_found_whole(spark):
+    """Passages of 51 words amid other text, every second one with its middle word changed."""
+    rows, places = [], {}
+    for i in range(300):
+        passage = words(51, 5000 + i)
+        changed = [*passage[:25], "changed", *passage[26:]] if i % 2 else passage
+        for k, own in enumerate((passage, changed)):
+            before = " ".join(words(40 + i % 17, 10_000 + 2 * i + k)) + " "
+            rows.append((2 * i + k, before + " ".join([*own, *words(30, 20_000 + 2 * i + k)])))
+            places[2 * i + k] = len(before), len(before) + len(" ".join(own))
+    covered = {i: set() for i in places}
+    found = repeated_paragraphs.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    for r in found:
+        assert r["kept"] == (r["doc_id"] % 2 == 0)
+        covered[r["doc_id"]].update(range(max(r["start"], places[r["doc_id"]][0]), min(r["end"], places[r["doc_id"]][1])))
+    assert all(covered.values())
+    assert np.mean([len(covered[i]) / (b - a) for i, (a, b) in places.items() if i % 4 < 2]) > 0.9
+    assert len({r["group_id"] for r in found}) == sum(r["kept"] for r in found)
+
+
 def test_personal_data(spark, empty):
     text = "é mail a.b@c.de, ip 10.0.0.255 not 1.2.3.999; card 4111 1111 1111 1111 phone +1 (555) 010-9999 x@y.z@q.r"
     docs = spark.createDataFrame([(1, text), (2, None), (3, ""), (4, "a" * 200_000 + "@")], "doc_id long, text string")
