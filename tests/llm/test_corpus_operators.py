@@ -122,6 +122,16 @@ def test_repeated_passages_are_found_whole(spark):
     assert len({r["group_id"] for r in found}) == sum(r["kept"] for r in found)
 
 
+@pytest.mark.parametrize("own_words", [4, 7])
+def test_similar_texts_meet_among_many_with_a_common_phrase(spark, own_words):
+    phrase, rows = words(11, 1), []
+    for i in range(3000):
+        own = words(own_words, 30_000 + i)
+        rows += [(2 * i, " ".join([*phrase, *own])), (2 * i + 1, " ".join([*phrase, *own[:-1], "changed"]))]
+    found = repeated_paragraphs.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"] for r in found.where("not kept").collect()} >= set(range(1, 6000, 2))
+
+
 def test_personal_data(spark, empty):
     text = "é mail a.b@c.de, ip 10.0.0.255 not 1.2.3.999; card 4111 1111 1111 1111 phone +1 (555) 010-9999 x@y.z@q.r"
     docs = spark.createDataFrame([(1, text), (2, None), (3, ""), (4, "a" * 200_000 + "@")], "doc_id long, text string")
