@@ -79,6 +79,19 @@ def test_near_duplicates_match_all_pairs(documents, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_similar_pairs_in_a_boilerplate_crowd(spark):
+    """Documents of similarity 0.77 to each other, and 0.82 in pairs."""
+    boilerplate, rows = words(177, 1), []
+    for i in range(1500):
+        both = words(6, 40_000 + i)
+        rows += [(2 * i + k, " ".join([*boilerplate, *both, *words(20, 50_000 + 2 * i + k)])) for k in (0, 1)]
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (t.split() for _, t in rows)]
+    similar = {i for i in range(0, 3000, 2) if len(sets[i] & sets[i + 1]) >= 0.8 * len(sets[i] | sets[i + 1])}
+    assert len(similar) > 1400 and len(sets[0] & sets[2]) < 0.8 * len(sets[0] | sets[2])
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[i] == found[i + 1] for i in similar)
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 200])
 def test_benchmark_phrases(spark, documents, empty, block_bytes):
     base = words(120, 1)

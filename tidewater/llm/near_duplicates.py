@@ -11,8 +11,14 @@ documents have long common prefixes and lie side by side. Candidates are
   than its neighbours, and the original is the centre.
 
 So the prefix length adapts to how crowded a region is, candidates grow in
-proportion to the documents, and no group is ever paired in full. Candidates are
-then confirmed on the full shingle sets, and the links' connected components are the
+proportion to the documents, and no group is ever paired in full.
+
+Documents that share boilerplate crowd the regions and hide the pairs among them that
+share more. So each is compared with its main centre, and those that resemble it are
+searched again by the shingles that the centre lacks: two similar documents of a crowd
+have one of these in common, or else both resemble the crowd's smallest document.
+
+Candidates are then confirmed on the full shingle sets, and the links' connected components are the
 groups. Documents with equal sets are one node from the start. A link is missed only
 if no tree has the pair as neighbours or through a centre; with a similarity of 0.8
 that a lone pair shares no region in any tree has a chance of 0.36 ** 16.
@@ -37,6 +43,10 @@ MIN_SIMILARITY = 0.8
 TREES = 16
 #: MinHash values of 4 bytes in a tree's signature; the first two name the region.
 DEPTH = 8
+#: Documents as similar as this to their centre are searched again.
+CROWD_SIMILARITY = 0.5
+#: Up to so many documents that share a shingle their centre lacks are all paired.
+FEW = 16
 _WIDTH = 4 * DEPTH
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 62, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -97,8 +107,18 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             last = batch.slice(batch.num_rows - 1)
 
 
-def candidate_pairs(nodes: DataFrame, folder: str) -> DataFrame:
-    """Pairs ``a < b`` of possible links between nodes (``id, n_shingles, signature``), with their set sizes."""
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs ``a < b`` with the sizes of their sets, from ``a, n_a, b, n_b``."""
+    return (pairs.where("a != b")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
+                    F.least("n_a", "n_b").alias("fewer"), F.greatest("n_a", "n_b").alias("more")).distinct())
+
+
+def candidate_pairs(nodes: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Possible links between nodes (``id, n_shingles, signature``), and each node's main centre.
+
+    Links are pairs ``a < b`` with their set sizes. Centres are ``id, centre``.
+    """
     def prefix(values: int):
         return F.xxhash64("tree", F.substring("label", 1, 4 * values))
 
@@ -116,11 +136,56 @@ def candidate_pairs(nodes: DataFrame, folder: str) -> DataFrame:
     centres = materialize(
         trees.join(central, "id").groupBy("region").agg(
             F.max(F.struct("central", -F.col("id"), "n_shingles")).alias("centre"))
-        .select("region", (-F.col("centre.col2")).alias("b"), F.col("centre.n_shingles").alias("n_b")), f"{folder}/centres")
+        .select("region", (-F.col("centre.col2")).alias("b"), F.col("centre.n_shingles").alias("n_b"), "centre.central"), f"{folder}/centres")
     spokes = trees.select("region", F.col("id").alias("a"), F.col("n_shingles").alias("n_a")).join(centres, "region")
-    return (beside.unionByName(spokes.select("a", "n_a", "b", "n_b")).where("a != b")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
-                    F.least("n_a", "n_b").alias("fewer"), F.greatest("n_a", "n_b").alias("more")).distinct())
+    main = (spokes.groupBy("a", "n_a").agg(F.max(F.struct("central", "b", "n_b")).alias("main"))
+            .where(F.least("n_a", "main.n_b") >= F.lit(CROWD_SIMILARITY) * F.greatest("n_a", "main.n_b"))
+            .select(F.col("a").alias("id"), F.col("main.b").alias("centre")))
+    return _ordered(beside.unionByName(spokes.select("a", "n_a", "b", "n_b"))), main
+
+
+def _lacking(size: int, min_similarity: float):
+    """For documents that resemble their centre, shingles that it lacks, as keys of the crowd.
+
+    Of each set, any share of more than ``1 - min_similarity`` meets every similar set, if
+    taken in the same order. So that many are enough.
+    """
+    def lacking(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text_a"):
+                a, at_a = shingle_sets(part.column("text_a"), size)
+                b, at_b = shingle_sets(part.column("text_b"), size)
+                centre = part.column("dst").to_numpy().view(np.uint64)
+                near, count, keys = np.zeros(part.num_rows, bool), [], []
+                for i in range(part.num_rows):
+                    x, y = a[at_a[i]:at_a[i + 1]], b[at_b[i]:at_b[i + 1]]
+                    own = np.setdiff1d(x, y, assume_unique=True)
+                    near[i] = len(x) - len(own) >= CROWD_SIMILARITY * (len(y) + len(own))
+                    if near[i]:
+                        own = own[:len(x) - int(np.ceil(round(100 * min_similarity) * len(x) / 100)) + 1]
+                        count.append(len(x))
+                        keys.append(mix(own + mix(centre[i:i + 1])).view(np.int64))
+                ends = np.cumsum([0, *map(len, keys)])
+                yield pa.RecordBatch.from_arrays(
+                    [*part.select(["src", "dst"]).filter(pa.array(near)).columns, pa.array(count, pa.int64()),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))],
+                    names=["id", "centre", "n_shingles", "keys"])
+    return lacking
+
+
+def crowd_pairs(crowds: DataFrame, folder: str) -> DataFrame:
+    """Possible links within crowds (``id, centre, n_shingles, keys``), as from ``candidate_pairs``."""
+    smallest = F.min(F.struct("n_shingles", "id")).alias("least")
+    pure = materialize(crowds.groupBy("centre").agg(smallest), f"{folder}/pure")
+    entries = crowds.select("id", "n_shingles", F.explode("keys").alias("key"))
+    shared = materialize(entries.groupBy("key").agg(F.count(F.lit(1)).alias("n"), smallest).where("n > 1"), f"{folder}/shared")
+    met = materialize(entries.join(shared, "key"), f"{folder}/met")
+    few = met.where(F.col("n").between(3, FEW))
+    sides = ("a", "n_a", "b", "n_b")
+    spokes = crowds.join(pure, "centre").unionByName(met, allowMissingColumns=True).select("id", "n_shingles", "least.id", "least.n_shingles")
+    return _ordered(spokes.toDF(*sides).unionByName(
+        few.select("key", "id", "n_shingles").toDF("key", "a", "n_a").join(few.select("key", "id", "n_shingles").toDF("key", "b", "n_b"), "key")
+        .where("a < b").select(*sides)))
 
 
 def _confirm(size: int, min_similarity: float):
@@ -154,14 +219,21 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     full = sketches.where("doc_id is not null and n_shingles > 0")
     same = materialize(full.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("id")), f"{folder}/same")
     nodes = full.join(same, ["set_a", "set_b"]).where("doc_id = id").select("id", "n_shingles", "signature").distinct()
-    pairs = materialize(candidate_pairs(nodes, folder).where(F.col("fewer") >= F.lit(min_similarity) * F.col("more")),
-                        f"{folder}/pairs")
-    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), f"{folder}/wanted")
+    similar_size = F.col("fewer") >= F.lit(min_similarity) * F.col("more")
+    pairs, main = candidate_pairs(nodes, folder)
+    pairs, main = materialize(pairs.where(similar_size), f"{folder}/pairs"), materialize(main, f"{folder}/main")
+    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+                         .unionByName(main.select(F.explode(F.array("id", "centre")).alias("doc_id"))).distinct(), f"{folder}/wanted")
     sides = materialize(texts.join(wanted, "doc_id").dropDuplicates(["doc_id"]), f"{folder}/texts")
-    links = (pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-             .join(sides.toDF("src", "text_a"), "src").join(sides.toDF("dst", "text_b"), "dst")
-             .select("src", "dst", "text_a", "text_b")
-             .mapInArrow(_confirm(shingle_words, min_similarity), "src long, dst long"))
+
+    def with_texts(pairs: DataFrame) -> DataFrame:
+        return (pairs.toDF("src", "dst").join(sides.toDF("src", "text_a"), "src").join(sides.toDF("dst", "text_b"), "dst")
+                .select("src", "dst", "text_a", "text_b"))
+
+    crowds = materialize(with_texts(main).mapInArrow(
+        _lacking(shingle_words, min_similarity), "id long, centre long, n_shingles long, keys array<long>"), f"{folder}/crowds")
+    pairs = pairs.select("a", "b").unionByName(crowd_pairs(crowds, folder).where(similar_size).select("a", "b")).distinct()
+    links = with_texts(pairs).mapInArrow(_confirm(shingle_words, min_similarity), "src long, dst long")
     links = materialize(links, f"{folder}/links")
     nodes = links.select(F.explode(F.array("src", "dst")).alias("node"))
     groups = materialize(connected_components(nodes, links), f"{folder}/groups")
