@@ -27,9 +27,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the first document of each group; rows without doc_id stay."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first row of each group, whatever its doc_id."""
+    # Stored, so that each row has the same key whenever it is read.
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), f"{job_dir(spark, 'corpus_rows')}/rows")
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    return rows.join(found.where(~F.col("kept")).select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tidewater.llm import (decontamination, language, mixing, near_duplicates, nearest, personal_data,
                            repeated_paragraphs, token_files, tokens, toxicity)
 
@@ -79,6 +80,13 @@ def test_near_duplicates_match_all_pairs(documents, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_pipeline_keeps_one_row_of_equal_texts(spark):
+    same, other = " ".join(words(60, 1)), " ".join(words(60, 2))
+    docs = spark.createDataFrame([(1, same), (1, same), (None, same), (None, same), (1, other), (2, None), (2, None)], "doc_id long, text string")
+    kept = [r["text"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(map(str, kept)) == sorted(map(str, [same, other, None, None]))
+
+
 def test_similar_pairs_in_a_boilerplate_crowd(spark):
     """Documents of similarity 0.77 to each other, and 0.82 in pairs."""
     boilerplate, rows = words(177, 1), []
