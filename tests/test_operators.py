@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tidewater.operators.components import connected_components
+from tidewater.operators.ordered import Running, ordered_scan
 from tidewater.operators.scan import carry_scan
 
 
@@ -37,6 +38,27 @@ def test_carry_scan_matches_brute_force(spark, cells, how, exclusive, descending
     assert {r.o: r.r for r in got.collect()} == _brute_scan(rows, how, exclusive, descending)
 
 
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([0, 0, 0, 1, 2]), st.one_of(st.none(), st.integers(-50, 50))), max_size=60),
+       st.booleans(), st.booleans(), st.booleans())
+def test_ordered_scan_matches_brute_force(spark, cells, exclusive, backwards, keyed):
+    """Several running values at once; most keys span parts, since a part holds few rows."""
+    rows = [(k if keyed else 0, i, v) for i, (k, v) in enumerate(cells)]
+    df = spark.createDataFrame(rows, "k int, o int, v int")
+    hows = ("last", "max", "sum")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    got = ordered_scan(df, ["k"] if keyed else [], ["o"],
+                       {how: Running(F.col("v"), how, exclusive, backwards) for how in hows}).collect()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(got) == len(rows)
+    for how in ("last", "max"):
+        assert {r.o: r[how] for r in got} == _brute_scan(rows, how, exclusive, backwards)
+    for r in got:
+        earlier = [v for k, o, v in rows if k == r.k and v is not None and
+                   ((o > r.o if backwards else o < r.o) or (o == r.o and not exclusive))]
+        assert r["sum"] == sum(earlier)
+
+
 def _union_find_labels(nodes, edges):
     parent = {n: n for n in nodes}
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.calendar import MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_to, utc_day, window_start_ms
 from tidewater.functions.readings import reading_value, rejection_reason
 from tidewater.operators.latest import latest_by_key
+from tidewater.operators.ordered import Running, ordered_scan
 from tidewater.operators.scan import carry_scan
 from tidewater.session import job_dir, materialize
 from tidewater.sources.records import distinct_records, read_dump
@@ -38,7 +39,6 @@ ALERT_KEY = "temp"
 RETENTION_MS = 86_400_000
 # Offset range per scan bucket for per-partition running values.
 OFFSET_BUCKET = 1 << 20
-_CHANGELOG_OFFSETS = 1 << 12
 
 
 def valid_readings(records: DataFrame) -> DataFrame:
@@ -154,17 +154,13 @@ def max_changelog(records: DataFrame, window_ms: int = ALERT_WINDOW_MS,
     """Uncached changelog of window maxima: one row per valid reading whose
     window's running maximum (by timestamp, partition, offset) exceeds the threshold.
 
-    Late readings can crowd one window, even one timestamp. A ``carry_scan``
-    therefore cuts each window by timestamp, partition and range of offsets,
-    and these parts are scanned in separate tasks.
+    Late readings can crowd one window, even one timestamp. ``ordered_scan`` spreads
+    such a crowd over several parts.
     """
     valid = (distinct_typed(records, valid_only=True)
              .withColumn("window_start_ms", window_start_ms(F.col("timestamp"), window_ms)))
-    order = ["timestamp", "partition", "offset"]
-    # Ordered like the readings: a bucket never begins before the one ahead of it ends.
-    part = F.struct(F.col("timestamp"), F.col("partition"), F.floor(F.col("offset") / _CHANGELOG_OFFSETS).alias("range"))
-    scanned = carry_scan(valid, keys=["window_start_ms"], order=order, value=F.col("reading"), bucket=part,
-                         out="max_temp", how="max")
+    scanned = ordered_scan(valid, ["window_start_ms"], ["timestamp", "partition", "offset"],
+                           {"max_temp": Running(F.col("reading"), "max")})
     return (scanned.where(F.col("max_temp") > threshold)
             .select("partition", "offset", "window_start_ms", "max_temp"))
 
