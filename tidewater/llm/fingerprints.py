@@ -73,13 +73,13 @@ def likeness(a: Column, b: Column) -> Column:
     def product(x: Column, y: Column) -> Column:
         return F.aggregate(F.zip_with(x, y, lambda p, q: p.cast("long") * q), F.lit(0).cast("long"), lambda s, p: s + p)
 
-    return F.when(a == b, 1.0).otherwise(F.greatest(F.lit(0.0), 2 * product(a, b) / (product(a, a) + product(b, b))))
+    return F.when(a == b, 1.0).when(a.isNotNull() & b.isNotNull(), F.greatest(F.lit(0.0), 2 * product(a, b) / (product(a, a) + product(b, b))))
 
 
 def as_text(fingerprint: Column) -> Column:
     """A fingerprint in Base64."""
     digits = F.transform(fingerprint, lambda x: F.lpad(F.hex(F.pmod(x.cast("long"), F.lit(_MODULUS))), 4, "0"))
-    return F.base64(F.unhex(F.array_join(digits, "")))
+    return F.translate(F.base64(F.unhex(F.array_join(digits, ""))), "\r\n", "")
 
 
 def compare_revisions(documents: DataFrame) -> DataFrame:
