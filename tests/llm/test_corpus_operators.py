@@ -100,6 +100,27 @@ def test_similar_pairs_in_a_boilerplate_crowd(spark):
     assert all(found[i] == found[i + 1] for i in similar)
 
 
+def test_every_link_in_a_crowd_of_shared_clauses(spark, monkeypatch):
+    """Contracts put together from one stock of clauses: most are nearly similar to all others."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 200_000)
+    stock, r = [words(12, 70_000 + i) for i in range(300)], random.Random(4)
+    texts = [[w for i in sorted(r.sample(range(300), 273)) for w in stock[i]] for _ in range(700)]
+    sets = [{hash(tuple(t[i:i + 5])) for i in range(len(t) - 4)} for t in texts]
+    place = {h: i for i, h in enumerate(set().union(*sets))}
+    held = np.zeros((len(sets), len(place)), np.float32)
+    for i, own in enumerate(sets):
+        held[i, [place[h] for h in own]] = 1
+    common, size = held @ held.T, held.sum(1)
+    component, links = list(range(700)), np.argwhere(100 * common >= 80 * (size[:, None] + size - common))
+    for _ in range(20):
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    assert 100 < len(set(component)) < 650
+    found = near_duplicates.near_duplicates(spark.createDataFrame(
+        [(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(component))
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 200])
 def test_benchmark_phrases(spark, documents, empty, block_bytes):
     base = words(120, 1)

@@ -15,13 +15,18 @@ proportion to the documents, and no group is ever paired in full.
 
 Documents that share boilerplate crowd the regions and hide the pairs among them that
 share more. So each is compared with its main centre, and those that resemble it are
-searched again by the shingles that the centre lacks: two similar documents of a crowd
-have one of these in common, or else both resemble the crowd's smallest document.
+searched again, without loss, by the shingles that the centre lacks. From rare to common,
+two similar documents have one of their first shingles in common:
+
+* if that shingle is rare, its few documents are all compared;
+* else the shingle is common in the crowd, or the centre has it too. Documents with such
+  first shingles are compared in blocks, all but those that are linked to the centre
+  anyway. This work grows with the square of their number, but only links leave a block.
 
 Candidates are then confirmed on the full shingle sets, and the links' connected components are the
-groups. Documents with equal sets are one node from the start. A link is missed only
-if no tree has the pair as neighbours or through a centre; with a similarity of 0.8
-that a lone pair shares no region in any tree has a chance of 0.36 ** 16.
+groups. Documents with equal sets are one node from the start. Outside of crowds, a link is
+missed only if no tree has the pair as neighbours or through a centre; with a similarity of
+0.8, that a lone pair shares no region in any tree has a chance of 0.36 ** 16.
 """
 
 from __future__ import annotations
@@ -45,8 +50,10 @@ TREES = 16
 DEPTH = 8
 #: Documents as similar as this to their centre are searched again.
 CROWD_SIMILARITY = 0.5
-#: Up to so many documents that share a shingle their centre lacks are all paired.
+#: A shingle of so many documents of a crowd is rare: they are paired directly, not in blocks.
 FEW = 16
+#: Shingles in a block of crowd members.
+BLOCK = 500_000
 _WIDTH = 4 * DEPTH
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 62, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -145,10 +152,10 @@ def candidate_pairs(nodes: DataFrame, folder: str) -> tuple[DataFrame, DataFrame
 
 
 def _lacking(size: int, min_similarity: float):
-    """For documents that resemble their centre, shingles that it lacks, as keys of the crowd.
+    """For documents that resemble their centre, the shingles that it lacks, as keys of the crowd.
 
     Of each set, any share of more than ``1 - min_similarity`` meets every similar set, if
-    taken in the same order. So that many are enough.
+    taken in the same order. So ``n_first`` are enough.
     """
     def lacking(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,30 +169,97 @@ def _lacking(size: int, min_similarity: float):
                     own = np.setdiff1d(x, y, assume_unique=True)
                     near[i] = len(x) - len(own) >= CROWD_SIMILARITY * (len(y) + len(own))
                     if near[i]:
-                        own = own[:len(x) - int(np.ceil(round(100 * min_similarity) * len(x) / 100)) + 1]
                         count.append(len(x))
                         keys.append(mix(own + mix(centre[i:i + 1])).view(np.int64))
                 ends = np.cumsum([0, *map(len, keys)])
+                first = [n - -(-round(100 * min_similarity) * n // 100) + 1 for n in count]
                 yield pa.RecordBatch.from_arrays(
-                    [*part.select(["src", "dst"]).filter(pa.array(near)).columns, pa.array(count, pa.int64()),
+                    [*part.select(["src", "dst"]).filter(pa.array(near)).columns, pa.array(count, pa.int64()), pa.array(first, pa.int64()),
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))],
-                    names=["id", "centre", "n_shingles", "keys"])
+                    names=["id", "centre", "n_shingles", "n_first", "keys"])
     return lacking
 
 
-def crowd_pairs(crowds: DataFrame, folder: str) -> DataFrame:
-    """Possible links within crowds (``id, centre, n_shingles, keys``), as from ``candidate_pairs``."""
-    smallest = F.min(F.struct("n_shingles", "id")).alias("least")
-    pure = materialize(crowds.groupBy("centre").agg(smallest), f"{folder}/pure")
-    entries = crowds.select("id", "n_shingles", F.explode("keys").alias("key"))
-    shared = materialize(entries.groupBy("key").agg(F.count(F.lit(1)).alias("n"), smallest).where("n > 1"), f"{folder}/shared")
-    met = materialize(entries.join(shared, "key"), f"{folder}/met")
-    few = met.where(F.col("n").between(3, FEW))
-    sides = ("a", "n_a", "b", "n_b")
-    spokes = crowds.join(pure, "centre").unionByName(met, allowMissingColumns=True).select("id", "n_shingles", "least.id", "least.n_shingles")
-    return _ordered(spokes.toDF(*sides).unionByName(
-        few.select("key", "id", "n_shingles").toDF("key", "a", "n_a").join(few.select("key", "id", "n_shingles").toDF("key", "b", "n_b"), "key")
-        .where("a < b").select(*sides)))
+def crowd_pairs(crowds: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Search crowds (``id, centre, n_shingles, n_first, keys``) by their members' first shingles.
+
+    Returns possible links, as from ``candidate_pairs``, and the members with common first
+    shingles, as ``id, centre, n_shingles``.
+    """
+    entries = crowds.select("id", F.explode("keys").alias("key"))
+    # Shingles of one document come first, but meet nothing.
+    shared = materialize(entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), f"{folder}/shared")
+    met = entries.join(shared, "key").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("met"))
+    own, found = F.size("keys"), F.coalesce(F.size("met"), F.lit(0))
+    first = materialize(
+        crowds.join(met, "id", "left")
+        .withColumn("first", F.when(found > 0, F.slice("met", F.lit(1), F.greatest(F.lit(0), F.col("n_first") - own + found).cast("int"))))
+        .select("id", "centre", "n_shingles", "first",
+                ((own < F.col("n_first")) | F.coalesce(F.exists("first", lambda k: k["n"] > FEW), F.lit(False))).alias("common")),
+        f"{folder}/first")
+    few = first.select("id", "n_shingles", F.explode("first").alias("k")).where(F.col("k.n") <= FEW).select("k.key", "id", "n_shingles")
+    pairs = few.toDF("key", "a", "n_a").join(few.toDF("key", "b", "n_b"), "key").where("a < b").select("a", "n_a", "b", "n_b")
+    return _ordered(pairs), first.where("common").select("id", "centre", "n_shingles")
+
+
+def blocks(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Deal the members of crowds to groups in which any two meet, unless both are linked to their centre.
+
+    Returns ``centre, i, j, id``: two blocks make a group. Every block holds about
+    ``BLOCK`` shingles.
+    """
+    tied = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    tied = tied.select(F.col("src").alias("id"), F.col("dst").alias("centre"), F.lit(True).alias("tied"))
+    members = members.join(tied, ["id", "centre"], "left").withColumn("open", F.col("tied").isNull() & (F.col("id") != F.col("centre")))
+    sizes = members.groupBy("centre").agg(*[
+        F.ceil(F.coalesce(F.sum(F.when(F.col("open") == is_open, F.col("n_shingles"))), F.lit(0)) / BLOCK).alias(name)
+        for name, is_open in (("n_open", True), ("n_tied", False))]).where("n_open > 0")
+    spread = F.xxhash64("id")
+    block = F.when(F.col("open"), F.pmod(spread, "n_open")).otherwise(F.col("n_open") + F.pmod(spread, F.greatest("n_tied", F.lit(1))))
+    every = F.col("n_open") + F.col("n_tied")
+    others = F.sequence(F.lit(0).cast("long"), F.when(F.col("open"), every).otherwise(F.col("n_open")) - 1)
+    return (members.join(sizes, "centre").withColumn("block", block)
+            .select("centre", "id", "block", every.alias("every"), F.explode(others).alias("other"))
+            .where("block != other or every = 1")
+            .select("centre", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id"))
+
+
+def _link_all(size: int, min_similarity: float):
+    """Links that connect what is similar in a group of documents (``id, text``), each with each compared.
+
+    Shingles that the same documents hold are one column of a matrix, whose product with
+    itself has the sizes of all common parts.
+    """
+    def link(group: pa.Table) -> pa.Table:
+        parts = [shingle_sets(part.column("text"), size) for batch in group.combine_chunks().to_batches() for part in slices(batch, "text")]
+        counts = np.concatenate([np.diff(first) for _, first in parts])
+        n = len(counts)
+        order = np.argsort(sets := np.concatenate([s for s, _ in parts]), kind="stable")
+        sets, doc = sets[order], np.repeat(np.arange(n), counts)[order]
+        begins = np.flatnonzero(np.concatenate([[True], sets[1:] != sets[:-1]]))
+        held = np.diff(np.append(begins, len(sets)))
+        holders = np.add.reduceat(mix(np.arange(1, n + 1, dtype=np.uint64))[doc], begins)
+        _, column, weight = np.unique(holders[held > 1], return_index=True, return_counts=True)
+        begins, held = begins[held > 1][column], held[held > 1][column]
+        common = np.diag(counts).astype(float)
+        for at in range(0, len(begins), 4096):
+            own = held[at:at + 4096]
+            upto = np.cumsum(own)
+            rows = doc[np.arange(upto[-1]) + np.repeat(begins[at:at + 4096] - upto + own, own)]
+            matrix = np.zeros((n, len(own)))
+            matrix[rows, np.repeat(np.arange(len(own)), own)] = 1
+            common += (matrix * weight[at:at + 4096]) @ matrix.T
+        np.fill_diagonal(common, counts)
+        similar = 100 * common >= round(100 * min_similarity) * (counts[:, None] + counts - common)
+        hub, rest = np.full(n, -1), np.ones(n, bool)
+        for i in range(n):
+            reached = rest & (np.arange(n) == i)
+            while reached.any():
+                hub[reached], rest[reached] = i, False
+                reached = similar[reached].any(0) & rest
+        ids = group.column("id").to_numpy()
+        return pa.table({"src": ids[hub], "dst": ids}).filter(pa.array(hub != np.arange(n)))
+    return link
 
 
 def _confirm(size: int, min_similarity: float):
@@ -231,10 +305,15 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
                 .select("src", "dst", "text_a", "text_b"))
 
     crowds = materialize(with_texts(main).mapInArrow(
-        _lacking(shingle_words, min_similarity), "id long, centre long, n_shingles long, keys array<long>"), f"{folder}/crowds")
-    pairs = pairs.select("a", "b").unionByName(crowd_pairs(crowds, folder).where(similar_size).select("a", "b")).distinct()
+        _lacking(shingle_words, min_similarity), "id long, centre long, n_shingles long, n_first long, keys array<long>"), f"{folder}/crowds")
+    rare, common = crowd_pairs(crowds, folder)
+    pairs = pairs.select("a", "b").unionByName(rare.where(similar_size).select("a", "b")).distinct()
     links = with_texts(pairs).mapInArrow(_confirm(shingle_words, min_similarity), "src long, dst long")
     links = materialize(links, f"{folder}/links")
+    dealt = materialize(blocks(common, links), f"{folder}/blocks")
+    within = (dealt.join(sides.toDF("id", "text"), "id").groupBy("centre", "i", "j")
+              .applyInArrow(_link_all(shingle_words, min_similarity), "src long, dst long"))
+    links = links.unionByName(materialize(within, f"{folder}/within"))
     nodes = links.select(F.explode(F.array("src", "dst")).alias("node"))
     groups = materialize(connected_components(nodes, links), f"{folder}/groups")
     groups = materialize(same.join(groups, same["id"] == groups["node"], "left")
