@@ -39,7 +39,7 @@ def test_carry_scan_matches_brute_force(spark, cells, how, exclusive, descending
 
 
 @settings(max_examples=12, deadline=None)
-@given(st.lists(st.tuples(st.sampled_from([0, 0, 0, 1, 2]), st.one_of(st.none(), st.integers(-50, 50))), max_size=60),
+@given(st.lists(st.tuples(st.sampled_from([0, 0, 0, 1, None]), st.one_of(st.none(), st.integers(-50, 50))), max_size=60),
        st.booleans(), st.booleans(), st.booleans())
 def test_ordered_scan_matches_brute_force(spark, cells, exclusive, backwards, keyed):
     """Several running values at once; most keys span parts, since a part holds few rows."""

@@ -54,7 +54,7 @@ class Running:
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], outputs: dict[str, Running]) -> DataFrame:
     """Add a column for each of ``outputs``: its running value per ``keys`` along ``order``.
 
-    Without keys, all rows are one sequence. Keys must not be null. ``order`` must decide
+    Without keys, all rows are one sequence. A null is a key like any other. ``order`` must decide
     between any two rows of a key, or the values of tied rows depend on the run. A ``sum``
     of no rows is 0, other values without a source are null.
     """
@@ -68,9 +68,9 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], outpu
     held = parts
     if keys:
         # A key in several parts is the first key of all of them but one.
-        first = (parts.groupBy(_PART).agg(F.min(F.struct(*keys)).alias("_first"))
-                 .select("_first.*").distinct())
-        held = parts.join(F.broadcast(first), keys)
+        first = parts.groupBy(_PART).agg(F.min(F.struct(*keys)).alias("_first")).select("_first").distinct()
+        # Keys are compared as structs, in which nulls are equal.
+        held = parts.join(F.broadcast(first), F.struct(*keys) == F.col("_first"))
     position = F.struct(*order)
     left = held.groupBy(*keys, _PART).agg(*[o.of_part(values[name], position).alias(values[name]) for name, o in outputs.items()])
 
@@ -78,11 +78,11 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], outpu
         ordered = Window.partitionBy(*within).orderBy(*[F.desc(c) if o.backwards else F.asc(c) for c in by])
         return ordered.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
 
-    carried = left.select(*keys, _PART, *[
+    carried = left.select(F.struct(*keys, _PART).alias("_at"), *[
         o.over(values[name], frame(o, keys, [_PART], True)).alias(f"_carried_{name}") for name, o in outputs.items()])
     scanned = parts.withColumns({
         name: o.over(values[name], frame(o, [*keys, _PART], order, o.exclusive)) for name, o in outputs.items()})
     # At most two rows for each part, whatever the number of keys.
-    joined = scanned.join(F.broadcast(carried), [*keys, _PART], "left")
+    joined = scanned.join(F.broadcast(carried), F.struct(*keys, _PART) == F.col("_at"), "left")
     return joined.select(*df.columns, *[
         o.joined(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, o in outputs.items()])

@@ -13,13 +13,14 @@ the first primary-key name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.calendar import hour_from_epoch_ms
 from tidewater.functions.cdc import (CHANGE_TYPES, COLUMN_NAMES, decode_envelope,
                                      is_schema_change, primary_key, route)
 from tidewater.operators.latest import latest_by_key
+from tidewater.operators.ordered import Running, ordered_scan
 from tidewater.session import job_dir
 from tidewater.sources.records import distinct_records, read_dump
 from tidewater.sources.sinks import write_table
@@ -185,6 +186,38 @@ def cdc_field_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return field_changes(read_dump(spark, source_dir, CHANGES))
 
 
+def lost_changes(records: DataFrame) -> DataFrame:
+    """Row changes that don't fit the change before them in the same row.
+
+    ``problem`` is ``exists`` for an insert of a row that is there, ``missing`` for an update
+    or delete of a deleted row, and ``differs`` if the row before an update or delete isn't as
+    the earlier change left it. A column that one side lacks counts as null. Changes without a
+    key or commit time are skipped.
+
+    The earlier change comes from an ordered scan, so a row that changes all the time is
+    spread over many tasks.
+    """
+    def columns(row: Column) -> Column:
+        present = F.filter(F.map_entries(row), lambda e: e["value"].isNotNull())
+        return F.coalesce(F.array_sort(present), F.array())
+
+    changes = row_changes(records).where(F.col("pk").isNotNull() & F.col("es").isNotNull()).select(
+        *MIRROR_KEY, *MIRROR_ORDER, "type", columns(F.col("before")).alias("before"), columns(F.col("after")).alias("after"))
+    scanned = ordered_scan(changes, MIRROR_KEY, MIRROR_ORDER,
+                           {"previous": Running(F.struct("partition", "offset", "type", "after"), exclusive=True)})
+    deleted = F.col("previous.type") == "DELETE"
+    problem = (F.when(F.col("type") == "INSERT", F.when(~deleted, "exists"))
+               .when(deleted, "missing").when(F.col("before") != F.col("previous.after"), "differs"))
+    return (scanned.where(F.col("previous").isNotNull()).withColumn("problem", problem).where(F.col("problem").isNotNull())
+            .select("partition", "offset", "row_index", *MIRROR_KEY, F.col("previous.partition").alias("previous_partition"),
+                    F.col("previous.offset").alias("previous_offset"), "problem"))
+
+
+def cdc_lost_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Signs of lost, repeated or reordered changes in the change topic dump."""
+    return lost_changes(read_dump(spark, source_dir, CHANGES))
+
+
 # ---------------------------------------------------------------- mirror tables
 
 def mirror_changes(records: DataFrame) -> DataFrame:

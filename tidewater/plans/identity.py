@@ -20,6 +20,7 @@ from tidewater.functions.calendar import MICROS_PER_MINUTE, utc_day
 from tidewater.functions.identity import decode_identity, encode_identity
 from tidewater.operators.asof import SIDE, asof_join
 from tidewater.operators.latest import latest_by_key
+from tidewater.operators.ordered import Running, ordered_scan
 from tidewater.operators.scan import carry_scan
 from tidewater.session import job_dir, materialize
 from tidewater.sources.records import distinct_records, read_dump
@@ -64,13 +65,17 @@ def registration_events(registrations: DataFrame) -> DataFrame:
     the phone equal to the key. Columns: phone, device_id, id_card,
     timestamp, topic, partition, offset, removed.
     """
-    dec = decode(registrations)
+    return table_events(decode(registrations))
+
+
+def table_events(dec: DataFrame, *carried: str) -> DataFrame:
+    """``registration_events`` of decoded records, with further columns ``carried`` along."""
     entries = (dec.where(~F.col("is_corrupt") & F.col("phone").isNotNull())
-               .select(*FIELDS, "timestamp", "topic", "partition", "offset", F.lit(False).alias("removed")))
+               .select(*FIELDS, "timestamp", "topic", "partition", "offset", F.lit(False).alias("removed"), *carried))
     removals = (dec.where(F.col("value_is_null") & F.col("key").isNotNull())
                 .select(F.col("key").alias("phone"), F.lit(None).cast("string").alias("device_id"),
                         F.lit(None).cast("string").alias("id_card"),
-                        "timestamp", "topic", "partition", "offset", F.lit(True).alias("removed")))
+                        "timestamp", "topic", "partition", "offset", F.lit(True).alias("removed"), *carried))
     return entries.unionByName(removals)
 
 
@@ -224,6 +229,65 @@ FROM enriched GROUP BY 1
 """
 
 
+def enrich_on_arrival(registrations: DataFrame, activity: DataFrame) -> DataFrame:
+    """Each activity with a phone completed from the entry current when the activity arrived.
+
+    A record arrives at the greatest timestamp that its partition has seen up to it, and
+    takes effect then, whatever its own timestamp. ``overtaken`` marks late activity: its
+    entry is of a later time than the activity itself. Columns: partition, offset, phone,
+    device_id, id_card, registered, overtaken.
+    """
+    def arrived(records: DataFrame) -> DataFrame:
+        return ordered_scan(distinct_records(decode(records)), ["topic", "partition"], ["offset"],
+                            {"arrival": Running(F.col("timestamp"), "max")})
+
+    entry = F.struct("removed", "device_id", "id_card", "timestamp")
+    events = table_events(arrived(registrations), "arrival").withColumn("entry", entry).withColumn("side", F.lit(0))
+    acts = arrived(activity).where(~F.col("is_corrupt") & F.col("phone").isNotNull()).withColumn("side", F.lit(1))
+    both = acts.select(*FIELDS, "timestamp", "partition", "offset", "arrival", "side").unionByName(
+        events.select("phone", "partition", "offset", "arrival", "side", "entry"), allowMissingColumns=True)
+    found = ordered_scan(both, ["phone"], ["arrival", "side", "partition", "offset"], {"current": Running(F.col("entry"))})
+    registered = F.coalesce(~F.col("current.removed"), F.lit(False))
+    return found.where("side = 1").select(
+        "partition", "offset", "phone", *[F.coalesce(F.when(registered, F.col(f"current.{c}")), F.col(c)).alias(c) for c in FIELDS[1:]],
+        registered.alias("registered"), (registered & (F.col("current.timestamp") > F.col("timestamp"))).alias("overtaken"))
+
+
+def identity_enrichment_late_policy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enrichment in order of arrival over both topic dumps, with overtaken activity marked."""
+    return enrich_on_arrival(read_dump(spark, source_dir, REGISTRATIONS), read_dump(spark, source_dir, ACTIVITY))
+
+
+IDENTITY_ENRICHMENT_LATE_POLICY_SQL = """
+WITH r AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value, 0 AS side FROM registration_records
+  UNION ALL
+  SELECT DISTINCT topic, "partition", "offset", "timestamp", NULL, value, 1 FROM activity_records
+), a AS (
+  SELECT *, value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT' AS ok,
+         max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS arrival
+  FROM r
+), e AS (
+  SELECT side, "partition", "offset", "timestamp", arrival, false AS removed,
+         coalesce(json_extract_string(value, '$.Phone'), json_extract_string(value, '$.phone')) AS phone,
+         coalesce(json_extract_string(value, '$.DeviceId'), json_extract_string(value, '$.deviceId')) AS device_id,
+         coalesce(json_extract_string(value, '$.IdCard'), json_extract_string(value, '$.idCard')) AS id_card
+  FROM a WHERE ok
+  UNION ALL
+  SELECT side, "partition", "offset", "timestamp", arrival, true, key, NULL, NULL FROM a WHERE side = 0 AND value IS NULL
+), s AS (
+  SELECT *, last_value(CASE WHEN side = 0 THEN {'r': removed, 'd': device_id, 'c': id_card, 't': "timestamp"} END IGNORE NULLS)
+              OVER (PARTITION BY phone ORDER BY arrival, side, "partition", "offset"
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cur
+  FROM e WHERE phone IS NOT NULL
+)
+SELECT "partition", "offset", phone, coalesce(CASE WHEN NOT cur.r THEN cur.d END, device_id) AS device_id,
+       coalesce(CASE WHEN NOT cur.r THEN cur.c END, id_card) AS id_card, coalesce(NOT cur.r, false) AS registered,
+       coalesce(NOT cur.r AND cur.t > "timestamp", false) AS overtaken
+FROM s WHERE side = 1
+"""
+
+
 def snapshot_enrich(registrations: DataFrame, activity: DataFrame) -> DataFrame:
     """Each activity with a phone completed from the final identity table.
 

@@ -13,13 +13,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.calendar import utc_day
+from tidewater.functions.calendar import MICROS_PER_MINUTE, utc_day
 from tidewater.operators.components import connected_components
 from tidewater.plans.identity import ACTIVITY, REGISTRATIONS, decode
-from tidewater.session import job_dir
+from tidewater.session import job_dir, materialize
 from tidewater.sources.records import distinct_records, read_dump
 from tidewater.sources.sinks import write_table
 
@@ -27,16 +27,20 @@ POSITION = ["topic", "partition", "offset"]
 NODE_TYPES = {"phone": "phone", "device_id": "device", "id_card": "idcard"}
 
 
+def node_names() -> Column:
+    """Names of a decoded record's nodes."""
+    names = [F.when(F.col(c).isNotNull() & (F.col(c) != ""), F.concat(F.lit(f"{t}:"), F.col(c)))
+             for c, t in NODE_TYPES.items()]
+    return F.filter(F.array(*names), lambda x: x.isNotNull())
+
+
 def record_nodes(registrations: DataFrame, activity: DataFrame) -> DataFrame:
     """Per distinct non-corrupt record: its position, ``day`` and ``nodes``, its node names (possibly empty)."""
     def prepared(records: DataFrame) -> DataFrame:
         return distinct_records(decode(records.select(
             "topic", "partition", "offset", "timestamp", "key", "value")))
     dec = prepared(registrations).unionByName(prepared(activity)).where(~F.col("is_corrupt"))
-    names = [F.when(F.col(c).isNotNull() & (F.col(c) != ""), F.concat(F.lit(f"{t}:"), F.col(c)))
-             for c, t in NODE_TYPES.items()]
-    return dec.select(*POSITION, utc_day(F.col("timestamp")).alias("day"),
-                      F.filter(F.array(*names), lambda x: x.isNotNull()).alias("nodes"))
+    return dec.select(*POSITION, utc_day(F.col("timestamp")).alias("day"), node_names().alias("nodes"))
 
 
 def graph(record_node_lists: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -65,6 +69,47 @@ def identity_graph_components(spark: SparkSession, source_dir: str) -> DataFrame
     return components(read_dump(spark, source_dir, REGISTRATIONS), read_dump(spark, source_dir, ACTIVITY))
 
 
+# ---------------------------------------------------------------- sessions
+
+SESSION_GAP_MINUTES = 30
+
+
+def activity_sessions(registrations: DataFrame, activity: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Activity of each identity, over all its phones and devices, split where it pauses.
+
+    A session ends when nothing follows for more than ``gap_minutes``. Columns: component,
+    session_start, session_end, activities, and the numbers of distinct phones and devices.
+
+    Records less than the gap apart share a session, so all of one time slot as wide as the
+    gap do. Activity is first summed up by slot, which combines map-side; sessions are then
+    joined from slots, of which even the busiest identity has few.
+    """
+    folder, gap = job_dir(activity.sparkSession, "activity_sessions"), gap_minutes * MICROS_PER_MINUTE
+    labels = connected_components(*graph(record_nodes(registrations, activity)))
+    acts = (distinct_records(decode(activity)).where(~F.col("is_corrupt"))
+            .withColumn("node", F.array_min(node_names())).where(F.col("node").isNotNull())
+            .withColumn("slot", F.floor(F.unix_micros("timestamp") / F.lit(gap))))
+    what = [F.when(F.col(c) != "", F.col(c)).alias(c) for c in ("phone", "device_id")]
+    span = [F.min("first").alias("first"), F.max("last").alias("last")]
+    by_node = acts.groupBy("node", "slot", *what).agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("n"))
+    facts = materialize(by_node.join(labels, "node").groupBy("component", "slot", "phone", "device_id").agg(*span, F.sum("n").alias("n")),
+                        f"{folder}/facts")
+    in_order = Window.partitionBy("component").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    slots = (facts.groupBy("component", "slot").agg(*span)
+             .withColumn("starts", F.when(F.coalesce(pause > gap, F.lit(True)), F.col("first")))
+             .select("component", "slot", F.last("starts", ignorenulls=True).over(in_order).alias("session_start")))
+    return facts.join(slots, ["component", "slot"]).groupBy("component", "session_start").agg(
+        F.max("last").alias("session_end"), F.sum("n").alias("activities"),
+        F.count_distinct("phone").alias("phones"), F.count_distinct("device_id").alias("devices"))
+
+
+def identity_activity_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions of every identity in both topic dumps."""
+    return activity_sessions(read_dump(spark, source_dir, REGISTRATIONS), read_dump(spark, source_dir, ACTIVITY))
+
+
 # ---------------------------------------------------------------- daily increments
 
 _STATE = "node STRING, component STRING"

@@ -462,3 +462,49 @@ WITH v AS (
 SELECT sensor, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1000000 AS gap_seconds
 FROM p WHERE epoch_us(gap_end) - epoch_us(gap_start) > 600000000
 """
+
+
+# ---------------------------------------------------------------- alert episodes
+
+def alert_episodes(records: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
+    """Each sensor's runs of successive valid readings above ``threshold``, however far apart.
+
+    Columns: the position of the first reading, sensor, start_time, end_time, peak, readings
+    (how many) and cleared_at, the time of the next reading after the run.
+
+    All readings of a run, and the one that ends it, have the same last reading at or below
+    the threshold before them. So one ordered scan finds the runs and a grouped aggregate,
+    combined map-side, describes them; a busy sensor is spread over many tasks.
+    """
+    position = F.struct("timestamp", "partition", "offset")
+    high = F.col("reading") > threshold
+    scanned = ordered_scan(_valid_keyed_readings(records), ["key"], ["timestamp", "partition", "offset"],
+                           {"calm": Running(F.when(~high, position), exclusive=True)})
+    runs = scanned.groupBy("key", "calm").agg(
+        F.min(F.when(high, position)).alias("first"), F.max(F.when(high, F.col("timestamp"))).alias("end_time"),
+        F.max(F.when(high, F.col("reading"))).alias("peak"), F.count(F.when(high, 1)).alias("readings"),
+        F.min(F.when(~high, F.col("timestamp"))).alias("cleared_at"))
+    return runs.where("readings > 0").select(
+        F.col("first.partition").alias("first_partition"), F.col("first.offset").alias("first_offset"),
+        F.col("key").alias("sensor"), F.col("first.timestamp").alias("start_time"), "end_time", "peak", "readings", "cleared_at")
+
+
+def sensor_alert_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alert episodes of every sensor in the reading topic dump."""
+    return alert_episodes(read_dump(spark, source_dir, READINGS))
+
+
+SENSOR_ALERT_EPISODES_SQL = """
+WITH v AS (
+  SELECT DISTINCT "partition" AS p, "offset" AS o, "timestamp" AS t, key, TRY_CAST(value AS INTEGER) AS reading
+  FROM reading_records
+  WHERE key IS NOT NULL AND regexp_full_match(value, '[+-]?[0-9]+') AND TRY_CAST(value AS INTEGER) IS NOT NULL
+), s AS (
+  SELECT *, count(*) FILTER (WHERE reading <= 20) OVER w AS run, lead(t) OVER w AS next_time
+  FROM v WINDOW w AS (PARTITION BY key ORDER BY t, p, o)
+)
+SELECT arg_min(p, (t, p, o)) AS first_partition, arg_min(o, (t, p, o)) AS first_offset, key AS sensor,
+       min(t) AS start_time, max(t) AS end_time, max(reading) AS peak, count(*) AS readings,
+       arg_max({'t': next_time}, (t, p, o)).t AS cleared_at
+FROM s WHERE reading > 20 GROUP BY key, run
+"""
