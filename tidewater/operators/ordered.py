@@ -51,19 +51,23 @@ class Running:
         return F.greatest(inner, carried) if self.how == "max" else F.coalesce(inner, F.lit(0)) + F.coalesce(carried, F.lit(0))
 
 
-def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], outputs: dict[str, Running]) -> DataFrame:
+def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], outputs: dict[str, Running],
+                 folder: str | None = None) -> DataFrame:
     """Add a column for each of ``outputs``: its running value per ``keys`` along ``order``.
 
     Without keys, all rows are one sequence. A null is a key like any other. ``order`` must decide
     between any two rows of a key, or the values of tied rows depend on the run. A ``sum``
     of no rows is 0, other values without a source are null.
+
+    The parts are stored below the session's checkpoint folder, or in ``folder``, which
+    must be new, for callers that remove them once the result is stored.
     """
     keys, order = list(keys), list(order)
     values = {name: f"_value_{name}" for name in outputs}
     parts = materialize(
         df.withColumns({values[name]: o.value for name, o in outputs.items()})
         .repartitionByRange(*keys, *order).withColumn(_PART, F.spark_partition_id()),
-        f"{job_dir(df.sparkSession, 'ordered_scan')}/parts")
+        f"{folder or job_dir(df.sparkSession, 'ordered_scan')}/parts")
 
     held = parts
     if keys:

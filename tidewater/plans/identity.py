@@ -264,17 +264,18 @@ WITH r AS (
   UNION ALL
   SELECT DISTINCT topic, "partition", "offset", "timestamp", NULL, value, 1 FROM activity_records
 ), a AS (
-  SELECT *, value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT' AS ok,
+  SELECT * EXCLUDE (value), value IS NULL AS empty,
+         CASE WHEN json_valid(value) THEN CASE WHEN json_type(value) = 'OBJECT' THEN value END END AS good,
          max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS arrival
   FROM r
 ), e AS (
   SELECT side, "partition", "offset", "timestamp", arrival, false AS removed,
-         coalesce(json_extract_string(value, '$.Phone'), json_extract_string(value, '$.phone')) AS phone,
-         coalesce(json_extract_string(value, '$.DeviceId'), json_extract_string(value, '$.deviceId')) AS device_id,
-         coalesce(json_extract_string(value, '$.IdCard'), json_extract_string(value, '$.idCard')) AS id_card
-  FROM a WHERE ok
+         coalesce(json_extract_string(good, '$.Phone'), json_extract_string(good, '$.phone')) AS phone,
+         coalesce(json_extract_string(good, '$.DeviceId'), json_extract_string(good, '$.deviceId')) AS device_id,
+         coalesce(json_extract_string(good, '$.IdCard'), json_extract_string(good, '$.idCard')) AS id_card
+  FROM a WHERE good IS NOT NULL
   UNION ALL
-  SELECT side, "partition", "offset", "timestamp", arrival, true, key, NULL, NULL FROM a WHERE side = 0 AND value IS NULL
+  SELECT side, "partition", "offset", "timestamp", arrival, true, key, NULL, NULL FROM a WHERE side = 0 AND empty
 ), s AS (
   SELECT *, last_value(CASE WHEN side = 0 THEN {'r': removed, 'd': device_id, 'c': id_card, 't': "timestamp"} END IGNORE NULLS)
               OVER (PARTITION BY phone ORDER BY arrival, side, "partition", "offset"
@@ -323,12 +324,16 @@ FROM act a LEFT JOIN tbl t ON a.phone = t.phone
 """
 
 
-def publish_enriched(enriched: DataFrame, path: str) -> None:
-    """Write enriched identities as records keyed by phone with a JSON value."""
-    write_table(enriched.select(
+def enriched_records(enriched: DataFrame) -> DataFrame:
+    """Enriched identities as records keyed by phone with a JSON value, and their source position."""
+    return enriched.select(
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
         F.col("phone").alias("key"),
-        encode_identity(F.col("phone"), F.col("device_id"), F.col("id_card")).alias("value")), path)
+        encode_identity(F.col("phone"), F.col("device_id"), F.col("id_card")).alias("value"))
+
+
+def publish_enriched(enriched: DataFrame, path: str) -> None:
+    write_table(enriched_records(enriched), path)
 
 
 def identity_enrichment_publish(spark: SparkSession, source_dir: str) -> DataFrame:

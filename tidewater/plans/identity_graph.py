@@ -21,7 +21,7 @@ from tidewater.operators.components import connected_components
 from tidewater.plans.identity import ACTIVITY, REGISTRATIONS, decode
 from tidewater.session import job_dir, materialize
 from tidewater.sources.records import distinct_records, read_dump
-from tidewater.sources.sinks import write_table
+from tidewater.sources.sinks import committed, write_table
 
 POSITION = ["topic", "partition", "offset"]
 NODE_TYPES = {"phone": "phone", "device_id": "device", "id_card": "idcard"}
@@ -116,16 +116,6 @@ _STATE = "node STRING, component STRING"
 _PROGRESS = "topic STRING, partition INT, next LONG"
 
 
-def _committed(spark: SparkSession, path: str) -> list[str]:
-    """Folders under ``path`` that were written in full, in order of name."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.listStatus(p) if fs.exists(p) else []
-    return sorted(f"{path}/{st.getPath().getName()}" for st in found
-                  if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
-
-
 def merge_day(state: DataFrame | None, day_nodes: DataFrame) -> DataFrame:
     """Merge one increment's records into the stored ``node, component`` table.
 
@@ -174,7 +164,7 @@ def run_incremental(spark: SparkSession, registrations: DataFrame, activity: Dat
     aren't read again. Progress is stored after the last day; a run that stopped before
     is repeated from the stored table, where merging a record twice changes nothing.
     """
-    progress, states = _committed(spark, f"{work_dir}/progress"), _committed(spark, f"{work_dir}/state")
+    progress, states = committed(spark, f"{work_dir}/progress"), committed(spark, f"{work_dir}/state")
 
     def new(records: DataFrame) -> DataFrame:
         if not progress:

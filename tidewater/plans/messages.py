@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tidewater.functions.calendar import format_12h_utc
 from tidewater.functions.messages import decode_message, encode_message, render_message
 from tidewater.session import job_dir
-from tidewater.sources.records import distinct_records, read_dump
-from tidewater.sources.sinks import read_table, write_table
+from tidewater.sources.records import distinct_records, read_dump, read_retries
+from tidewater.sources.sinks import VersionedTable, read_table, write_table
 
 MESSAGES = "message_records"
 MESSAGE_COLUMNS = ["partition", "offset", "id", "msg", "send_time"]
@@ -81,12 +81,17 @@ SELECT "partition", "offset", id, msg, send_time, is_corrupt FROM m
 """
 
 
-def hold_back(records: DataFrame, held_id: str = HELD_ID) -> DataFrame:
-    """Lenient decode plus ``status``: invalid (corrupt or no id), held (id ``held_id``) or accepted."""
+def classify(records: DataFrame, held_id: str = HELD_ID) -> DataFrame:
+    """Lenient decode plus ``topic`` and ``status``: invalid (corrupt or no id), held (id ``held_id``) or accepted."""
     status = (F.when(F.col("is_corrupt") | F.col("id").isNull(), F.lit("invalid"))
               .when(F.col("id") == held_id, F.lit("held"))
               .otherwise(F.lit("accepted")))
-    return decode_lenient(records).withColumn("status", status).select(*MESSAGE_COLUMNS, "status")
+    return _decoded(records, "sendTime").withColumn("status", status).select("topic", *MESSAGE_COLUMNS, "status")
+
+
+def hold_back(records: DataFrame, held_id: str = HELD_ID) -> DataFrame:
+    """Messages with their ``status``, see ``classify``."""
+    return classify(records, held_id).drop("topic")
 
 
 def message_hold_back(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -103,6 +108,51 @@ FROM m
 """
 
 
+# ---------------------------------------------------------------- retries
+
+def message_store(path: str) -> VersionedTable:
+    """Stored messages with their status, in one folder per status, and the number of retries."""
+    return VersionedTable(path, "topic STRING, partition INT, offset BIGINT, id STRING, msg STRING, send_time STRING, "
+                                "attempts BIGINT, withheld BOOLEAN, status STRING", ["status"])
+
+
+def merge_retries(store: VersionedTable, retries: DataFrame) -> DataFrame:
+    """Merge the log of retries into the stored messages and return them.
+
+    A held message becomes accepted once any attempt has succeeded. Attempts on messages
+    that were never withheld are ignored. ``retries`` is the whole log so far, so merging
+    it again changes nothing.
+    """
+    stored = store.read(retries.sparkSession)
+    outcomes = retries.groupBy("topic", "partition", "offset").agg(
+        F.coalesce(F.bool_or("succeeded"), F.lit(False)).alias("_done"), F.count_distinct("attempt_time").alias("_tried"))
+    tried = stored.where("withheld").join(outcomes, ["topic", "partition", "offset"], "left").select(
+        *[F.col(c) for c in stored.columns if c not in ("attempts", "status")], F.coalesce("_tried", F.lit(0)).alias("attempts"),
+        F.when(F.col("_done"), "accepted").otherwise(F.col("status")).alias("status"))
+    return store.replace(stored.where("not withheld").unionByName(tried))
+
+
+def message_retry_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the messages, then take up the held ones by what became of their retries."""
+    store = message_store(job_dir(spark, "message_retry_replay") + "/messages")
+    store.replace(classify(read_dump(spark, source_dir, MESSAGES))
+                  .withColumn("attempts", F.lit(0).cast("long")).withColumn("withheld", F.col("status") == "held"))
+    return merge_retries(store, read_retries(spark, source_dir)).select(*MESSAGE_COLUMNS, "status", "attempts")
+
+
+MESSAGE_RETRY_REPLAY_SQL = _LENIENT_SQL + """
+, tries AS (
+  SELECT "partition", "offset", coalesce(bool_or(succeeded), false) AS done, count(DISTINCT attempt_time) AS n
+  FROM message_retries WHERE topic = 'app-messages' GROUP BY ALL
+)
+SELECT "partition", "offset", id, msg, send_time,
+       CASE WHEN is_corrupt OR id IS NULL THEN 'invalid' WHEN id = '3' AND NOT coalesce(done, false) THEN 'held'
+            ELSE 'accepted' END AS status,
+       CASE WHEN id = '3' THEN coalesce(n, 0) ELSE 0 END AS attempts
+FROM m LEFT JOIN tries USING ("partition", "offset")
+"""
+
+
 def first_deliveries(records: DataFrame) -> DataFrame:
     """One row per message id: its first delivery by (timestamp, partition, offset) and the delivery count.
 

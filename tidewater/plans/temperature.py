@@ -119,11 +119,11 @@ HAVING max(TRY_CAST(value AS INTEGER)) > 20
 """
 
 
-def alert_records(alert_rows: DataFrame) -> DataFrame:
-    """Alert windows as records: windowed key bytes and the maximum as text."""
+def alert_records(alert_rows: DataFrame, *carried: str) -> DataFrame:
+    """Alert windows as records: windowed key bytes and the maximum as text, then columns ``carried`` along."""
     return alert_rows.select(
         windowed_key_bytes(F.col("key"), F.col("window_start_ms")).alias("key"),
-        F.encode(F.col("max_temp").cast("string"), "UTF-8").alias("value"))
+        F.encode(F.col("max_temp").cast("string"), "UTF-8").alias("value"), *carried)
 
 
 def publish_alerts(alert_rows: DataFrame, path: str) -> None:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,3 +95,16 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+@contextmanager
+def scratch(spark: SparkSession, job: str) -> Iterator[str]:
+    """A fresh folder for intermediate tables, removed at the end.
+
+    For results that are stored by then: a lazy frame can't be read once its tables are gone.
+    """
+    folder = job_dir(spark, job)
+    try:
+        yield folder
+    finally:
+        remove_own_folder(spark, folder)

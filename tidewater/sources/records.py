@@ -50,6 +50,16 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
+RETRY_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType(), False),
+    T.StructField("partition", T.IntegerType(), False),
+    T.StructField("offset", T.LongType(), False),
+    T.StructField("attempt_time", T.TimestampType(), False),
+    T.StructField("succeeded", T.BooleanType(), True),
+    T.StructField("error", T.StringType(), True),
+])
+
+
 def table_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
@@ -78,6 +88,11 @@ def read_commits(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(COMMIT_SCHEMA).parquet(table_path(source_dir, "consumer_commits"))
 
 
+def read_retries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The log of attempts to process withheld messages again."""
+    return spark.read.schema(RETRY_SCHEMA).parquet(table_path(source_dir, "message_retries"))
+
+
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 

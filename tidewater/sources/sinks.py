@@ -10,6 +10,7 @@ protocol), so a retried job never leaves half a topic behind.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,41 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def committed(spark: SparkSession, path: str) -> list[str]:
+    """Folders under ``path`` that were written in full, in order of name."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.listStatus(p) if fs.exists(p) else []
+    return sorted(f"{path}/{st.getPath().getName()}" for st in found
+                  if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """A stored table that is replaced as a whole, in one step.
+
+    Each version has a folder of its own. Readers take the last one that was written in
+    full, so they see the old rows until all new ones are there, and a job that stops
+    halfway changes nothing. Versions have numbers; a half-written one is written again.
+    """
+
+    path: str
+    schema: str
+    partition_by: Sequence[str] = ()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        versions = committed(spark, self.path)
+        return spark.read.schema(self.schema).parquet(versions[-1]) if versions else spark.createDataFrame([], self.schema)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, which may be derived from the present version, as the next one."""
+        spark = rows.sparkSession
+        number = len(committed(spark, self.path))
+        write_table(rows, f"{self.path}/{number:08d}", self.partition_by, mode="overwrite")
+        return self.read(spark)
+
+
 def write_topic_folder(records: DataFrame, path: str, partition_by: Sequence[str] = (),
                        mode: str = "errorifexists") -> None:
     """Publish records (``key``/``value`` as BINARY or STRING) to a Parquet topic folder."""

@@ -8,20 +8,33 @@ from pyspark.sql import functions as F
 from tidewater.plans.cdc import CHANGES, MIRROR_KEY, MIRROR_ORDER, ROUTE_COLUMNS, decode, mirror_changes, routed
 from tidewater.session import job_dir
 from tidewater.sources.records import read_stream_dump
-from tidewater.streaming.runner import UpdateTable, run_available
+from tidewater.streaming.positions import remember, unseen
+from tidewater.streaming.runner import UpdateTable, read_folder, run_available
+
+
+ROUTED_SCHEMA = ("partition INT, offset BIGINT, batch_id INT, database STRING, table_name STRING, type STRING, "
+                 "route STRING, trigger BIGINT")
 
 
 def run_routing(changes: DataFrame, work_dir: str) -> DataFrame:
-    """Route a streaming record frame of change events into ``routes/route=<route>``;
+    """Route a streaming record frame of change events into ``routes/trigger=<n>/route=<route>``;
     returns the routed events.
 
-    Positions are de-duplicated in the state store and the file sink commits
-    each micro-batch exactly once, so restarts neither lose nor repeat events.
+    A log of positions keeps copies out, and a trigger that is tried again overwrites its
+    own folder, so restarts neither lose nor repeat events.
     """
-    writer = (routed(decode(changes)).writeStream.outputMode("append").format("parquet")
-              .partitionBy("route").option("path", f"{work_dir}/routes"))
-    run_available(writer, f"{work_dir}/checkpoint")
-    return changes.sparkSession.read.parquet(f"{work_dir}/routes").select(*ROUTE_COLUMNS)
+    log = f"{work_dir}/positions"
+
+    def store(batch: DataFrame, trigger: int) -> None:
+        fresh = unseen(batch, trigger, log).persist()
+        (routed(decode(fresh, dedupe=False)).write.mode("overwrite").partitionBy("route")
+         .parquet(f"{work_dir}/routes/trigger={trigger}"))
+        remember(fresh, trigger, log)
+        fresh.unpersist()
+
+    records = changes.select("topic", "partition", "offset", "timestamp", "value")
+    run_available(records.writeStream.foreachBatch(store), f"{work_dir}/checkpoint")
+    return read_folder(changes.sparkSession, f"{work_dir}/routes", ROUTED_SCHEMA).select(*ROUTE_COLUMNS)
 
 
 def run_routing_stream(spark: SparkSession, source_dir: str, work_dir: str,

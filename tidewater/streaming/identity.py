@@ -3,30 +3,27 @@
 The table is a streaming ``max_by`` per phone in update mode: the state
 store holds one entry per phone, each trigger emits the phones that
 changed, and a re-delivered record cannot change the maximum. Enrichment
-keeps the current entry per phone in ``applyInPandasWithState`` and
-completes activity in arrival order.
+keeps its own table, stored by each trigger for the next ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidewater.plans.identity import ACTIVITY, FIELDS, REGISTRATIONS, decode, registration_events
-from tidewater.session import job_dir
-from tidewater.sources.records import distinct_records, read_stream_dump
-from tidewater.streaming.runner import UpdateTable, run_available
+from tidewater.functions.identity import decode_identity
+from tidewater.operators.ordered import Running, ordered_scan
+from tidewater.plans.identity import ACTIVITY, FIELDS, REGISTRATIONS, decode, enriched_records, registration_events
+from tidewater.session import job_dir, scratch
+from tidewater.sources.records import read_stream_dump
+from tidewater.streaming.positions import remember, unseen
+from tidewater.streaming.runner import Publisher, UpdateTable, read_batches, run_available, topic_folder
 
 TABLE_SCHEMA = "phone STRING, device_id STRING, id_card STRING, updated_at TIMESTAMP, removed BOOLEAN"
 
 
 def table_updates(registrations: DataFrame) -> DataFrame:
-    """Streaming identity table: per phone, its last event by (timestamp, partition, offset)."""
+    """Identity table of a batch or stream: per phone, its last event by (timestamp, partition, offset)."""
     events = registration_events(registrations)
     last = (events.groupBy("phone")
             .agg(F.max_by(F.struct("device_id", "id_card", "timestamp", "removed"),
@@ -55,92 +52,77 @@ def identity_table_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- enrichment
 
-EVENT_COLUMNS = ["phone", "timestamp", "side", "partition", "offset", "removed", "device_id", "id_card"]
-ENRICHED_SCHEMA = ("partition INT, offset BIGINT, timestamp TIMESTAMP, phone STRING, "
-                   "device_id STRING, id_card STRING, registered BOOLEAN")
-STATE_SCHEMA = "present BOOLEAN, device_id STRING, id_card STRING"
+ENRICHED_SCHEMA = "partition INT, offset BIGINT, phone STRING, device_id STRING, id_card STRING, registered BOOLEAN"
 
 
-def _enrich_group(key: tuple, chunks: Iterator[pd.DataFrame],
-                  state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one phone's events of a micro-batch in order, completing its activity.
+def enrich_batch(table: DataFrame, registrations: DataFrame, activity: DataFrame, folder: str) -> DataFrame:
+    """Complete a trigger's activity from the stored table and the trigger's own registrations.
 
-    The rows of one phone in one micro-batch arrive as several chunks; they
-    are sorted together by (timestamp, registrations first, partition,
-    offset). Each row finds the last registration event at or before it
-    (a running maximum of row indices), falling back to the entry kept in
-    state from earlier micro-batches. The entry current at the end is stored.
+    Stored entries count as events before all new ones, which come in order of (timestamp,
+    registrations first, partition, offset). An ordered scan carries the entry current at
+    each activity, so a phone with most of the records is spread over many tasks.
     """
-    parts = list(chunks)
-    ev = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    order = np.lexsort((ev["offset"].to_numpy(), ev["partition"].to_numpy(),
-                        ev["side"].to_numpy(), ev["timestamp"].to_numpy()))
-    side = ev["side"].to_numpy()[order]
-    removed = ev["removed"].to_numpy(dtype=bool)[order]
-    dev_in = ev["device_id"].to_numpy(dtype=object)[order]
-    card_in = ev["id_card"].to_numpy(dtype=object)[order]
-    prev_present, prev_device, prev_card = state.get if state.exists else (False, None, None)
-    is_reg = side == 0
-    last = np.maximum.accumulate(np.where(is_reg, np.arange(len(side)), -1))
-    has = last >= 0
-    idx = np.where(has, last, 0)
-    present = np.where(has, ~removed[idx], prev_present)
-    device = np.where(present, np.where(has, dev_in[idx], prev_device), None)
-    card = np.where(present, np.where(has, card_in[idx], prev_card), None)
-    acts = order[~is_reg]
-    keep = ~is_reg
-    yield pd.DataFrame({
-        "partition": ev["partition"].to_numpy()[acts], "offset": ev["offset"].to_numpy()[acts],
-        "timestamp": ev["timestamp"].to_numpy()[acts], "phone": ev["phone"].to_numpy(dtype=object)[acts],
-        "device_id": np.where(pd.isna(device), dev_in, device)[keep],
-        "id_card": np.where(pd.isna(card), card_in, card)[keep],
-        "registered": present[keep].astype(bool)})
-    if len(side):
-        state.update((bool(present[-1]), device[-1], card[-1]))
-
-
-def enrichment_events(registrations: DataFrame, activity: DataFrame) -> DataFrame:
-    """Table events and activity of both streams, tagged by side, keyed by phone."""
-    regs = distinct_records(registrations.select("topic", "partition", "offset", "timestamp",
-                                                 "key", "value"))
-    table = (registration_events(regs)
-             .select("phone", "timestamp", F.lit(0).alias("side"), "partition", "offset",
-                     "removed", "device_id", "id_card"))
-    acts = (decode(distinct_records(activity.select("topic", "partition", "offset", "timestamp",
-                                                    "key", "value")))
-            .where(~F.col("is_corrupt") & F.col("phone").isNotNull())
-            .select("phone", "timestamp", F.lit(1).alias("side"), "partition", "offset",
-                    F.lit(False).alias("removed"), "device_id", "id_card"))
-    return table.unionByName(acts)
-
-
-def enrich_stream(registrations: DataFrame, activity: DataFrame) -> DataFrame:
-    """Streaming enrichment: each activity completed from its phone's entry at arrival."""
-    return (enrichment_events(registrations, activity).groupBy("phone")
-            .applyInPandasWithState(_enrich_group, ENRICHED_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
-
-
-def run_enrichment(regs: DataFrame, acts: DataFrame, work_dir: str) -> DataFrame:
+    entry = F.struct("removed", "device_id", "id_card").alias("entry")
+    events = registration_events(registrations).select("phone", "timestamp", "partition", "offset", F.lit(0).alias("side"), entry)
+    acts = (decode(activity).where(~F.col("is_corrupt") & F.col("phone").isNotNull())
+            .select(*FIELDS, "timestamp", "partition", "offset", F.lit(1).alias("side")))
+    new = acts.unionByName(events, allowMissingColumns=True).withColumn("new", F.lit(True))
+    stored = (table.join(acts.select("phone").distinct(), "phone", "left_semi")
+              .select("phone", entry, F.lit(0).alias("side"), F.lit(False).alias("new")))
+    found = ordered_scan(new.unionByName(stored, allowMissingColumns=True), ["phone"], ["new", "timestamp", "side", "partition", "offset"],
+                         {"current": Running(F.col("entry"))}, folder)
+    registered = F.coalesce(~F.col("current.removed"), F.lit(False))
+    return found.where("side = 1").select(
+        "partition", "offset", "phone", *[F.coalesce(F.when(registered, F.col(f"current.{c}")), F.col(c)).alias(c) for c in FIELDS[1:]],
+        registered.alias("registered"))
+
+
+def run_enrichment(regs: DataFrame, acts: DataFrame, work_dir: str, publish: Publisher | None = None) -> DataFrame:
     """Enrich a streaming activity frame from a streaming registration frame; returns the enriched rows.
 
-    Output rows are appended to ``work_dir/enriched`` by the exactly-once
-    file sink; the per-phone entries live in the query's state store.
+    Each trigger completes and stores, and publishes, its activity and then updates the
+    stored registration table. Later registrations never change rows already stored.
     """
-    writer = enrich_stream(regs, acts).writeStream.outputMode("append").format("parquet").option(
-        "path", f"{work_dir}/enriched")
-    run_available(writer, f"{work_dir}/checkpoint")
-    return regs.sparkSession.read.parquet(f"{work_dir}/enriched").select(
-        "partition", "offset", "phone", *FIELDS[1:], "registered")
+    spark, log = regs.sparkSession, f"{work_dir}/positions"
+    table = UpdateTable(f"{work_dir}/table", TABLE_SCHEMA, ["phone"])
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        fresh = unseen(batch, batch_id, log).persist()
+        registrations, activity = [fresh.where(F.col("side") == side).drop("side") for side in (0, 1)]
+        path = f"{work_dir}/enriched/batch_id={batch_id}"
+        with scratch(fresh.sparkSession, "enrichment_stream") as folder:
+            stored = table.read(fresh.sparkSession, upto=batch_id - 1)
+            enrich_batch(stored, registrations, activity, folder).write.mode("overwrite").parquet(path)
+        if publish:
+            publish(enriched_records(fresh.sparkSession.read.schema(ENRICHED_SCHEMA).parquet(path)), batch_id)
+        table.write(table_updates(registrations), batch_id)
+        remember(fresh, batch_id, log)
+        fresh.unpersist()
+
+    both = regs.withColumn("side", F.lit(0)).unionByName(acts.withColumn("side", F.lit(1)))
+    run_available(both.writeStream.foreachBatch(take_in), f"{work_dir}/checkpoint")
+    return read_batches(spark, f"{work_dir}/enriched", ENRICHED_SCHEMA).drop("batch_id")
 
 
 def run_enrichment_stream(spark: SparkSession, source_dir: str, work_dir: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None, publish: Publisher | None = None) -> DataFrame:
     """``run_enrichment`` over both identity topic dumps in ``source_dir``."""
     regs = read_stream_dump(spark, source_dir, REGISTRATIONS, max_files_per_trigger)
     acts = read_stream_dump(spark, source_dir, ACTIVITY, max_files_per_trigger)
-    return run_enrichment(regs, acts, work_dir)
+    return run_enrichment(regs, acts, work_dir, publish)
 
 
 def identity_enrichment_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_enrichment_stream(spark, source_dir, job_dir(spark, "identity_enrichment_stream"))
+
+
+def run_publish_stream(spark: SparkSession, source_dir: str, work_dir: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Enrich both topic dumps, publish each completed activity to a topic folder and read it back."""
+    run_enrichment_stream(spark, source_dir, work_dir, max_files_per_trigger, topic_folder(f"{work_dir}/topic"))
+    published = read_batches(spark, f"{work_dir}/topic", "source_partition INT, source_offset BIGINT, key STRING, value STRING")
+    return decode_identity(published, F.col("value")).select("source_partition", "source_offset", "key", *FIELDS)
+
+
+def identity_enrichment_publish_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    return run_publish_stream(spark, source_dir, job_dir(spark, "identity_enrichment_publish_stream"))

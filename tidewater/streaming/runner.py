@@ -36,12 +36,16 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
         raise RuntimeError(f"streaming query failed: {err}")
 
 
+def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored table, folder columns included; empty if nothing was written yet."""
+    if not _is_dir(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All per-batch output under ``path`` with column ``batch_id``; empty if none was written."""
-    full = f"{schema}, batch_id BIGINT"
-    if not _is_dir(spark, path):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(path)
+    return read_folder(spark, path, f"{schema}, batch_id BIGINT")
 
 
 def topic_folder(path: str) -> Publisher:

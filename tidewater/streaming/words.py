@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.binary import upper_hex
 from tidewater.functions.text import tokens
 from tidewater.plans.words import count_records
 from tidewater.session import job_dir
 from tidewater.sources.records import read_stream_dump
 from tidewater.streaming.positions import remember, unseen
-from tidewater.streaming.runner import Publisher, UpdateTable, run_available
+from tidewater.streaming.runner import Publisher, UpdateTable, read_batches, run_available, topic_folder
 
 LINES = "line_records"
 
@@ -53,3 +54,16 @@ def run_word_count_stream(spark: SparkSession, source_dir: str, work_dir: str,
 
 def word_count_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_word_count_stream(spark, source_dir, job_dir(spark, "word_count_stream"))
+
+
+def run_publish_stream(spark: SparkSession, source_dir: str, work_dir: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Publish every changed count to a topic folder; returns each word's last published record."""
+    run_word_count(read_stream_dump(spark, source_dir, LINES, max_files_per_trigger), work_dir, topic_folder(f"{work_dir}/topic"))
+    published = read_batches(spark, f"{work_dir}/topic", "key BINARY, value BINARY")
+    last = published.groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
+    return last.select(F.decode("key", "UTF-8").alias("key"), upper_hex(F.col("value")).alias("value_hex"))
+
+
+def word_count_publish_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    return run_publish_stream(spark, source_dir, job_dir(spark, "word_count_publish_stream"))
