@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["reading_records", "line_records", "registration_records", "activity_records",
-          "change_records", "message_records", "consumer_commits"]
+          "change_records", "message_records", "consumer_commits", "message_retries"]
 
 
 def duck(source_dir: str, sql: str) -> pd.DataFrame:

@@ -21,6 +21,7 @@ QUERIES = [
     (cdc, "cdc_routing"), (cdc, "cdc_ddl_log"), (cdc, "cdc_table_schemas"), (cdc, "cdc_change_counts"),
     (messages, "message_decode_lenient"), (messages, "message_hold_back"), (messages, "message_dedup"),
     (messages, "message_render"), (messages, "message_roundtrip"),
+    (temperature, "sensor_alert_episodes"), (identity, "identity_enrichment_late_policy"), (messages, "message_retry_replay"),
     (topics, "topic_scan"), (topics, "topic_scan_from"), (topics, "consumer_lag"),
     (topics, "offset_resets"), (topics, "partition_offset_summary"),
     (topics, "duplicate_deliveries"), (topics, "hourly_topic_volume"), (topics, "record_audit"),

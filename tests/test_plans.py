@@ -10,7 +10,7 @@ BATCH = [
     (temperature, n) for n in ["temperature_alerts", "sensor_alerts", "temperature_max_changelog",
                                "parsed_readings", "sensor_reading_stats", "sensor_reading_anomalies",
                                "sensor_reading_quantiles_approx", "sensor_window_max", "table_latest",
-                               "late_readings", "sensor_reading_gaps"]
+                               "late_readings", "sensor_reading_gaps", "sensor_alert_episodes"]
 ] + [
     (words, n) for n in ["word_count", "tokenize_lines", "word_top_k", "word_count_hourly",
                          "word_count_changelog", "distinct_words_approx"]
@@ -18,10 +18,11 @@ BATCH = [
     (identity, n) for n in ["identity_decode", "identity_table_current", "identity_enrichment",
                             "identity_snapshot_enrichment", "unregistered_activity",
                             "identity_coverage_daily", "registration_history", "device_sharing",
-                            "distinct_devices_approx"]
+                            "distinct_devices_approx", "identity_enrichment_late_policy"]
 ] + [
     (cdc, n) for n in ["cdc_decode", "cdc_ddl_log", "cdc_row_changes", "cdc_field_changes",
-                       "cdc_table_schemas", "cdc_change_counts", "cdc_latency_quantiles_approx"]
+                       "cdc_table_schemas", "cdc_change_counts", "cdc_latency_quantiles_approx",
+                       "cdc_lost_changes"]
 ] + [
     (messages, n) for n in ["message_decode_lenient", "message_dedup", "message_render"]
 ] + [

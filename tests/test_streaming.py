@@ -7,6 +7,7 @@ some records arrives again in a later file, as a re-ingested dump would.
 import datetime
 import os
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -192,3 +193,50 @@ def test_records_delivered_again_are_taken_once(spark, tmp_path):
             remember(fresh, batch_id, log)
         taken.append(rows)
     assert taken == [[0, 1, 63, 64], [65, 1 << 40], [2]]
+
+
+def _in_time_order(source, tables, dump, part, parts):
+    """Deliver part of a dump, cut by time, so that records arrive in order."""
+    for t in tables:
+        table = pq.read_table(os.path.join(source, f"{t}.parquet"))
+        begin, span = datetime.datetime(2026, 3, 1, tzinfo=datetime.timezone.utc), datetime.timedelta(days=28)
+        part_of = np.clip(((table["timestamp"].to_pandas() - begin) / span * parts).astype(int), 0, parts - 1)
+        os.makedirs(os.path.join(dump, f"{t}.parquet"), exist_ok=True)
+        path = os.path.join(dump, f"{t}.parquet", f"part-{part:03d}.parquet")
+        pq.write_table(table.filter(pa.array(part_of == part)), path)
+        os.utime(path, (1_700_000_000 + part, 1_700_000_000 + part))
+
+
+@pytest.mark.parametrize("run,tables", [
+    (temperature_stream.run_max_publish_stream, ["reading_records"]),
+    (identity_stream.run_publish_stream, ["registration_records", "activity_records"]),
+    (words_stream.run_publish_stream, ["line_records"])])
+def test_published_rows_do_not_depend_on_triggers_and_restarts(spark, data_dir, tmp_path, run, tables):
+    source, dump, work = os.path.join(data_dir, "sf0.01"), str(tmp_path / "dump"), str(tmp_path / "work")
+    for i in range(4):
+        _in_time_order(source, tables, dump, i, 4)
+        if i != 1:  # the second start finds two files and takes them one by one
+            got = run(spark, dump, work, max_files_per_trigger=1)
+    assert_same(got, run(spark, source, str(tmp_path / "once")).toPandas())
+
+
+WRITING = ["temperature_alerts_publish", "invalid_reading_quarantine", "temperature_alerts_stream", "temperature_max_publish_stream",
+           "word_count_publish", "word_count_stream", "word_count_publish_stream", "identity_enrichment_publish",
+           "rekey_through_topic", "identity_graph_incremental", "identity_table_stream", "identity_enrichment_stream",
+           "identity_enrichment_publish_stream", "cdc_routing", "cdc_apply_snapshot", "cdc_routing_stream", "cdc_apply_stream",
+           "message_hold_back", "message_roundtrip", "message_ingest_resumable", "message_retry_replay", "topic_archive"]
+
+
+@pytest.mark.parametrize("value", [None, "{"])
+def test_writing_jobs_on_topics_without_usable_records(spark, tmp_path, value):
+    """Empty topics, and topics that hold only a cut-off value."""
+    from tidewater.jobs import catalogue
+    from tidewater.sources.records import COMMIT_SCHEMA, RECORD_SCHEMA, RETRY_SCHEMA, TOPIC_TABLES
+    for topic, table in TOPIC_TABLES.items():
+        rows = [] if value is None else [(topic, 0, 0, datetime.datetime(2026, 3, 1), None, value)]
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(str(tmp_path / f"{table}.parquet"))
+    for table, schema in (("consumer_commits", COMMIT_SCHEMA), ("message_retries", RETRY_SCHEMA)):
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{table}.parquet"))
+    for name in WRITING:
+        found = catalogue()[name](spark, str(tmp_path)).count()
+        assert found == 0 or value and name.startswith(("topic", "message", "word", "invalid")), name
