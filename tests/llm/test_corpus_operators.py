@@ -87,6 +87,27 @@ def test_pipeline_keeps_one_row_of_equal_texts(spark):
     assert sorted(map(str, kept)) == sorted(map(str, [same, other, None, None]))
 
 
+def test_pipeline_stages_leave_columns_alone(spark, tmp_path):
+    """Columns named like those that operators add, through each stage; then the whole pipeline."""
+    # Invented texts; "scoundrel" stands for an insult.
+    texts = [" ".join([*words(80, 200 + i), *(["scoundrel"] * 4 if i % 5 == 0 else [])]) for i in range(60)] + [None, "", " ".join(words(80, 201))]
+    columns = ["doc_id", "text", "source", "size", "score", "spans", "_row", "_rest", "n_hit", "copies"]
+    rows = [(i, t, f"s{i % 3}", -7, -1.5, "spans", "row", "rest", -i, "copies") for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, size int, score double, spans string, _row string, "
+                          "_rest string, n_hit int, copies string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(60)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([("a", " ".join(words(80, 207)[20:50]))], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs, kept = spark.read.parquet(str(tmp_path / "documents.parquet")), {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == columns
+        kept[name] = {r["doc_id"] for r in found.collect()}
+        assert {tuple(r) for r in found.collect()} <= set(rows)
+    assert {60, 61} <= kept["toxicity"] and len(kept["toxicity"] & set(range(0, 60, 5))) <= 3
+    assert len({1, 62} & kept["near_duplicates"]) == 1 and kept["decontamination"] == {r[0] for r in rows} - {7}
+    assert corpus_pipeline.run(spark, str(tmp_path)).columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
+
+
 def test_similar_pairs_in_a_boilerplate_crowd(spark):
     """Documents of similarity 0.77 to each other, and 0.82 in pairs."""
     boilerplate, rows = words(177, 1), []
