@@ -237,6 +237,9 @@ def test_writing_jobs_on_topics_without_usable_records(spark, tmp_path, value):
         spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(str(tmp_path / f"{table}.parquet"))
     for table, schema in (("consumer_commits", COMMIT_SCHEMA), ("message_retries", RETRY_SCHEMA)):
         spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{table}.parquet"))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")  # enough for no rows, and much faster
     for name in WRITING:
         found = catalogue()[name](spark, str(tmp_path)).count()
         assert found == 0 or value and name.startswith(("topic", "message", "word", "invalid")), name
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
