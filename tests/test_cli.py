@@ -10,7 +10,7 @@ from tidewater.jobs import catalogue
 
 def test_catalogue_is_complete():
     jobs = catalogue()
-    assert len(jobs) == 67
+    assert len(jobs) == 82
     assert all(callable(f) for f in jobs.values())
     assert jobs["word_count"].__name__ == "word_count"
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.oracle import assert_same, duck
-from tidewater.plans import cdc, identity, messages, temperature, topics
+from tidewater.plans import cdc, identity, messages, people, temperature, topics
 
 QUERIES = [
     (temperature, "temperature_alerts"), (temperature, "sensor_alerts"),
@@ -22,6 +22,7 @@ QUERIES = [
     (messages, "message_decode_lenient"), (messages, "message_hold_back"), (messages, "message_dedup"),
     (messages, "message_render"), (messages, "message_roundtrip"),
     (temperature, "sensor_alert_episodes"), (identity, "identity_enrichment_late_policy"), (messages, "message_retry_replay"),
+    (people, "identity_erasure"), (people, "registration_retention"),
     (topics, "topic_scan"), (topics, "topic_scan_from"), (topics, "consumer_lag"),
     (topics, "offset_resets"), (topics, "partition_offset_summary"),
     (topics, "duplicate_deliveries"), (topics, "hourly_topic_volume"), (topics, "record_audit"),

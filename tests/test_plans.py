@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tidewater.plans import cdc, identity, messages, temperature, topics, words
+from tidewater.plans import cdc, forecast, identity, messages, people, temperature, topics, words
 
 BATCH = [
     (temperature, n) for n in ["temperature_alerts", "sensor_alerts", "temperature_max_changelog",
@@ -29,7 +29,7 @@ BATCH = [
     (topics, n) for n in ["topic_scan", "topic_scan_from", "consumer_lag", "offset_resets",
                           "partition_offset_summary", "duplicate_deliveries", "hourly_topic_volume",
                           "record_audit", "consumer_group_lag"]
-]
+] + [(forecast, "sensor_temperature_forecast"), (people, "registration_retention")]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 

@@ -18,6 +18,7 @@ from tests.oracle import assert_same
 from tidewater.functions.messages import decode_message
 from tidewater.plans import cdc, identity, temperature, words
 from tidewater.streaming import cdc as cdc_stream
+from tidewater.streaming import devices as devices_stream
 from tidewater.streaming import identity as identity_stream
 from tidewater.streaming import messages as messages_stream
 from tidewater.streaming import temperature as temperature_stream
@@ -210,6 +211,7 @@ def _in_time_order(source, tables, dump, part, parts):
 @pytest.mark.parametrize("run,tables", [
     (temperature_stream.run_max_publish_stream, ["reading_records"]),
     (identity_stream.run_publish_stream, ["registration_records", "activity_records"]),
+    (devices_stream.run_device_warnings_stream, ["registration_records", "activity_records"]),
     (words_stream.run_publish_stream, ["line_records"])])
 def test_published_rows_do_not_depend_on_triggers_and_restarts(spark, data_dir, tmp_path, run, tables):
     source, dump, work = os.path.join(data_dir, "sf0.01"), str(tmp_path / "dump"), str(tmp_path / "work")
@@ -224,7 +226,9 @@ WRITING = ["temperature_alerts_publish", "invalid_reading_quarantine", "temperat
            "word_count_publish", "word_count_stream", "word_count_publish_stream", "identity_enrichment_publish",
            "rekey_through_topic", "identity_graph_incremental", "identity_table_stream", "identity_enrichment_stream",
            "identity_enrichment_publish_stream", "cdc_routing", "cdc_apply_snapshot", "cdc_routing_stream", "cdc_apply_stream",
-           "message_hold_back", "message_roundtrip", "message_ingest_resumable", "message_retry_replay", "topic_archive"]
+           "message_hold_back", "message_roundtrip", "message_ingest_resumable", "message_retry_replay", "topic_archive",
+           "cdc_row_history", "cdc_typed_tables", "stock_value_daily", "identity_erasure", "registration_retention",
+           "sensor_temperature_forecast", "new_device_alerts_stream"]
 
 
 @pytest.mark.parametrize("value", [None, "{"])

@@ -7,8 +7,9 @@ from inspect import isfunction, signature
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans import cdc, identity, identity_graph, messages, temperature, topics, words
+from tidewater.plans import cdc, forecast, identity, identity_graph, messages, people, source_tables, temperature, topics, words
 from tidewater.streaming import cdc as cdc_stream
+from tidewater.streaming import devices as devices_stream
 from tidewater.streaming import identity as identity_stream
 from tidewater.streaming import messages as messages_stream
 from tidewater.streaming import temperature as temperature_stream
@@ -18,8 +19,8 @@ from tidewater.streaming import words as words_stream
 Job = Callable[[SparkSession, str], DataFrame]
 
 
-_MODULES = [temperature, words, identity, identity_graph, cdc, messages, topics, temperature_stream,
-            words_stream, identity_stream, cdc_stream, messages_stream, topics_stream]
+_MODULES = [temperature, forecast, words, identity, identity_graph, people, cdc, source_tables, messages, topics,
+            temperature_stream, words_stream, identity_stream, devices_stream, cdc_stream, messages_stream, topics_stream]
 
 
 def catalogue() -> dict[str, Job]:

@@ -186,6 +186,12 @@ def cdc_field_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return field_changes(read_dump(spark, source_dir, CHANGES))
 
 
+def present_columns(row: Column) -> Column:
+    """A row's non-null columns in order of name, comparable; empty for no row."""
+    present = F.filter(F.map_entries(row), lambda e: e["value"].isNotNull())
+    return F.coalesce(F.array_sort(present), F.array())
+
+
 def lost_changes(records: DataFrame) -> DataFrame:
     """Row changes that don't fit the change before them in the same row.
 
@@ -197,12 +203,9 @@ def lost_changes(records: DataFrame) -> DataFrame:
     The earlier change comes from an ordered scan, so a row that changes all the time is
     spread over many tasks.
     """
-    def columns(row: Column) -> Column:
-        present = F.filter(F.map_entries(row), lambda e: e["value"].isNotNull())
-        return F.coalesce(F.array_sort(present), F.array())
-
     changes = row_changes(records).where(F.col("pk").isNotNull() & F.col("es").isNotNull()).select(
-        *MIRROR_KEY, *MIRROR_ORDER, "type", columns(F.col("before")).alias("before"), columns(F.col("after")).alias("after"))
+        *MIRROR_KEY, *MIRROR_ORDER, "type", present_columns(F.col("before")).alias("before"),
+        present_columns(F.col("after")).alias("after"))
     scanned = ordered_scan(changes, MIRROR_KEY, MIRROR_ORDER,
                            {"previous": Running(F.struct("partition", "offset", "type", "after"), exclusive=True)})
     deleted = F.col("previous.type") == "DELETE"
