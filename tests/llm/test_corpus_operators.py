@@ -269,3 +269,21 @@ def test_nearest_equal_brute_force(spark):
 def test_items_digest_matches_its_definition(spark, data_dir):
     rows = decontamination.benchmark_overlap(spark, f"{data_dir}/sf0.001").where("not contaminated").limit(1).collect()
     assert rows[0]["items_sha256"] == hashlib.sha256(b"").hexdigest()
+
+
+def test_a_notice_in_every_document_is_in_no_single_group(spark):
+    """Made-up documents that share a notice, some twice and some as an unbroken repetition."""
+    notice, chant = " ".join(words(40, 7)), " ".join(["la"] * 90)
+    rows = [(i, " ".join([*words(30, 50 + i), notice, *words(9, 900 + i), notice if i % 5 == 0 else "", chant if i % 7 == 0 else ""]))
+            for i in range(300)] + [(None, notice), (3, notice)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3, "text").persist()
+    rows = ["doc_id", "start", "end", "n_words", "kept"]
+    grouped, joined = [repeated_paragraphs.repeated_paragraphs(docs, crowd).select(*rows) for crowd in (1 << 40, repeated_paragraphs.CROWD)]
+    assert joined.count() > 300 and joined.exceptAll(grouped).isEmpty() and grouped.exceptAll(joined).isEmpty()
+    packed = docs.selectExpr("monotonically_increasing_id() AS document", "doc_id", "text").mapInArrow(
+        repeated_paragraphs._cut(8, repeated_paragraphs.CROWD), "bucket int, n int, records binary").persist()
+    total = packed.agg(F.sum("n")).first()[0]
+    largest = packed.where("bucket >= 0").groupBy("bucket").agg(F.sum("n").alias("n")).agg(F.max("n")).first()[0]
+    assert packed.where("bucket < 0").count() == 3 and largest < total / 8
+    docs.unpersist()
+    packed.unpersist()
