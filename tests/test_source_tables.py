@@ -47,6 +47,15 @@ def test_row_history(spark, data_dir, dataset):
     assert {(r.database, r.table_name, r.pk): columns(r.row) for r in source_tables.rows_at(history, cdc.DEFAULT_AS_OF).collect()} == mirror
 
 
+def test_a_mirror_takes_changes_in_parts_and_again(spark, data_dir, tmp_path):
+    source = os.path.join(data_dir, "sf0.01")
+    changes, mirror = cdc.read_dump(spark, source, cdc.CHANGES), cdc.mirror_table(str(tmp_path / "mirror"))
+    for part in ("offset % 3 = 1", "offset % 3 <> 1", "offset % 3 = 1"):
+        found = cdc.apply_changes(changes.where(part), mirror)
+    expected = cdc.cdc_apply_snapshot(spark, source)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect())) and len(mirror.read(spark).head(1)) == 1
+
+
 def value_of(row):
     """(units, value) of an item, or None."""
     number, price = row.get("number"), row.get("commodity_price")

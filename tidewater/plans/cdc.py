@@ -23,7 +23,7 @@ from tidewater.operators.latest import latest_by_key
 from tidewater.operators.ordered import Running, ordered_scan
 from tidewater.session import job_dir
 from tidewater.sources.records import distinct_records, read_dump
-from tidewater.sources.sinks import write_table
+from tidewater.sources.sinks import VersionedTable, write_table
 
 CHANGES = "change_records"
 ENVELOPE_COLUMNS = list(COLUMN_NAMES.values())
@@ -260,6 +260,20 @@ def current_rows(mirror: DataFrame) -> DataFrame:
     return mirror.where(~F.col("deleted")).select(*MIRROR_KEY, "row", "last_es")
 
 
+def mirror_table(path: str) -> VersionedTable:
+    """The stored mirror at ``path``, which needn't exist yet."""
+    return VersionedTable(path, "database STRING, table_name STRING, pk STRING, row MAP<STRING,STRING>, last_es BIGINT, "
+                                "partition INT, offset BIGINT, row_index INT, deleted BOOLEAN")
+
+
+def apply_changes(records: DataFrame, mirror: VersionedTable) -> DataFrame:
+    """Merge change records into a stored mirror, in one step, and return the rows that it then holds.
+
+    Records may come in any order and again: the last change of each row counts.
+    """
+    return current_rows(mirror.replace(merge_mirror(mirror.read(records.sparkSession), mirror_changes(records))))
+
+
 #: 2026-03-15 00:00 UTC in epoch milliseconds.
 DEFAULT_AS_OF = 1773532800000
 
@@ -274,9 +288,8 @@ def cdc_mirror_at_time(spark: SparkSession, source_dir: str, as_of: int = DEFAUL
 
 
 def cdc_apply_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge every change into a stored mirror table and return the stored mirror."""
-    path = job_dir(spark, "cdc_apply_snapshot") + "/mirror"
-    return current_rows(write_table(merge_mirror(None, mirror_changes(read_dump(spark, source_dir, CHANGES))), path))
+    """Merge every change into a stored mirror table and return the rows that it then holds."""
+    return apply_changes(read_dump(spark, source_dir, CHANGES), mirror_table(job_dir(spark, "cdc_apply_snapshot") + "/mirror"))
 
 
 # ---------------------------------------------------------------- schemas, volumes, latency
