@@ -287,3 +287,33 @@ def test_a_notice_in_every_document_is_in_no_single_group(spark):
     assert packed.where("bucket < 0").count() == 3 and largest < total / 8
     docs.unpersist()
     packed.unpersist()
+
+
+def test_learned_personal_data(spark):
+    """Keys and loosely written numbers among look-alikes. All of them are random and made up for the test."""
+    r, rows, planted, decoys = random.Random(3), [], set(), set()
+    for i in range(600):
+        start = " ".join(words(12, 5000 + i)) + " "
+        key, number = "".join(r.choices("0123456789abcdef", k=31)) + "a1", " ".join(str(r.randint(10 ** (n - 1), 10 ** n - 1)) for n in (3, 3, 4))
+        lead, value, kind = [("api key: ", key, "secret"), ("tel: ", number, "number"), ("call ", number, "number"), ("password=", key, "secret"),
+                             ("the ", f"{words(1, i)[0]}-version-{r.randint(1, 99)}-final", "secret"),
+                             ("about ", f"{r.randint(10, 99)}/{r.randint(100, 999)}/{r.randint(100, 999)}", "number")][i % 6]
+        rows.append((i, f"{start}{lead}{value} {' '.join(words(5, i))}"))
+        (planted if i % 6 < 4 else decoys).add((i, kind, len(start + lead), len(start + lead + value)))
+    found = {(d.doc_id, x.kind, x.start, x.end) for d in personal_data.personal_data(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect() for x in d.spans}
+    right = found & planted
+    assert len(right) >= 0.9 * len(planted), len(right) / len(planted)
+    assert len(right) >= 0.9 * len(found), len(right) / len(found)
+
+
+def test_reliable_labelers_are_found_without_labels():
+    """Two labelers that mostly agree with a hidden truth, and two that vote at random."""
+    r, counts = random.Random(4), {}
+    for _ in range(20_000):
+        truth = r.random() < 0.3
+        votes = tuple(int(truth if r.random() < right else not truth) for right in (0.95, 0.9)) + (int(r.random() < 0.5), int(r.random() < 0.5))
+        counts[votes] = counts.get(votes, 0) + 1
+    prior, gains = personal_data._learn([{"kind": "k", "votes": v, "traits": v, "n": n} for v, n in counts.items()])["k"]
+    added = [table[1] - table[0] for table in gains]
+    assert min(added[:2]) > 5 * max(map(abs, added[2:])) and prior < 0
