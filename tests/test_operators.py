@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tidewater.operators import components
 from tidewater.operators.components import connected_components
 from tidewater.operators.ordered import Running, ordered_scan
 from tidewater.operators.scan import carry_scan
@@ -88,3 +89,17 @@ def test_connected_components_random_graphs(spark):
         edf = spark.createDataFrame(edges, "src string, dst string")
         got = {r.node: r.component for r in connected_components(ndf, edf).collect()}
         assert got == _union_find_labels(nodes, edges)
+
+
+def test_small_graph_is_finished_by_its_first_task(spark, monkeypatch):
+    monkeypatch.setattr(components, "_large_star", None)
+    chain = spark.range(500).selectExpr("id AS src", "id + 1 AS dst").coalesce(1)
+    nodes = spark.range(502).withColumnRenamed("id", "node")
+    assert {tuple(r) for r in connected_components(nodes, chain).collect()} == {*((i, 0) for i in range(501)), (501, 501)}
+
+
+def test_components_span_tasks(spark):
+    chain = spark.range(2000).selectExpr("id AS src", "id + 1 AS dst").where("src % 500 != 0").repartition(7)
+    nodes = spark.range(2001).withColumnRenamed("id", "node")
+    got = {r.node: r.component for r in connected_components(nodes, chain).collect()}
+    assert got == {0: 0, **{i: (i - 1) // 500 * 500 + 1 for i in range(1, 2001)}}
