@@ -102,3 +102,12 @@ def test_merging_retries_again_changes_nothing(spark, tmp_path):
     once = sorted((r.offset, r.status, r.attempts) for r in messages.merge_retries(store, retries).collect())
     assert once == [(0, "accepted", 2), (1, "held", 1), (2, "held", 0), (3, "accepted", 0), (9, "invalid", 0)]
     assert sorted((r.offset, r.status, r.attempts) for r in messages.merge_retries(store, retries).collect()) == once
+
+
+def test_records_are_decoded_once_for_nodes_and_links(spark):
+    # Made-up identities.
+    acts = records(spark, "a", [(0, 1, 0, None, '{"Phone":"p1","DeviceId":"d1"}'), (0, 2, 0, None, '{"Phone":"p2"}')])
+    nodes, edges = identity_graph.graph(identity_graph.record_nodes(records(spark, "r", []), acts))
+    assert nodes.inputFiles() and sorted(nodes.inputFiles()) == sorted(edges.inputFiles())
+    assert {r["node"] for r in nodes.collect()} == {"phone:p1", "device:d1", "phone:p2"}
+    assert [tuple(r) for r in edges.collect()] == [("device:d1", "phone:p1")]

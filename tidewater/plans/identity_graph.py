@@ -35,22 +35,22 @@ def node_names() -> Column:
 
 
 def record_nodes(registrations: DataFrame, activity: DataFrame) -> DataFrame:
-    """Per distinct non-corrupt record: its position, ``day`` and ``nodes``, its node names (possibly empty)."""
-    def prepared(records: DataFrame) -> DataFrame:
-        return distinct_records(decode(records.select(
-            "topic", "partition", "offset", "timestamp", "key", "value")))
-    dec = prepared(registrations).unionByName(prepared(activity)).where(~F.col("is_corrupt"))
+    """Per non-corrupt record: its position, ``day`` and ``nodes``, its node names (possibly empty).
+
+    Copies of a record stay, since they link the same nodes.
+    """
+    dec = decode(registrations).unionByName(decode(activity)).where(~F.col("is_corrupt"))
     return dec.select(*POSITION, utc_day(F.col("timestamp")).alias("day"), node_names().alias("nodes"))
 
 
 def graph(record_node_lists: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Nodes and star edges (each node to its record's smallest node)."""
-    rec = record_node_lists.where(F.size("nodes") > 0).select(
-        "nodes", F.array_min("nodes").alias("hub"))
-    nodes = rec.select(F.explode("nodes").alias("node")).distinct()
-    edges = (rec.select(F.col("hub").alias("src"), F.explode("nodes").alias("dst"))
-             .where(F.col("src") != F.col("dst")).distinct())
-    return nodes, edges
+    """Nodes and star edges (each node to its record's smallest node).
+
+    Both come from one stored table, so the records are read and decoded once.
+    """
+    links = materialize(record_node_lists.select(F.array_min("nodes").alias("src"), F.explode("nodes").alias("dst")).distinct(),
+                        f"{job_dir(record_node_lists.sparkSession, 'identity_graph')}/links")
+    return links.select(F.col("dst").alias("node")).distinct(), links.where("src != dst")
 
 
 def split_node(labelled: DataFrame) -> DataFrame:
