@@ -235,3 +235,15 @@ def test_topic_scan_parameters(spark, data_dir):
                    GROUP BY "partition")
         SELECT DISTINCT r.* FROM message_records r JOIN c USING ("partition") WHERE r."offset" >= c.start""")
     assert_same(latest, want)
+
+
+def test_identity_graph_day_stores_only_what_is_new(spark, tmp_path):
+    from tidewater.plans import identity_graph
+    # Made-up identities; the second day links those of the first through a new phone.
+    regs = [(0, 1, 0, None, '{"Phone":"p1","DeviceId":"d1"}'), (0, 2, 0, None, '{"Phone":"p2","DeviceId":"d2"}'),
+            (0, 3, 86_400_000, None, '{"Phone":"p3","DeviceId":"d1"}'), (0, 4, 86_400_001, None, '{"Phone":"p3","DeviceId":"d2"}')]
+    found = identity_graph.run_incremental(spark, records(spark, "r", regs), records(spark, "a", []), str(tmp_path))
+    assert {r["component"] for r in found.collect()} == {"device:d1"} and found.count() == 5
+    second = sorted((tmp_path / "state").iterdir())[1].name
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "state" / second)).collect()] == [("phone:p3", "device:d1")]
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "merged" / second)).collect()] == [("device:d2", "device:d1")]

@@ -113,58 +113,72 @@ def identity_activity_sessions(spark: SparkSession, source_dir: str) -> DataFram
 # ---------------------------------------------------------------- daily increments
 
 _STATE = "node STRING, component STRING"
+_MERGED = "was STRING, becomes STRING"
 _PROGRESS = "topic STRING, partition INT, next LONG"
 
 
-def merge_day(state: DataFrame | None, day_nodes: DataFrame) -> DataFrame:
-    """Merge one increment's records into the stored ``node, component`` table.
+def stored_components(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The component table after the last stored day: ``node, component``."""
+    return _current(*_stored(spark, work_dir))
+
+
+def _stored(spark: SparkSession, work_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All stored nodes with the component each had when it was new, and what became of merged components."""
+    days = committed(spark, f"{work_dir}/state")
+    if not days:
+        return spark.createDataFrame([], _STATE), spark.createDataFrame([], _MERGED)
+    return (spark.read.schema(_STATE).parquet(*days),
+            spark.read.schema(_MERGED).parquet(f"{work_dir}/merged/{days[-1].rsplit('/', 1)[-1]}"))
+
+
+def _current(state: DataFrame, merged: DataFrame) -> DataFrame:
+    return (state.join(merged, state["component"] == merged["was"], "left")
+            .select("node", F.coalesce("becomes", "component").alias("component")))
+
+
+def merge_day(spark: SparkSession, day_nodes: DataFrame, work_dir: str, name: str) -> None:
+    """Merge one increment's records into the stored component table.
 
     Only components touched by the increment are recomputed. Each record's
     nodes are replaced by their current labels (a new node is its own
     label) and the labels are linked; the components of that small label
-    graph give the merged labels. Stored nodes are relabelled through it
-    (a join whose small side is the relabelling), new nodes take their label
-    from it, untouched components carry over.
+    graph give the merged labels. The day stores its new nodes in ``state`` and, in
+    ``merged``, the present label of every label that was ever replaced. Nodes of
+    earlier days aren't written again.
     """
+    state, merged = _stored(spark, work_dir)
     nodes, edges = graph(day_nodes)
-    if state is None:
-        return connected_components(nodes, edges)
-    # Stored nodes seen today: a semi-join whose build side is the day's node
-    # list, so the stored table is scanned but not shuffled, and the label
-    # lookups below join small tables.
-    touched = state.join(nodes, "node", "left_semi")
-    labels = touched.select(F.col("node").alias("_n"), F.col("component").alias("_l"))
-
-    def label_of(col: str) -> DataFrame:
-        return F.coalesce(F.col("_l"), F.col(col))
-
-    src_l = edges.join(labels, edges["src"] == labels["_n"], "left").select(
-        label_of("src").alias("src"), "dst")
-    label_edges = src_l.join(labels, src_l["dst"] == labels["_n"], "left").select(
-        "src", label_of("dst").alias("dst")).where(F.col("src") != F.col("dst"))
-    day_labels = (nodes.join(labels, nodes["node"] == labels["_n"], "left")
-                  .select(label_of("node").alias("node")).distinct())
-    merged = connected_components(day_labels, label_edges)   # old label or new node -> new label
-    relabel = merged.select(F.col("node").alias("_old"), F.col("component").alias("_new"))
-    carried = (state.join(relabel, state["component"] == relabel["_old"], "left")
-               .select("node", F.coalesce(F.col("_new"), F.col("component")).alias("component")))
-    fresh = (nodes.join(labels, nodes["node"] == labels["_n"], "left_anti")
-             .join(relabel, nodes["node"] == relabel["_old"])
-             .select("node", F.col("_new").alias("component")))
-    return carried.unionByName(fresh)
+    folder = job_dir(spark, "identity_graph")
+    seen = _current(state.join(nodes, "node", "left_semi"), merged)
+    known = materialize(nodes.join(seen, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("label"), F.col("component").isNull().alias("fresh")), f"{folder}/known")
+    ends = known.select("node", "label")
+    label_edges = edges.join(ends.toDF("src", "a"), "src").join(ends.toDF("dst", "b"), "dst").where("a != b")
+    # Old label or new node -> new label.
+    relabel = materialize(connected_components(known.select(F.col("label").alias("node")), label_edges.selectExpr("a AS src", "b AS dst")),
+                          f"{folder}/relabel").toDF("label", "new")
+    replaced = known.where("NOT fresh").select("label").distinct().join(relabel, "label").where("label != new").toDF("was", "becomes")
+    earlier = merged.join(relabel, merged["becomes"] == relabel["label"], "left").select("was", F.coalesce("new", "becomes").alias("becomes"))
+    write_table(earlier.unionByName(replaced), f"{work_dir}/merged/{name}", mode="overwrite")
+    # Last, since a day counts as stored once its nodes are.
+    write_table(known.where("fresh").join(relabel, "label").select("node", F.col("new").alias("component")),
+                f"{work_dir}/state/{name}", mode="overwrite")
 
 
 def run_incremental(spark: SparkSession, registrations: DataFrame, activity: DataFrame,
                     work_dir: str) -> DataFrame:
     """Merge new records one UTC day at a time, storing the component table after each day.
 
+    A day adds its new nodes and merged components to the stored table (``merge_day``), so its
+    cost follows that day's records, but for one look-up of its nodes among the stored ones.
+
     ``work_dir/progress`` holds the position after the last merged record of each
     partition. Offsets rise with arrival, so records from there on are the new ones,
     whatever their day: a late record is merged by the next run, and earlier records
     aren't read again. Progress is stored after the last day; a run that stopped before
     is repeated from the stored table, where merging a record twice changes nothing.
     """
-    progress, states = committed(spark, f"{work_dir}/progress"), committed(spark, f"{work_dir}/state")
+    progress = committed(spark, f"{work_dir}/progress")
 
     def new(records: DataFrame) -> DataFrame:
         if not progress:
@@ -177,16 +191,15 @@ def run_incremental(spark: SparkSession, registrations: DataFrame, activity: Dat
                          f"{work_dir}/staged-{uuid.uuid4().hex}", partition_by=["day"])
     # One row per day: a bounded list however large the input.
     days = [r["day"] for r in staged.select("day").distinct().orderBy("day").collect()]
-    state = spark.read.schema(_STATE).parquet(states[-1]) if states else None
-    for step, day in enumerate(days, len(states)):
-        state = write_table(merge_day(state, staged.where(F.col("day") == day)), f"{work_dir}/state/{step:08d}-{day}")
+    for step, day in enumerate(days, len(committed(spark, f"{work_dir}/state"))):
+        merge_day(spark, staged.where(F.col("day") == day), work_dir, f"{step:08d}-{day}")
     if days:
         reached = staged.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next"))
         if progress:
             reached = (reached.unionByName(spark.read.schema(_PROGRESS).parquet(progress[-1]))
                        .groupBy("topic", "partition").agg(F.max("next").alias("next")))
         write_table(reached, f"{work_dir}/progress/{len(progress):08d}")
-    return split_node(spark.createDataFrame([], _STATE) if state is None else state)
+    return split_node(stored_components(spark, work_dir))
 
 
 def identity_graph_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
