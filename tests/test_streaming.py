@@ -14,6 +14,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from tests import frames
 from tests.oracle import assert_same
 from tidewater.functions.messages import decode_message
 from tidewater.plans import cdc, identity, temperature, words
@@ -247,3 +248,10 @@ def test_writing_jobs_on_topics_without_usable_records(spark, tmp_path, value):
         found = catalogue()[name](spark, str(tmp_path)).count()
         assert found == 0 or value and name.startswith(("topic", "message", "word", "invalid")), name
     spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
+def test_first_batch_is_shuffled_once(spark, tmp_path):
+    rows = frames.records(spark, "t", [(0, 1, 0, None, "a"), (0, 1, 0, None, "a"), (0, 2, 0, None, "b")])
+    fresh = unseen(rows.repartition("topic"), 0, str(tmp_path / "log"))
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert fresh.count() == 2 and plan.count("Exchange") == 1 and "Join" not in plan

@@ -30,7 +30,10 @@ def unseen(batch: DataFrame, batch_id: int, log: str) -> DataFrame:
     """The records of a micro-batch that no earlier one took in, each once.
 
     Only the logs of earlier micro-batches count, so a retried one gets the same records.
+    The first one has none, and its records aren't joined with anything.
     """
+    if batch_id == 0:
+        return distinct_records(batch)
     placed = _placed(distinct_records(batch))
     spans = [r["span"] for r in placed.select("span").distinct().collect()]  # one per 67 million offsets
     earlier = read_batches(batch.sparkSession, log, "topic STRING, partition INT, word BIGINT, bits BIGINT, span BIGINT")

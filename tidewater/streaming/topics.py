@@ -9,7 +9,7 @@ from tidewater.functions.calendar import utc_day
 from tidewater.session import job_dir
 from tidewater.sources.records import RECORD_TABLES, read_stream_dump
 from tidewater.streaming.positions import remember, unseen
-from tidewater.streaming.runner import read_batches, run_available
+from tidewater.streaming.runner import read_batches, read_folder, run_available
 
 ARCHIVE_SCHEMA = "partition INT, offset BIGINT, timestamp TIMESTAMP, key STRING, value STRING, topic STRING, day DATE"
 #: Offsets of a partition that go to one file.
@@ -21,17 +21,17 @@ def run_archive_records(records: DataFrame, work_dir: str) -> DataFrame:
 
     A micro-batch goes to ``archive/batch_id=<n>/topic=<t>/day=<d>``. Its rows are grouped
     by topic, day and range of offsets first, so that each task writes few files and a
-    busy topic is still written by many tasks.
+    busy topic is still written by many tasks. The first micro-batch, often all of a topic's
+    past, has no earlier one to compare with: its copies are dropped where the files are written.
     """
     log = f"{work_dir}/positions"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        fresh = unseen(batch, batch_id, log).persist()
-        (fresh.withColumn("day", utc_day(F.col("timestamp")))
-         .repartition("topic", "day", F.floor(F.col("offset") / FILE_OFFSETS))
-         .write.mode("overwrite").partitionBy("topic", "day").parquet(f"{work_dir}/archive/batch_id={batch_id}"))
-        remember(fresh, batch_id, log)
-        fresh.unpersist()
+        folder, files = f"{work_dir}/archive/batch_id={batch_id}", ["topic", "day", "block"]
+        placed = batch.withColumn("day", utc_day(F.col("timestamp"))).withColumn("block", F.floor(F.col("offset") / FILE_OFFSETS))
+        fresh = unseen(placed, batch_id, log).repartition(*files) if batch_id else unseen(placed.repartition(*files), batch_id, log)
+        fresh.drop("block").write.mode("overwrite").partitionBy("topic", "day").parquet(folder)
+        remember(read_folder(batch.sparkSession, folder, ARCHIVE_SCHEMA), batch_id, log)
 
     run_available(records.writeStream.foreachBatch(store), f"{work_dir}/checkpoint")
     return read_batches(records.sparkSession, f"{work_dir}/archive", ARCHIVE_SCHEMA).select(
