@@ -27,7 +27,7 @@ _USED = ["doc_id", "source", "text"]
 def _set_apart(docs: DataFrame) -> DataFrame:
     """Documents with all columns that no stage uses in one, so that operators can't replace them."""
     rest = [F.col(c) for c in docs.columns if c not in _USED]
-    return docs.select(*_USED, F.struct(F.lit(True).alias("_set_apart"), *rest).alias("_rest"))
+    return docs.select(*[c for c in docs.columns if c in _USED], F.struct(F.lit(True).alias("_set_apart"), *rest).alias("_rest"))
 
 
 def _put_back(docs: DataFrame, columns: list[str]) -> DataFrame:
