@@ -195,6 +195,28 @@ def test_similar_texts_meet_among_many_with_a_common_phrase(spark, own_words):
     assert {r["doc_id"] for r in found.where("not kept").collect()} >= set(range(1, 6000, 2))
 
 
+def test_groups_of_similar_paragraphs_are_components(spark):
+    """Made-up short texts with changed ends, against the components of all pairs with a Jaccard similarity of 0.8."""
+    texts = []
+    for i in range(150):
+        own = words(9 + i % 7, 60_000 + i, syllables=("ba", "ko", "mi", "re", "tu", "sa", "lo", "ne", "vi", "du", "pa", "he"))
+        texts += [own, [*own[:-1], "last"], ["first", *own[1:-1], "last"], [*own[1:], "next"], [*own[:4], "inner", *own[5:]]]
+        texts += [[*own, "more"], ["before", *own]] if len(own) < 15 else [own]
+    sets = [{tuple(t[k:k + 5]) for k in range(len(t) - 4)} for t in texts]
+    label = list(range(len(texts)))
+    for _ in range(4):
+        for i in range(len(texts)):
+            for j in range(max(0, i - 7), i):
+                if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                    label[i] = label[j] = min(label[i], label[j])
+    found = repeated_paragraphs.repeated_paragraphs(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    groups = {r["group_id"]: r["doc_id"] for r in found if r["kept"]}
+    expected, grouped = {(i, x) for i, x in enumerate(label) if label.count(x) > 1}, {(r["doc_id"], groups[r["group_id"]]) for r in found}
+    # Shingles are compared by a byte each, so very few pairs just below the threshold are linked too.
+    assert expected <= grouped and len(grouped - expected) < len(texts) / 200
+    assert all((r["start"], r["end"]) == (0, len(" ".join(texts[r["doc_id"]]))) for r in found) and len(found) == len({r["doc_id"] for r in found})
+
+
 def test_personal_data(spark, empty):
     text = "é mail a.b@c.de, ip 10.0.0.255 not 1.2.3.999; card 4111 1111 1111 1111 phone +1 (555) 010-9999 x@y.z@q.r"
     docs = spark.createDataFrame([(1, text), (2, None), (3, ""), (4, "a" * 200_000 + "@")], "doc_id long, text string")
